@@ -1,2 +1,18 @@
 """End-to-end plans: the base query variants, the outlier report and the
 analytics built around them."""
+
+import re as _re
+from importlib import resources as _resources
+
+
+def sql_text(name: str) -> str:
+    """The DuckDB statement ``<name>.sql`` kept beside the plan code.
+
+    Each states what one query returns, over tables registered as views
+    under their own names; the tests compare the Spark plan with it.
+    """
+    text = _resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    # A statement may reuse another one (or a shared list of CTEs) by name.
+    for part in _re.findall(r"\{\{(\w+)\}\}", text):
+        text = text.replace("{{" + part + "}}", sql_text(part).strip().rstrip(";"))
+    return text

@@ -1,0 +1,10 @@
+-- Card cache for the listings of the week's base rows: the last landed card per
+-- listing (photo count, creation text) or a not-found placeholder.
+WITH base AS ({{base_catalog}}),
+{{card_ctes}},
+targets AS (SELECT DISTINCT listing_id FROM base WHERE listing_id IS NOT NULL)
+SELECT t.listing_id,
+       CAST(coalesce(l.photos, 0) AS INTEGER) AS photos,
+       coalesce(l.created_at, '') AS created_at,
+       l.card_key IS NOT NULL AS found
+FROM targets t LEFT JOIN latest_cards l ON CAST(t.listing_id AS VARCHAR) = l.card_key

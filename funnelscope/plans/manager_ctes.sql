@@ -1,0 +1,24 @@
+sheet AS (
+    SELECT row_no,
+           lower(nfc_normalize(regexp_replace(group_label,
+               '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+               '', 'g'))) AS key,
+           regexp_replace(manager,
+               '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+               '', 'g') AS manager
+    FROM manager_map WHERE group_label IS NOT NULL AND manager IS NOT NULL
+),
+mapping AS (SELECT key, arg_max(manager, row_no) AS manager FROM sheet WHERE key <> '' GROUP BY key),
+label_keys AS (
+    SELECT group_label,
+           lower(nfc_normalize(regexp_replace(group_label,
+               '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+               '', 'g'))) AS key
+    FROM (SELECT DISTINCT group_label FROM base)
+),
+managers AS (
+    SELECT l.group_label,
+           CASE WHEN coalesce(l.key, '') = '' THEN 'unknown'
+                ELSE coalesce(m.manager, 'unknown') END AS manager
+    FROM label_keys l LEFT JOIN mapping m ON l.key = m.key
+)

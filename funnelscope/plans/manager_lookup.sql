@@ -1,0 +1,5 @@
+-- Manager of each group label of the week's base rows, from the hand-kept sheet
+-- keyed by the stripped, NFC, lower-cased label; 'unknown' when absent.
+WITH base AS ({{base_catalog}}),
+{{manager_ctes}}
+SELECT group_label, manager FROM managers

@@ -1,0 +1,69 @@
+-- The weekly outlier report: base rows gated on stock, distribution and
+-- impressions, classified against overall and per-group CTR and CR baselines
+-- pooled over eligible rows, with manager, photo count and card date.
+WITH base AS ({{base_catalog}}),
+{{card_ctes}},
+{{manager_ctes}},
+targets AS (SELECT DISTINCT listing_id FROM base WHERE listing_id IS NOT NULL),
+cache AS (
+    SELECT t.listing_id, coalesce(l.photos, 0) AS photos, coalesce(l.created_at, '') AS created_at
+    FROM targets t LEFT JOIN latest_cards l ON CAST(t.listing_id AS VARCHAR) = l.card_key
+),
+gated AS (
+    SELECT b.*,
+           coalesce(clicks / NULLIF(CAST(impressions AS DOUBLE), 0), 0) AS ctr,
+           coalesce(orders / NULLIF(CAST(clicks AS DOUBLE), 0), 0) AS cr,
+           CAST(distribution_pct AS DOUBLE) / 100 AS distribution,
+           CASE WHEN stock < 10 OR distribution_pct < 20 THEN 'low_stock'
+                WHEN impressions < 1200 THEN 'low_impressions' END AS gate
+    FROM base b
+),
+flagged AS (SELECT *, CASE WHEN gate IS NULL THEN 1 ELSE 0 END AS eligible FROM gated),
+overall AS (
+    SELECT sum(CASE WHEN eligible = 1 THEN clicks ELSE 0 END)
+             / NULLIF(CAST(sum(CASE WHEN eligible = 1 THEN impressions ELSE 0 END) AS DOUBLE), 0) AS ctr_b,
+           sum(CASE WHEN eligible = 1 THEN orders ELSE 0 END)
+             / NULLIF(CAST(sum(CASE WHEN eligible = 1 THEN clicks ELSE 0 END) AS DOUBLE), 0) AS cr_b
+    FROM flagged
+),
+groups AS (
+    SELECT group_label,
+           sum(CASE WHEN eligible = 1 THEN clicks ELSE 0 END)
+             / NULLIF(CAST(sum(CASE WHEN eligible = 1 THEN impressions ELSE 0 END) AS DOUBLE), 0) AS gctr_b,
+           sum(CASE WHEN eligible = 1 THEN orders ELSE 0 END)
+             / NULLIF(CAST(sum(CASE WHEN eligible = 1 THEN clicks ELSE 0 END) AS DOUBLE), 0) AS gcr_b
+    FROM flagged GROUP BY group_label
+),
+classified AS (
+    SELECT f.*, o.ctr_b, o.cr_b, g.gctr_b, g.gcr_b FROM flagged f
+    CROSS JOIN overall o LEFT JOIN groups g ON f.group_label = g.group_label
+)
+SELECT CAST((SELECT max(dt) FROM funnel_daily) + INTERVAL 1 DAY AS DATE) AS report_date,
+       c.item_id, c.listing_id, c.business_group, c.department, c.group_label, c.season,
+       c.brand, c.owner, coalesce(m.manager, 'unknown') AS manager, c.collection,
+       c.impressions, c.clicks, c.orders, c.ctr, c.cr, c.stock, c.distribution,
+       CAST(c.eligible AS INTEGER) AS eligible,
+       CASE WHEN c.gate IS NOT NULL THEN c.gate
+            WHEN c.ctr_b IS NULL OR c.cr_b IS NULL THEN NULL
+            WHEN c.ctr < c.ctr_b * 0.5 OR c.cr < c.cr_b * 0.5 THEN 'review'
+            ELSE 'normal' END AS verdict,
+       CASE WHEN c.ctr_b IS NULL THEN NULL WHEN c.ctr < c.ctr_b * 0.5 THEN 'low'
+            WHEN c.ctr < c.ctr_b THEN 'mid' ELSE 'high' END AS ctr_band,
+       CASE WHEN c.cr_b IS NULL THEN NULL WHEN c.cr < c.cr_b * 0.5 THEN 'low'
+            WHEN c.cr < c.cr_b THEN 'mid' ELSE 'high' END AS cr_band,
+       CASE WHEN c.gctr_b IS NULL OR c.gcr_b IS NULL THEN NULL
+            WHEN c.ctr < c.gctr_b * 0.5 OR c.cr < c.gcr_b * 0.5 THEN 'review'
+            ELSE 'normal' END AS group_verdict,
+       CASE WHEN c.gctr_b IS NULL THEN NULL WHEN c.ctr < c.gctr_b * 0.5 THEN 'low'
+            WHEN c.ctr < c.gctr_b THEN 'mid' ELSE 'high' END AS group_ctr_band,
+       CASE WHEN c.gcr_b IS NULL THEN NULL WHEN c.cr < c.gcr_b * 0.5 THEN 'low'
+            WHEN c.cr < c.gcr_b THEN 'mid' ELSE 'high' END AS group_cr_band,
+       CAST(greatest(coalesce(k.photos, 0) - 2, 0) AS INTEGER) AS photo_count_adj,
+       CASE WHEN coalesce(k.created_at, '') = '' THEN ''
+            WHEN regexp_full_match(k.created_at, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?')
+                 AND try_strptime(substr(k.created_at, 1, 19), '%Y-%m-%dT%H:%M:%S') IS NOT NULL
+                 THEN strftime(try_strptime(substr(k.created_at, 1, 19), '%Y-%m-%dT%H:%M:%S'), '%d.%m.%Y')
+            ELSE k.created_at END AS created_on
+FROM classified c
+LEFT JOIN managers m ON c.group_label = m.group_label
+LEFT JOIN cache k ON c.listing_id = k.listing_id

@@ -1,0 +1,27 @@
+"""Base query variants against DuckDB and against hand-made edge cases."""
+
+from __future__ import annotations
+
+import datetime as dt
+from decimal import Decimal
+
+from funnelscope import jobs
+from funnelscope.plans import sql_text
+from tests.oracle import assert_same, duck
+
+
+def test_base_catalog_matches_sql(spark, sf001):
+    assert_same(jobs.base_catalog_job(spark, sf001), duck(sf001), sql_text("base_catalog"))
+
+
+def test_outlier_report_matches_sql(spark, sf001):
+    assert_same(jobs.outlier_report_job(spark, sf001), duck(sf001), sql_text("outlier_report"))
+
+
+def test_manager_lookup_matches_sql(spark, sf001):
+    assert_same(jobs.manager_lookup_job(spark, sf001), duck(sf001), sql_text("manager_lookup"))
+
+
+def test_card_cache_matches_sql(spark, sf001):
+    assert_same(jobs.card_cache_refresh_job(spark, sf001), duck(sf001),
+                sql_text("card_cache_refresh"))
