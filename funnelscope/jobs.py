@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import cards as C
+from .operators import funnel as FN
+from .operators import ledger as LG
 from .operators import lookup as L
+from .operators import quality as QA
+from .operators import settlement as ST
+from .operators import stock as SK
 from .params import ReportParams
 from .plans import base as B
 from .plans import report as R
+from .plans import trends as TR
 from .sources.tables import Tables
 
 
@@ -150,3 +156,123 @@ def report_card_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFram
 def card_field_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return C.field_profile(t.card_pages)
+
+
+# --- sales ledger and settlement stand-ins -----------------------------------
+
+def net_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LG.net_units(Tables(spark, tables_dir).sales_ledger)
+
+
+def net_gmv_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LG.net_gmv(Tables(spark, tables_dir).sales_ledger)
+
+
+def avg_sale_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LG.avg_sale_price(Tables(spark, tables_dir).sales_ledger)
+
+
+def commission_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LG.commission(Tables(spark, tables_dir).sales_ledger)
+
+
+def ledger_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LG.ledger_profile(Tables(spark, tables_dir).sales_ledger)
+
+
+def ledger_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LG.ledger_duplicates(Tables(spark, tables_dir).sales_ledger)
+
+
+def ledger_unknown_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return LG.unknown_items(t.sales_ledger, t.assortment)
+
+
+def settlement_net_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.settlement_net_units(Tables(spark, tables_dir).sales_ledger)
+
+
+def revenue_ex_vat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.revenue_ex_vat(Tables(spark, tables_dir).sales_ledger)
+
+
+def delivered_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ST.delivered_sales(Tables(spark, tables_dir).sales_ledger)
+
+
+# --- funnel, stock and catalog analytics -------------------------------------
+
+def listing_funnel_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    return FN.listing_funnel_totals(t.funnel_daily, p.start, p.end)
+
+
+def secondary_listing_traffic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    return FN.secondary_listing_traffic(t.listing, t.funnel_daily, p.start, p.end)
+
+
+def item_weekly_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return FN.item_weekly_funnel(t.funnel_daily, t.listing)
+
+
+def group_week_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return FN.group_week_funnel(t.assortment, t.listing, t.funnel_daily)
+
+
+def daily_orders_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return FN.daily_orders_price(t.funnel_daily, t.listing).select(
+        "dt", "item_id", "orders", "amount", "price")
+
+
+def price_elasticity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return FN.price_elasticity(FN.daily_orders_price(t.funnel_daily, t.listing))
+
+
+def late_funnel_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FN.late_funnel_rows(Tables(spark, tables_dir).funnel_daily)
+
+
+def funnel_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FN.funnel_duplicates(Tables(spark, tables_dir).funnel_daily)
+
+
+def funnel_ledger_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return TR.funnel_ledger_reconciliation(t.funnel_daily, t.listing, t.sales_ledger)
+
+
+def item_stock_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SK.item_stock_daily(Tables(spark, tables_dir).stock_daily)
+
+
+def stock_out_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    return SK.stock_out_days(t.stock_daily, p.start, p.end)
+
+
+def join_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return QA.join_coverage(t.funnel_daily, t.listing, t.assortment, t.sales_ledger)
+
+
+def catalog_attribute_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QA.catalog_attribute_conflicts(Tables(spark, tables_dir).assortment)
+
+
+def owner_by_group_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return QA.owner_by_group_brand(t.assortment, t.group_owner)
+
+
+def item_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return QA.item_category(t.listing, t.assortment)

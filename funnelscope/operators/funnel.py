@@ -99,3 +99,111 @@ def daily_orders_price(funnel_daily: DataFrame, listing: DataFrame,
         F.sum("orders").cast("bigint").alias("orders"),
         F.sum("amount").cast("decimal(38,2)").alias("amount"))
     return out.withColumn("price", ratio_or_null("amount", "orders"))
+
+
+def lag_days() -> F.Column:
+    """Days between a row's funnel day and the UTC calendar day it landed."""
+    return F.datediff(F.to_date(F.col("loaded_at")), F.col("dt"))
+
+
+def late_funnel_rows(funnel_daily: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per funnel day: rows, largest lag, rows landing more than
+    ``late_after_days`` late and the share of impressions they carry."""
+    lag = lag_days()
+    late = lag > late_after_days
+    imp = zero_fill("impressions")
+    out = funnel_daily.groupBy("dt").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+        F.count(F.when(late, 1)).cast("bigint").alias("late_rows"),
+        F.sum(F.when(late, imp).otherwise(0)).cast("bigint").alias("late_impressions"),
+        F.sum(imp).alias("_imp"))
+    return out.withColumn("late_share", ratio_or_null("late_impressions", "_imp")).drop("_imp")
+
+
+def funnel_duplicates(funnel_daily: DataFrame) -> DataFrame:
+    """(dt, listing_id) delivered in two or more rows.
+
+    Keys are found with a key-only ``groupBy``; only their rows are looked
+    at in full (identical rows, extra impressions over the largest row).
+    """
+    keys = ["dt", "listing_id"]
+    rep = (funnel_daily.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") >= 2).select(*keys))
+    rows = funnel_daily.join(rep, keys, "left_semi")
+    per_row = rows.groupBy(*funnel_daily.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    imp = zero_fill("impressions")
+    return per_row.groupBy(*keys).agg(
+        F.sum("_copies").cast("bigint").alias("rows"),
+        (F.count(F.lit(1)) == 1).alias("identical"),
+        (F.sum(imp * F.col("_copies")) - F.max(imp)).cast("bigint").alias("extra_impressions"))
+
+
+def secondary_listing_traffic(listing: DataFrame, funnel_daily: DataFrame,
+                              start: _dt.date, end: _dt.date) -> DataFrame:
+    """Traffic of items' non-primary listings in the period.
+
+    Items with two or more distinct listings only; primary = smallest id.
+    """
+    pairs = item_listing_pairs(listing)
+    multi = (pairs.groupBy("item_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("listings"),
+        F.min("listing_id").alias("primary_listing_id"))
+        .where(F.col("listings") >= 2))
+    totals = period_totals(funnel_daily, start, end)
+    rows = (pairs.join(multi, "item_id", "inner")
+            .join(totals, "listing_id", "left"))
+    is_primary = F.col("listing_id") == F.col("primary_listing_id")
+
+    def part(c, primary):
+        cond = is_primary if primary else ~is_primary
+        return F.sum(F.when(cond, zero_fill(c)).otherwise(0)).cast("bigint")
+
+    return rows.groupBy("item_id", "listings", "primary_listing_id").agg(
+        part("impressions", True).alias("primary_impressions"),
+        part("impressions", False).alias("secondary_impressions"),
+        part("clicks", False).alias("secondary_clicks"),
+        part("orders", False).alias("secondary_orders"))
+
+
+def group_week_funnel(assortment: DataFrame, listing: DataFrame,
+                      funnel_daily: DataFrame) -> DataFrame:
+    """Weekly totals and pooled rates per group label over primary listings."""
+    items = assortment.groupBy("item_id").agg(
+        F.concat(F.coalesce(F.max("group_code"), F.lit("")), F.lit(" "),
+                 F.coalesce(F.max("group_name"), F.lit(""))).alias("group_label"))
+    primary = (listing.where(F.col("listing_id").isNotNull())
+               .groupBy("item_id").agg(F.min("listing_id").alias("listing_id")))
+    item_map = items.join(primary, "item_id", "inner")
+    weekly = (funnel_daily.withColumn("week", week_start("dt"))
+              .groupBy("week", "listing_id")
+              .agg(*[F.sum(zero_fill(c)).alias(c) for c in COUNTS]))
+    rows = weekly.join(item_map, "listing_id", "inner")
+    out = rows.groupBy("week", "group_label").agg(
+        F.count_distinct("item_id").cast("bigint").alias("items"),
+        *[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
+    return out.select("week", "group_label", "items", *COUNTS,
+                      ratio_or_null("clicks", "impressions").alias("ctr"),
+                      ratio_or_null("orders", "clicks").alias("cr"))
+
+
+def price_elasticity(points: DataFrame) -> DataFrame:
+    """Per item: OLS slope of ln(orders) on ln(price) and its R².
+
+    ``points`` are daily (item_id, orders, price) rows; only price > 0
+    counts.  Slope is NULL with fewer than two points or a constant price;
+    R² is NULL then too, or when ln(orders) is constant.
+    """
+    rows = (points.where(F.col("price") > 0)
+            .select("item_id", F.ln(F.col("orders").cast("double")).alias("y"),
+                    F.ln(F.col("price")).alias("x"), "price", "orders"))
+    agg = rows.groupBy("item_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        F.regr_slope("y", "x").alias("_slope"),
+        F.regr_r2("y", "x").alias("_r2"),
+        (F.min("price") == F.max("price")).alias("_flat_x"),
+        (F.min("orders") == F.max("orders")).alias("_flat_y"))
+    slope = F.when((F.col("days") < 2) | F.col("_flat_x"), F.lit(None)).otherwise(F.col("_slope"))
+    r2 = F.when(slope.isNull() | F.col("_flat_y"), F.lit(None)).otherwise(F.col("_r2"))
+    return agg.select("item_id", "days", slope.cast("double").alias("elasticity"),
+                      r2.cast("double").alias("r2"))
