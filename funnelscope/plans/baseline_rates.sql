@@ -1,0 +1,17 @@
+-- Overall and per-group baselines pooled over eligible report rows.
+WITH report AS ({{outlier_report}}),
+s AS (
+    SELECT 'all' AS scope, CAST(NULL AS VARCHAR) AS group_label,
+           CAST(sum(eligible) AS BIGINT) AS eligible_rows,
+           CAST(sum(impressions * eligible) AS BIGINT) AS impressions,
+           CAST(sum(clicks * eligible) AS BIGINT) AS clicks,
+           CAST(sum(orders * eligible) AS BIGINT) AS orders
+    FROM report
+    UNION ALL
+    SELECT 'group', group_label, CAST(sum(eligible) AS BIGINT),
+           CAST(sum(impressions * eligible) AS BIGINT), CAST(sum(clicks * eligible) AS BIGINT),
+           CAST(sum(orders * eligible) AS BIGINT)
+    FROM report GROUP BY group_label)
+SELECT *, clicks / NULLIF(CAST(impressions AS DOUBLE), 0) AS ctr_baseline,
+       orders / NULLIF(CAST(clicks AS DOUBLE), 0) AS cr_baseline
+FROM s

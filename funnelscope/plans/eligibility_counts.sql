@@ -1,0 +1,4 @@
+-- Report rows and impressions per gate outcome and verdict.
+WITH report AS ({{outlier_report}})
+SELECT eligible, verdict, count(*) AS rows, CAST(sum(impressions) AS BIGINT) AS impressions
+FROM report GROUP BY eligible, verdict

@@ -1,0 +1,3 @@
+-- Photo count minus two and card creation date for each base row.
+WITH report AS ({{outlier_report}})
+SELECT item_id, listing_id, photo_count_adj, created_on FROM report

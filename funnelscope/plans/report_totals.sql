@@ -1,0 +1,9 @@
+-- The report's header line over all report rows.
+WITH report AS ({{outlier_report}})
+SELECT CAST((SELECT max(dt) FROM funnel_daily) + INTERVAL 1 DAY AS DATE) AS report_date,
+       CAST(coalesce(sum(impressions), 0) AS BIGINT) AS impressions,
+       CAST(coalesce(sum(clicks), 0) AS BIGINT) AS clicks,
+       CAST(coalesce(sum(orders), 0) AS BIGINT) AS orders,
+       sum(clicks) / NULLIF(CAST(sum(impressions) AS DOUBLE), 0) AS ctr,
+       sum(orders) / NULLIF(CAST(sum(clicks) AS DOUBLE), 0) AS cr
+FROM report

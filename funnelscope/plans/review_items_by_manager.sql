@@ -1,0 +1,7 @@
+-- Report rows sent for review, per manager.
+WITH report AS ({{outlier_report}})
+SELECT manager, count(*) AS rows,
+       count(*) FILTER (WHERE verdict = 'review') AS review,
+       count(*) FILTER (WHERE group_verdict = 'review') AS group_review,
+       CAST(coalesce(sum(impressions) FILTER (WHERE verdict = 'review'), 0) AS BIGINT) AS review_impressions
+FROM report GROUP BY manager

@@ -1,0 +1,5 @@
+-- The ten report rows with the most impressions, ties by item id.
+WITH report AS ({{base_catalog}})
+SELECT CAST(row_number() OVER (ORDER BY impressions DESC, item_id) AS INTEGER) AS rank,
+       item_id, listing_id, group_label, impressions, clicks, orders
+FROM report ORDER BY impressions DESC, item_id LIMIT 10
