@@ -21,7 +21,10 @@ from .operators import quality as QA
 from .operators import settlement as ST
 from .operators import stock as SK
 from .params import ReportParams
+from .operators import requests as RQ
 from .plans import base as B
+from .plans import facets as FC
+from .plans import manifest as MF
 from .plans import report as R
 from .plans import trends as TR
 from .sources.tables import Tables
@@ -276,3 +279,40 @@ def owner_by_group_brand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_category_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return QA.item_category(t.listing, t.assortment)
+
+
+# --- requests, audit, facets, manifest, coverage -----------------------------
+
+def id_list_parse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RQ.parse_id_list(Tables(spark, tables_dir).id_requests)
+
+
+def photo_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return RQ.photo_audit(RQ.parse_id_list(t.id_requests), t.card_pages)
+
+
+def facet_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return FC.facet_values(t.assortment, t.item_master, t.group_owner)
+
+
+def report_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MF.manifest(spark, report_params(Tables(spark, tables_dir)))
+
+
+def enrichment_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    rows = base(t, p)
+    cache = card_cache(t, rows)
+    return R.enrichment_coverage(report(t, p, cache=cache), cache)
+
+
+def verdict_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    before = p.with_end(p.end - _dt.timedelta(days=7))
+    previous = R.classify(base(t, before), before)
+    current = R.classify(base(t, p), p)
+    return R.verdict_changes(previous, current)

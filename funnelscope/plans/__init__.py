@@ -11,8 +11,20 @@ def sql_text(name: str) -> str:
     Each states what one query returns, over tables registered as views
     under their own names; the tests compare the Spark plan with it.
     """
+    if name in _GENERATED:
+        return _GENERATED[name]()
     text = _resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
     # A statement may reuse another one (or a shared list of CTEs) by name.
     for part in _re.findall(r"\{\{(\w+)\}\}", text):
         text = text.replace("{{" + part + "}}", sql_text(part).strip().rstrip(";"))
     return text
+
+
+def _digit_literals() -> str:
+    from ..functions.digits import _digit_table
+    src, dst = _digit_table()
+    return "'" + src + "', '" + dst + "'"
+
+
+#: Snippets built by rule rather than stored: the Unicode digit table.
+_GENERATED = {"unicode_digit_table": _digit_literals}

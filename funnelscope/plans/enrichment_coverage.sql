@@ -1,0 +1,15 @@
+-- Report rows with a known manager, a found card and a creation date.
+WITH report AS ({{outlier_report}}),
+base AS ({{base_catalog}}),
+{{card_ctes}},
+targets AS (SELECT DISTINCT listing_id FROM base WHERE listing_id IS NOT NULL),
+cache AS (SELECT t.listing_id, l.card_key IS NOT NULL AS found
+          FROM targets t LEFT JOIN latest_cards l ON CAST(t.listing_id AS VARCHAR) = l.card_key)
+SELECT r.report_date, count(*) AS rows,
+       count(*) FILTER (WHERE r.manager <> 'unknown') AS with_manager,
+       count(*) FILTER (WHERE c.found) AS with_card,
+       count(*) FILTER (WHERE r.created_on <> '') AS with_created_on,
+       (SELECT count(*) FROM cache) AS targets,
+       (SELECT count(*) FROM cache WHERE found) AS targets_found
+FROM report r LEFT JOIN cache c ON r.listing_id = c.listing_id
+GROUP BY r.report_date

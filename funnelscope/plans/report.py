@@ -163,3 +163,36 @@ def review_items_by_manager(report: DataFrame) -> DataFrame:
         F.count(F.when(F.col("group_verdict") == X.REVIEW, 1)).cast("bigint").alias("group_review"),
         F.coalesce(F.sum(F.when(is_review, F.col("impressions"))), F.lit(0))
         .cast("bigint").alias("review_impressions"))
+
+
+def enrichment_coverage(report: DataFrame, cache: DataFrame) -> DataFrame:
+    """Rows with a known manager, a found card and a creation date, plus the
+    cache's target and found counts, per report date."""
+    found = cache.where(F.col("found")).select("listing_id").distinct() \
+        .withColumn("_card", F.lit(1))
+    rows = report.join(found, "listing_id", "left")
+    per_date = rows.groupBy("report_date").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count(F.when(F.col("manager") != X.UNKNOWN_MANAGER, 1)).cast("bigint").alias("with_manager"),
+        F.count("_card").cast("bigint").alias("with_card"),
+        F.count(F.when(F.col("created_on") != "", 1)).cast("bigint").alias("with_created_on"))
+    targets = cache.groupBy().agg(
+        F.count(F.lit(1)).cast("bigint").alias("targets"),
+        F.count(F.when(F.col("found"), 1)).cast("bigint").alias("targets_found"))
+    return per_date.crossJoin(F.broadcast(targets))
+
+
+def verdict_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Items whose verdict differs between two reports, or that are in one only.
+
+    previous/current_verdict is 'absent' for a missing row and NULL for a
+    NULL verdict; NULLs compare equal.
+    """
+    p = previous.select("item_id", F.col("verdict").alias("_p"), F.lit(1).alias("_hp"))
+    c = current.select("item_id", F.col("verdict").alias("_c"), F.lit(1).alias("_hc"))
+    j = p.join(c, "item_id", "full_outer")
+    changed = F.col("_hp").isNull() | F.col("_hc").isNull() | ~F.col("_p").eqNullSafe(F.col("_c"))
+    return j.where(changed).select(
+        "item_id",
+        F.when(F.col("_hp").isNull(), F.lit("absent")).otherwise(F.col("_p")).alias("previous_verdict"),
+        F.when(F.col("_hc").isNull(), F.lit("absent")).otherwise(F.col("_c")).alias("current_verdict"))

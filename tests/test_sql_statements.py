@@ -10,6 +10,7 @@ from funnelscope.plans import sql_text
 from tests.oracle import assert_same, duck
 
 NAMES = [
+    "id_list_parse", "photo_audit", "facet_refresh", "enrichment_coverage",
     "base_activity", "base_stocked_or_active", "base_stocked",
     "size_distribution", "report_totals", "baseline_rates", "eligibility_counts",
     "top_items", "review_items_by_manager", "report_card_enrichment",
