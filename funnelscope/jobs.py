@@ -27,7 +27,13 @@ from .plans import facets as FC
 from .plans import manifest as MF
 from .plans import report as R
 from .plans import trends as TR
+from .session import scratch_path
 from .sources.tables import Tables
+from .streaming import cards as SC
+from .streaming import common as SCM
+from .streaming import funnel as SF
+from .streaming import ledger as SL
+from .streaming import stock as SS
 
 
 def latest_funnel_day(funnel_daily: DataFrame) -> _dt.date:
@@ -316,3 +322,40 @@ def verdict_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous = R.classify(base(t, before), before)
     current = R.classify(base(t, p), p)
     return R.verdict_changes(previous, current)
+
+
+# --- streams: run to the end of the landed data, return the stored table -----
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = scratch_path(spark, name)
+    return f"{root}/store", f"{root}/checkpoint"
+
+
+def funnel_stream_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "funnel-totals")
+    SF.keep_funnel_totals(SCM.stream_table(spark, tables_dir, "funnel_daily"), store, ckpt)
+    return SF.read_funnel_totals(spark, store)
+
+
+def funnel_stream_closed_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "funnel-closed-days")
+    SF.keep_closed_days(SCM.stream_table(spark, tables_dir, "funnel_daily"), store, ckpt)
+    return SF.read_closed_days(spark, store)
+
+
+def ledger_stream_dedup_units_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "ledger-units")
+    SL.keep_dedup_units(SCM.stream_table(spark, tables_dir, "sales_ledger"), store, ckpt)
+    return SL.read_dedup_units(spark, store)
+
+
+def card_stream_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "card-cache")
+    SC.keep_card_cache(SCM.stream_table(spark, tables_dir, "card_pages"), store, ckpt)
+    return SC.read_card_cache_stream(spark, store)
+
+
+def stock_stream_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store, ckpt = _stream_paths(spark, "latest-stock")
+    SS.keep_latest_stock(SCM.stream_table(spark, tables_dir, "stock_daily"), store, ckpt)
+    return SS.read_latest_stock(spark, store)

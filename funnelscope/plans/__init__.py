@@ -13,7 +13,14 @@ def sql_text(name: str) -> str:
     """
     if name in _GENERATED:
         return _GENERATED[name]()
-    text = _resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = None
+    for package in (__name__, "funnelscope.streaming"):
+        candidate = _resources.files(package).joinpath(f"{name}.sql")
+        if candidate.is_file():
+            text = candidate.read_text(encoding="utf-8")
+            break
+    if text is None:
+        raise FileNotFoundError(f"no statement named {name}")
     # A statement may reuse another one (or a shared list of CTEs) by name.
     for part in _re.findall(r"\{\{(\w+)\}\}", text):
         text = text.replace("{{" + part + "}}", sql_text(part).strip().rstrip(";"))

@@ -10,6 +10,8 @@ from funnelscope.plans import sql_text
 from tests.oracle import assert_same, duck
 
 NAMES = [
+    "funnel_stream_totals", "funnel_stream_closed_days", "ledger_stream_dedup_units",
+    "card_stream_upsert", "stock_stream_latest",
     "id_list_parse", "photo_audit", "facet_refresh", "enrichment_coverage",
     "base_activity", "base_stocked_or_active", "base_stocked",
     "size_distribution", "report_totals", "baseline_rates", "eligibility_counts",
