@@ -19,6 +19,7 @@ from .operators import ledger as LG
 from .operators import lookup as L
 from .operators import quality as QA
 from .operators import settlement as ST
+from .operators import sketches as SKT
 from .operators import stock as SK
 from .params import ReportParams
 from .operators import requests as RQ
@@ -359,3 +360,23 @@ def stock_stream_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     store, ckpt = _stream_paths(spark, "latest-stock")
     SS.keep_latest_stock(SCM.stream_table(spark, tables_dir, "stock_daily"), store, ckpt)
     return SS.read_latest_stock(spark, store)
+
+
+# --- approximate dashboards --------------------------------------------------
+
+def approx_listing_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SKT.listing_reach(Tables(spark, tables_dir).funnel_daily)
+
+
+def approx_ledger_active_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SKT.active_items(Tables(spark, tables_dir).sales_ledger)
+
+
+def approx_ctr_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    return SKT.ctr_quartiles(R.gate(base(t, p), p))
+
+
+def approx_top_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SKT.heavy_listings(Tables(spark, tables_dir).funnel_daily)
