@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from .operators import cards as C
 from .operators import funnel as FN
+from .operators import graph as GR
 from .operators import ledger as LG
 from .operators import lookup as L
 from .operators import quality as QA
@@ -23,7 +24,9 @@ from .operators import sketches as SKT
 from .operators import stock as SK
 from .params import ReportParams
 from .operators import requests as RQ
+from .plans import backfill as BF
 from .plans import base as B
+from .plans import model as MD
 from .plans import facets as FC
 from .plans import manifest as MF
 from .plans import report as R
@@ -380,3 +383,33 @@ def approx_ctr_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_top_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SKT.heavy_listings(Tables(spark, tables_dir).funnel_daily)
+
+
+# --- graph, backfill, model ---------------------------------------------------
+
+def listing_item_components_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return GR.item_components(Tables(spark, tables_dir).listing)
+
+
+def first_full_week_end(funnel_daily: DataFrame, last_end: _dt.date, period_days: int = 7) -> _dt.date:
+    """The earliest end date, a whole number of weeks before ``last_end``,
+    whose period lies inside the funnel history."""
+    first_day = funnel_daily.agg(F.min("dt")).first()[0]
+    earliest = first_day + _dt.timedelta(days=period_days - 1)
+    weeks = max(0, (last_end - earliest).days // 7)
+    return last_end - _dt.timedelta(days=7 * weeks)
+
+
+def outlier_report_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    out = scratch_path(spark, "report-backfill")
+    first = first_full_week_end(t.funnel_daily, p.end, p.period_days)
+    BF.backfill(spark, lambda week: report(t, week, with_cards=False), p, first, p.end, out)
+    return BF.read_backfill(spark, out)
+
+
+def expected_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    return MD.expected_ctr_report(t.assortment, t.listing, t.funnel_daily, p.start, p.end)
