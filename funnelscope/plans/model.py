@@ -1,14 +1,18 @@
-"""Expected CTR learned from catalog attributes: an alternative to the fixed
-half-baseline rule.
-
-The model is an empirical-Bayes shrinkage estimator over the catalog
-hierarchy (business group → department → group → brand).  Each level's
-CTR is its pooled clicks over impressions, shrunk toward its parent's
-rate with a prior worth ``prior_impressions`` impressions; an item's
-expected CTR is its deepest level's rate computed without the item's own
-traffic, so an item never explains itself.  Everything is ``groupBy`` and
-joins on item-level tables: the funnel is reduced to one row per item
-before any model step.
+"""Expected CTR learned from catalog attributes and history: an alternative
+to the fixed half-baseline rule.
+
+The model is an empirical-Bayes shrinkage estimator.  It starts from the
+overall CTR, walks down the catalog hierarchy (business group →
+department → group → brand), where each level's pooled CTR (without the
+item's own traffic) is shrunk toward its parent with a prior worth
+``prior_impressions`` impressions, and ends with the item's own past
+traffic shrunk toward its catalog estimate with a prior worth
+``item_prior_impressions``.  An item with little history is expected to
+behave like its catalog peers; one with a long history like itself.
+Both prior strengths are learned by validating on the last history week.
+
+Everything is ``groupBy`` and joins on item-level tables: the funnel is
+reduced to one row per item before any model step.
 """
 
 from __future__ import annotations
@@ -33,11 +37,17 @@ LEVELS: tuple[tuple[str, ...], ...] = (
 
 @dataclass(frozen=True)
 class ModelParams:
-    prior_impressions: float = 2000.0
+    prior_impressions: float = 20000.0
+    item_prior_impressions: float = 500.0
     flag_ratio: float = 0.5
     min_impressions: int = 1200
 
 
+#: Prior strengths tried when the model is tuned on a validation week.
+PRIOR_GRID = (2000.0, 20000.0, 200000.0)
+ITEM_PRIOR_GRID = (100.0, 500.0, 2000.0, 10000.0)
+
+
 def item_traffic(funnel_daily: DataFrame, listing: DataFrame,
                  start: _dt.date, end: _dt.date) -> DataFrame:
     """(item_id, impressions, clicks) over all of an item's listings in [start, end]."""
@@ -75,9 +85,41 @@ def fit(train: DataFrame, attributes: DataFrame, params: ModelParams = ModelPara
         own_clk = F.col("L_clk") - F.col("clk")
         out = out.withColumn("rate", (own_clk + m * F.col("rate")) / (own_imp + m)) \
                  .drop("L_imp", "L_clk")
+    mi = F.lit(params.item_prior_impressions)
+    out = out.withColumn("rate", (F.col("clk") + mi * F.col("rate")) / (F.col("imp") + mi))
     return out.select("item_id", F.col("rate").alias("expected_ctr"))
 
 
+def weighted_error(expected: DataFrame, actual: DataFrame) -> float:
+    """Impression-weighted squared error of expected against actual CTR."""
+    rows = actual.where(F.col("impressions") > 0).join(expected, "item_id")
+    ctr = F.col("clicks") / F.col("impressions")
+    value = rows.agg(F.sum(F.col("impressions") * (ctr - F.col("expected_ctr")) ** 2)).first()[0]
+    return float(value or 0.0)
+
+
+def tune(train: DataFrame, validation: DataFrame, attributes: DataFrame,
+         base: ModelParams = ModelParams()) -> ModelParams:
+    """The prior strengths with the least error on the validation traffic.
+
+    One small item-level job per grid point; the fit tables are cached
+    once for the whole grid.
+    """
+    from dataclasses import replace
+    train = train.cache()
+    validation = validation.cache()
+    best, best_err = base, None
+    for m in PRIOR_GRID:
+        for mi in ITEM_PRIOR_GRID:
+            candidate = replace(base, prior_impressions=m, item_prior_impressions=mi)
+            err = weighted_error(fit(train, attributes, candidate), validation)
+            if best_err is None or err < best_err:
+                best, best_err = candidate, err
+    train.unpersist()
+    validation.unpersist()
+    return best
+
+
 def score(week: DataFrame, expected: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
     """Compare a week's item traffic with its expected CTR and flag items far below."""
     rows = week.join(expected, "item_id", "inner")
@@ -93,8 +135,18 @@ def score(week: DataFrame, expected: DataFrame, params: ModelParams = ModelParam
 def expected_ctr_report(assortment: DataFrame, listing: DataFrame, funnel_daily: DataFrame,
                         start: _dt.date, end: _dt.date,
                         params: ModelParams = ModelParams()) -> DataFrame:
-    """Learn from all traffic before ``start`` and score the period [start, end]."""
-    history = item_traffic(funnel_daily, listing, _dt.date(1900, 1, 1),
-                           start - _dt.timedelta(days=1))
-    expected = fit(history, item_attributes(assortment), params)
+    """Learn from all traffic before ``start`` and score the period [start, end].
+
+    The prior strengths are tuned on the last week before ``start`` with
+    the weeks before it as training data, then the model is refitted on
+    the whole history.
+    """
+    origin = _dt.date(1900, 1, 1)
+    attributes = item_attributes(assortment).cache()
+    history = item_traffic(funnel_daily, listing, origin, start - _dt.timedelta(days=1))
+    cut = start - _dt.timedelta(days=7)
+    params = tune(item_traffic(funnel_daily, listing, origin, cut - _dt.timedelta(days=1)),
+                  item_traffic(funnel_daily, listing, cut, start - _dt.timedelta(days=1)),
+                  attributes, params)
+    expected = fit(history, attributes, params)
     return score(item_traffic(funnel_daily, listing, start, end), expected, params)
