@@ -68,6 +68,19 @@ class MissingColumnError(ValueError):
     """A stored table lacks a column the job needs."""
 
 
+#: Stored column names per (session, location), read once per session.
+_STORED_COLUMNS: dict[tuple[int, str], frozenset[str]] = {}
+
+
+def stored_columns(spark: SparkSession, location: str) -> frozenset[str]:
+    """Column names in the stored table's footer (cached for the session)."""
+    key = (id(spark), location)
+    if key not in _STORED_COLUMNS:
+        _STORED_COLUMNS[key] = frozenset(
+            f.name for f in spark.read.parquet(location).schema.fields)
+    return _STORED_COLUMNS[key]
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -83,7 +96,7 @@ def read_table(spark: SparkSession, root: str, name: str, *,
     location = path or table_path(root, name)
     schema = SCHEMAS[name]
     if check:
-        stored = {f.name for f in spark.read.parquet(location).schema.fields}
+        stored = stored_columns(spark, location)
         missing = [c for c in REQUIRED[name] if c not in stored]
         if missing:
             raise MissingColumnError(
@@ -98,6 +111,17 @@ def read_table(spark: SparkSession, root: str, name: str, *,
     return spark.read.schema(schema).parquet(location)
 
 
+#: Table reads shared by the jobs of one session: the plan of a declared-
+#: schema scan, file listing included, is built once per location.
+_READS: dict[tuple[int, str, bool], DataFrame] = {}
+
+
+def forget_reads() -> None:
+    """Drop the shared reads, so the next job lists the table files again."""
+    _READS.clear()
+    _STORED_COLUMNS.clear()
+
+
 class Tables:
     """Lazy access to the input tables under one root folder.
 
@@ -115,9 +139,12 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(
-                self.spark, self.root, name, path=self._paths.get(name),
-                check=self._check)
+            location = self._paths.get(name) or table_path(self.root, name)
+            key = (id(self.spark), location, self._check)
+            if key not in _READS:
+                _READS[key] = read_table(self.spark, self.root, name, path=location,
+                                         check=self._check)
+            self._cache[name] = _READS[key]
         return self._cache[name]
 
     def __getattr__(self, name: str) -> DataFrame:
