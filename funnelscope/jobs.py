@@ -413,3 +413,28 @@ def expected_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
     return MD.expected_ctr_report(t.assortment, t.listing, t.funnel_daily, p.start, p.end)
+
+
+# --- the full weekly run: report, totals, manifest, cache --------------------
+
+def run_weekly_report(tables: Tables, params: ReportParams, out: str, *,
+                      reuse_card_cache: bool = False, write_base: bool = False) -> DataFrame:
+    """Build and store one week's report with its totals, manifest and card
+    cache under ``out``; return the stored report rows of that date.
+
+    The card cache (``out/card_cache``) is refreshed from the landed pages
+    unless ``reuse_card_cache`` is set and a readable cache exists.
+    """
+    from .sources import sinks
+    spark = tables.spark
+    rows = base(tables, params)
+    cache = sinks.cached_cards(spark, f"{out}/card_cache",
+                               lambda: card_cache(tables, rows), reuse=reuse_card_cache)
+    rep = report(tables, params, cache=cache)
+    totals = R.report_totals(rep, params.report_date)
+    sinks.write_report(rep, totals, MF.manifest(spark, params), out)
+    if write_base:
+        sinks.write_base_dump(rows, params.report_date, f"{out}/base")
+    return (spark.read.parquet(f"{out}/report")
+            .where(F.col("report_date") == F.lit(params.report_date))
+            .select(*R.REPORT_COLUMNS))

@@ -147,6 +147,14 @@ class Tables:
             self._cache[name] = _READS[key]
         return self._cache[name]
 
+    @classmethod
+    def from_frames(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Tables":
+        """Tables backed by given DataFrames (a JDBC read, a Delta table, a
+        test fixture) instead of Parquet files."""
+        tables = cls(spark, "", check=False)
+        tables._cache.update(frames)
+        return tables
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
