@@ -31,7 +31,7 @@ from .plans import facets as FC
 from .plans import manifest as MF
 from .plans import report as R
 from .plans import trends as TR
-from .session import scratch_path
+from .session import materialize, scratch_path
 from .sources.tables import Tables
 from .streaming import cards as SC
 from .streaming import common as SCM
@@ -55,11 +55,15 @@ def report_params(tables: Tables, **overrides) -> ReportParams:
     return ReportParams(**overrides)
 
 
-def base(tables: Tables, params: ReportParams, variant: str = "catalog") -> DataFrame:
-    return B.base_frame(
+def base(tables: Tables, params: ReportParams, variant: str = "catalog", *,
+         stored: bool = False) -> DataFrame:
+    """The base rows of one variant; ``stored`` computes them once into the
+    checkpoint folder for plans that read them several times."""
+    rows = B.base_frame(
         tables.assortment, tables.item_barcode, tables.item_dim, tables.item_master,
         tables.group_owner, tables.listing, tables.stock_daily, tables.funnel_daily,
         params, variant)
+    return materialize(rows, f"base-{variant}") if stored else rows
 
 
 def manager_mapping(tables: Tables) -> DataFrame:
@@ -72,8 +76,12 @@ def card_cache(tables: Tables, base_rows: DataFrame) -> DataFrame:
 
 def report(tables: Tables, params: ReportParams, *, with_manager: bool = True,
            with_cards: bool = True, cache: DataFrame | None = None) -> DataFrame:
-    """The full weekly report for ``params``."""
-    rows = base(tables, params)
+    """The full weekly report for ``params``.
+
+    The base rows feed the baselines, the manager lookup and the card
+    targets, so they are computed once and read back.
+    """
+    rows = base(tables, params, stored=True)
     classified = R.classify(rows, params)
     managers = (L.manager_for_labels(rows, manager_mapping(tables))
                 if with_manager else None)
@@ -118,19 +126,19 @@ def outlier_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    return R.report_totals(R.classify(base(t, p), p), p.report_date)
+    return R.report_totals(R.classify(base(t, p, stored=True), p), p.report_date)
 
 
 def baseline_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    return R.baseline_rates(R.gate(base(t, p), p))
+    return R.baseline_rates(R.gate(base(t, p, stored=True), p))
 
 
 def eligibility_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    return R.eligibility_counts(R.classify(base(t, p), p))
+    return R.eligibility_counts(R.classify(base(t, p, stored=True), p))
 
 
 def top_items_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +169,7 @@ def card_cache_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_card_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    rows = base(t, p)
+    rows = base(t, p, stored=True)
     out = C.enrich_with_cards(rows, card_cache(t, rows), p.photo_offset)
     return out.select("item_id", "listing_id", "photo_count_adj", "created_on")
 
@@ -314,8 +322,8 @@ def report_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrichment_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    rows = base(t, p)
-    cache = card_cache(t, rows)
+    rows = base(t, p, stored=True)
+    cache = materialize(card_cache(t, rows), "card-cache")
     return R.enrichment_coverage(report(t, p, cache=cache), cache)
 
 
@@ -323,8 +331,8 @@ def verdict_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
     before = p.with_end(p.end - _dt.timedelta(days=7))
-    previous = R.classify(base(t, before), before)
-    current = R.classify(base(t, p), p)
+    previous = R.classify(base(t, before, stored=True), before)
+    current = R.classify(base(t, p, stored=True), p)
     return R.verdict_changes(previous, current)
 
 
@@ -378,7 +386,7 @@ def approx_ledger_active_items_job(spark: SparkSession, tables_dir: str) -> Data
 def approx_ctr_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    return SKT.ctr_quartiles(R.gate(base(t, p), p))
+    return SKT.ctr_quartiles(R.gate(base(t, p, stored=True), p))
 
 
 def approx_top_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,3 +66,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run's output."""
     import uuid
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once to a new folder under the checkpoint root and read
+    it back, so a plan that uses it several times computes it once.
+
+    Meant for item-sized intermediates (one row per item or listing) that
+    feed several branches; the written copy also survives executor loss.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
