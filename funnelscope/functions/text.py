@@ -43,6 +43,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 @F.pandas_udf(T.StringType())
-def normalize_key(values: pd.Series) -> pd.Series:
-    """Strip, Unicode NFC and lower-case: the lookup key of a group label."""
+def _normalize_keys(values: pd.Series) -> pd.Series:
     return values.map(_normalize_key, na_action="ignore")
+
+
+#: Strip, Unicode NFC and lower-case: the lookup key of a group label.  The
+#: function is pure, but it is flagged non-deterministic so that the
+#: optimizer never copies it into pushed-down filters (such as the not-null
+#: filter a join infers), which would run the Python worker twice per row.
+normalize_key = _normalize_keys.asNondeterministic()

@@ -22,11 +22,14 @@ def mapping_from_sheet(manager_map: DataFrame) -> DataFrame:
     Rows with a NULL label or manager, or a label that normalises to '',
     are ignored.  The manager is stripped of outer white space, case kept.
     """
+    key = normalize_key("group_label")
     rows = (manager_map.where(F.col("group_label").isNotNull()
                               & F.col("manager").isNotNull())
-            .select("row_no", normalize_key("group_label").alias("key"),
-                    strip_unicode("manager").alias("manager"))
-            .where(F.col("key") != ""))
+            # A label that normalises to '' gets a NULL key, which no report
+            # label can match; filtering on the key instead would make Spark
+            # evaluate the Python normaliser twice.
+            .select("row_no", F.when(key != "", key).alias("key"),
+                    strip_unicode("manager").alias("manager")))
     return rows.groupBy("key").agg(F.max_by("manager", "row_no").alias("manager"))
 
 
