@@ -446,3 +446,12 @@ def run_weekly_report(tables: Tables, params: ReportParams, out: str, *,
     return (spark.read.parquet(f"{out}/report")
             .where(F.col("report_date") == F.lit(params.report_date))
             .select(*R.REPORT_COLUMNS))
+
+
+def weekly_report_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole weekly run into a new folder under the checkpoint root:
+    report, totals, manifest, base dump and a refreshed card cache; the
+    stored report rows of the date are the result."""
+    t = Tables(spark, tables_dir)
+    return run_weekly_report(t, report_params(t), scratch_path(spark, "weekly-report"),
+                             write_base=True)

@@ -116,3 +116,14 @@ def merge_settings(raw: Mapping | None) -> ReportParams:
         if raw.get(name):
             kwargs[name] = _as_date(raw[name])
     return ReportParams(**kwargs)
+
+
+def period_labels(params: ReportParams) -> dict[str, str]:
+    """Labels shown with a report: the closing-stock day as dd.MM, the
+    report date (period end + 1) and the period as two dd.MM.yyyy dates."""
+    fmt = "%d.%m.%Y"
+    return {
+        "stock_label": params.end.strftime("%d.%m"),
+        "report_date": params.report_date.strftime(fmt),
+        "period_text": f"{params.start.strftime(fmt)} — {params.end.strftime(fmt)}",
+    }

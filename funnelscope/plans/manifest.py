@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..params import FACETS, ReportParams
+from ..params import FACETS, ReportParams, period_labels
 
 #: At most this many filter values are spelled out in the manifest.
 SHOWN_VALUES = 30
@@ -31,8 +31,7 @@ def manifest(spark: SparkSession, params: ReportParams) -> DataFrame:
         T.StructField("value_count", T.IntegerType()),
     ])
     rows = [(f, shown_text(filters.get(f, [])), len(filters.get(f, []))) for f in FACETS]
-    fmt = "%d.%m.%Y"
-    period_text = f"{params.start.strftime(fmt)} — {params.end.strftime(fmt)}"
+    period_text = period_labels(params)["period_text"]
     return spark.createDataFrame(rows, schema).select(
         F.lit(params.report_date).alias("report_date"),
         F.lit(params.start).alias("period_start"),

@@ -231,3 +231,10 @@ def test_manifest_shows_at_most_thirty_values():
     assert shown_text(["a", "b"]) == "a, b"
     text = shown_text([str(i) for i in range(35)])
     assert text.endswith(" (+5 more)") and text.count(",") == 29
+
+
+def test_period_labels():
+    from funnelscope.params import period_labels
+    labels = period_labels(ReportParams(end_date=dt.date(2025, 12, 28)))
+    assert labels == {"stock_label": "28.12", "report_date": "29.12.2025",
+                      "period_text": "22.12.2025 — 28.12.2025"}
