@@ -112,9 +112,12 @@ def created_on(created_at: str | Column) -> Column:
     impossible date or time, is returned unchanged.
     """
     t = F.coalesce(col(created_at), F.lit(""))
-    parsed = F.try_to_timestamp(F.substring(t, 1, 19),
-                                F.lit("yyyy-MM-dd'T'HH:mm:ss"))
-    formatted = F.date_format(parsed, "dd.MM.yyyy")
+    # The date is read as a date and the time only checked, so the session
+    # time zone can never shift the day.
+    day = F.try_to_timestamp(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")).cast("date")
+    time_ok = F.try_to_timestamp(F.substring(t, 1, 19),
+                                 F.lit("yyyy-MM-dd'T'HH:mm:ss")).isNotNull()
+    formatted = F.date_format(day, "dd.MM.yyyy")
     return (F.when(t == "", F.lit(""))
-            .when(t.rlike(CREATED_AT_PATTERN) & parsed.isNotNull(), formatted)
+            .when(t.rlike(CREATED_AT_PATTERN) & day.isNotNull() & time_ok, formatted)
             .otherwise(t))

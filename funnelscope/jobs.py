@@ -126,7 +126,8 @@ def outlier_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def report_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    return R.report_totals(R.classify(base(t, p, stored=True), p), p.report_date)
+    # Totals cover every report row whatever its gate, so no classification.
+    return R.report_totals(base(t, p), p.report_date)
 
 
 def baseline_rates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -386,7 +387,7 @@ def approx_ledger_active_items_job(spark: SparkSession, tables_dir: str) -> Data
 def approx_ctr_quartiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    return SKT.ctr_quartiles(R.gate(base(t, p, stored=True), p))
+    return SKT.ctr_quartiles(R.gate(base(t, p), p))
 
 
 def approx_top_listings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

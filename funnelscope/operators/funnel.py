@@ -101,9 +101,15 @@ def daily_orders_price(funnel_daily: DataFrame, listing: DataFrame,
     return out.withColumn("price", ratio_or_null("amount", "orders"))
 
 
+def utc_date(c: str | F.Column) -> F.Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    column = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_seconds(column) / 86400).cast("int"))
+
+
 def lag_days() -> F.Column:
     """Days between a row's funnel day and the UTC calendar day it landed."""
-    return F.datediff(F.to_date(F.col("loaded_at")), F.col("dt"))
+    return F.datediff(utc_date("loaded_at"), F.col("dt"))
 
 
 def late_funnel_rows(funnel_daily: DataFrame, late_after_days: int = 1) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.expressions import zero_fill
-from ..operators.funnel import lag_days
+from ..operators.funnel import lag_days, utc_date
 from .common import latest_per_key, read_batches, run_to_end, write_batch
 
 TOTALS_SCHEMA = T.StructType([
@@ -72,11 +72,14 @@ def keep_closed_days(funnel: DataFrame, store: str, checkpoint: str,
                     f"{store}/open", batch_id)
         write_batch(late.select("dt", "listing_id", "loaded_at", "lag_days"),
                     f"{store}/dropped", batch_id)
-        write_batch(batch.agg(F.max("loaded_at").alias("clock")), f"{store}/clock", batch_id)
+        write_batch(batch.agg(F.max(utc_date("loaded_at")).alias("clock")),
+                    f"{store}/clock", batch_id)
         clock = spark.read.parquet(f"{store}/clock").agg(F.max("clock")).first()[0]
         if clock is None:
             return
-        last_closed = clock.date() - _dt.timedelta(days=close_after_days + 1)
+        # The clock is the latest UTC landing day; a day is closed once no
+        # on-time row can land any more.
+        last_closed = clock - _dt.timedelta(days=close_after_days + 1)
         # Days already emitted by earlier batches: one date per calendar day,
         # so the list stays small; it is read before this batch's write.
         emitted = [r[0] for r in read_batches(spark, f"{store}/closed", CLOSED_SCHEMA)

@@ -39,3 +39,14 @@ def con(sf001):
 def test_query_matches_statement(spark, sf001, con, name):
     df = getattr(jobs, f"{name}_job")(spark, sf001)
     assert_same(df, con, sql_text(name), rel=TOLERANCE.get(name, 1e-9))
+
+
+@pytest.mark.parametrize("name", ["late_funnel_rows", "report_card_enrichment",
+                                  "funnel_stream_closed_days"])
+def test_day_logic_ignores_session_time_zone(spark, sf001, con, name):
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        df = getattr(jobs, f"{name}_job")(spark, sf001)
+        assert_same(df, con, sql_text(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
