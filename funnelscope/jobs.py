@@ -414,10 +414,24 @@ def outlier_report_backfill_job(spark: SparkSession, tables_dir: str) -> DataFra
     p = report_params(t)
     out = scratch_path(spark, "report-backfill")
     first = first_full_week_end(t.funnel_daily, p.end, p.period_days)
-    BF.backfill(spark, lambda week: report(t, week, with_cards=False), p, first, p.end, out)
+    BF.backfill(spark, lambda params, ends: weekly_reports(t, params, ends), p, first, p.end, out)
     return BF.read_backfill(spark, out)
 
 
+def weekly_reports(tables: Tables, params: ReportParams, ends: list) -> DataFrame:
+    """Reports (without card columns) of several period ends in one plan,
+    each row stamped with its own report date; baselines are per week."""
+    rows = B.base_weeks(
+        tables.assortment, tables.item_barcode, tables.item_dim, tables.item_master,
+        tables.group_owner, tables.listing, tables.stock_daily, tables.funnel_daily,
+        params, list(ends))
+    rows = materialize(rows.withColumn("report_date", F.date_add("period_end", 1))
+                       .drop("period_end"), "base-weeks")
+    classified = R.classify(rows, params, by=("report_date",))
+    managers = L.manager_for_labels(rows, manager_mapping(tables))
+    return R.assemble(classified, managers, None, params)
+
+
 def expected_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     p = report_params(t)

@@ -1,10 +1,12 @@
 """Weekly reports for a run of past weeks, resumable after a stop.
 
-Each week is written as one ``report_date`` partition with dynamic
-partition overwrite, so a re-run replaces that week and nothing else.  A
-marker row per finished week (in ``<out>/_done``, hidden from readers of
-the report) lets a restarted backfill skip completed weeks.  A week that
-was cut off before its marker is simply written again, never doubled.
+All pending weeks are built in one plan (one pass over the facts, each
+funnel row tagged with its week) and written as one ``report_date``
+partition per week with dynamic partition overwrite, so a rerun replaces
+those weeks and nothing else.  Marker rows of finished weeks (in
+``<out>/_done``, hidden from readers of the report) let a restarted
+backfill skip them.  Weeks cut off before their markers are simply
+written again, never doubled.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def week_ends(first_end: _dt.date, last_end: _dt.date) -> list[_dt.date]:
 
 
 def completed_weeks(spark: SparkSession, out: str) -> set[_dt.date]:
-    """Report dates whose week finished writing (one marker row each)."""
+    """Report dates whose week finished writing (marker rows)."""
     try:
         rows = spark.read.parquet(f"{out}/_done").select("report_date").distinct().collect()
     except Exception as exc:
@@ -42,22 +44,29 @@ def completed_weeks(spark: SparkSession, out: str) -> set[_dt.date]:
     return {r[0] for r in rows}
 
 
-def backfill(spark: SparkSession, build_week: Callable[[ReportParams], DataFrame],
+def backfill(spark: SparkSession, build_weeks: Callable[[ReportParams, list], DataFrame],
              params: ReportParams, first_end: _dt.date, last_end: _dt.date,
              out: str) -> list[_dt.date]:
-    """Write every not-yet-completed week; return the report dates written."""
+    """Write every not-yet-completed week in one job; return the report
+    dates written.
+
+    ``build_weeks(params, ends)`` returns the report rows of all given
+    period ends (with their ``report_date``).  The pending weeks are written
+    together with dynamic partition overwrite; their markers follow only
+    after the write committed, so a stop leaves them pending and a rerun
+    replaces them whole.
+    """
     done = completed_weeks(spark, out)
-    written = []
-    for end in week_ends(first_end, last_end):
-        week = params.with_end(end)
-        if week.report_date in done:
-            continue
-        rows = build_week(week).select(*BACKFILL_COLUMNS)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("report_date").parquet(out))
-        (spark.range(1).select(F.lit(week.report_date).alias("report_date"))
-         .write.mode("overwrite").parquet(f"{out}/_done/week={week.report_date.isoformat()}"))
-        written.append(week.report_date)
+    pending = [e for e in week_ends(first_end, last_end)
+               if params.with_end(e).report_date not in done]
+    if not pending:
+        return []
+    rows = build_weeks(params, pending).select(*BACKFILL_COLUMNS)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("report_date").parquet(out))
+    written = [params.with_end(e).report_date for e in pending]
+    (spark.createDataFrame([(d,) for d in written], "report_date date")
+     .write.mode("append").parquet(f"{out}/_done"))
     return written
 
 

@@ -66,28 +66,39 @@ def item_attributes(assortment: DataFrame) -> DataFrame:
         *[F.coalesce(F.max(c), F.lit("")).alias(c) for c in cols])
 
 
-def fit(train: DataFrame, attributes: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
-    """Per item with attributes: the expected CTR learned from ``train``
-    traffic (item_id, impressions, clicks), excluding the item's own."""
+def _fit_grid(train: DataFrame, attributes: DataFrame, grid: DataFrame) -> DataFrame:
+    """Expected CTR per item for every (m, mi) prior pair of ``grid``.
+
+    ``grid`` is a handful of rows, broadcast and crossed with the items so
+    all candidate models are fitted in one pass.
+    """
     rows = attributes.join(train, "item_id", "left").select(
         *attributes.columns, zero_fill("impressions").alias("imp"), zero_fill("clicks").alias("clk"))
     totals = rows.agg(F.sum("imp").alias("T_imp"), F.sum("clk").alias("T_clk"))
-    m = F.lit(params.prior_impressions)
-    # Level 0: the global rate without the item itself.
-    out = rows.crossJoin(F.broadcast(totals)).withColumn(
-        "rate", F.coalesce(F.try_divide((F.col("T_clk") - F.col("clk")).cast("double"),
-                                        (F.col("T_imp") - F.col("imp")).cast("double")),
-                           F.lit(0.0)))
+    # Level 0: the overall rate without the item itself.
+    out = (rows.crossJoin(F.broadcast(totals)).crossJoin(F.broadcast(grid))
+           .withColumn("rate", F.coalesce(
+               F.try_divide((F.col("T_clk") - F.col("clk")).cast("double"),
+                            (F.col("T_imp") - F.col("imp")).cast("double")), F.lit(0.0))))
     for level in LEVELS:
         sums = rows.groupBy(*level).agg(F.sum("imp").alias("L_imp"), F.sum("clk").alias("L_clk"))
         out = out.join(sums, list(level), "left")
         own_imp = F.col("L_imp") - F.col("imp")
         own_clk = F.col("L_clk") - F.col("clk")
-        out = out.withColumn("rate", (own_clk + m * F.col("rate")) / (own_imp + m)) \
+        out = out.withColumn("rate", (own_clk + F.col("m") * F.col("rate")) / (own_imp + F.col("m"))) \
                  .drop("L_imp", "L_clk")
-    mi = F.lit(params.item_prior_impressions)
-    out = out.withColumn("rate", (F.col("clk") + mi * F.col("rate")) / (F.col("imp") + mi))
-    return out.select("item_id", F.col("rate").alias("expected_ctr"))
+    out = out.withColumn("rate", (F.col("clk") + F.col("mi") * F.col("rate"))
+                         / (F.col("imp") + F.col("mi")))
+    return out.select("item_id", "m", "mi", F.col("rate").alias("expected_ctr"))
+
+
+def fit(train: DataFrame, attributes: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:
+    """Per item with attributes: the expected CTR learned from ``train``
+    traffic (item_id, impressions, clicks)."""
+    spark = train.sparkSession
+    grid = spark.createDataFrame([(float(params.prior_impressions),
+                                   float(params.item_prior_impressions))], "m double, mi double")
+    return _fit_grid(train, attributes, grid).select("item_id", "expected_ctr")
 
 
 def weighted_error(expected: DataFrame, actual: DataFrame) -> float:
@@ -102,22 +113,24 @@ def tune(train: DataFrame, validation: DataFrame, attributes: DataFrame,
          base: ModelParams = ModelParams()) -> ModelParams:
     """The prior strengths with the least error on the validation traffic.
 
-    One small item-level job per grid point; the fit tables are cached
-    once for the whole grid.
+    All grid points are fitted and scored in one job; only one error per
+    grid point comes back to the driver.
     """
     from dataclasses import replace
-    train = train.cache()
-    validation = validation.cache()
-    best, best_err = base, None
-    for m in PRIOR_GRID:
-        for mi in ITEM_PRIOR_GRID:
-            candidate = replace(base, prior_impressions=m, item_prior_impressions=mi)
-            err = weighted_error(fit(train, attributes, candidate), validation)
-            if best_err is None or err < best_err:
-                best, best_err = candidate, err
-    train.unpersist()
-    validation.unpersist()
-    return best
+    spark = train.sparkSession
+    grid = spark.createDataFrame([(m, mi) for m in PRIOR_GRID for mi in ITEM_PRIOR_GRID],
+                                 "m double, mi double")
+    expected = _fit_grid(train, attributes, grid)
+    actual = validation.where(F.col("impressions") > 0)
+    ctr = F.col("clicks") / F.col("impressions")
+    errors = (actual.join(expected, "item_id")
+              .groupBy("m", "mi")
+              .agg(F.sum(F.col("impressions") * (ctr - F.col("expected_ctr")) ** 2).alias("err"))
+              .collect())
+    if not errors:
+        return base
+    best = min(errors, key=lambda r: (r["err"], r["m"], r["mi"]))
+    return replace(base, prior_impressions=best["m"], item_prior_impressions=best["mi"])
 
 
 def score(week: DataFrame, expected: DataFrame, params: ModelParams = ModelParams()) -> DataFrame:

@@ -70,16 +70,24 @@ def group_baselines(gated: DataFrame) -> DataFrame:
     return _with_rates(_eligible_sums(gated, ["group_label"]))
 
 
-def classify(base: DataFrame, params: ReportParams) -> DataFrame:
-    """Gate, baselines, verdicts and bands for every base row."""
+def classify(base: DataFrame, params: ReportParams, by: tuple[str, ...] = ()) -> DataFrame:
+    """Gate, baselines, verdicts and bands for every base row.
+
+    ``by`` names columns that split the rows into separate reports (the
+    period of a multi-week run); each report gets its own baselines.
+    """
     gated = gate(base, params)
     f = params.outlier_factor
-    overall = overall_baseline(gated).select(
-        F.col("ctr_baseline").alias("_ctr_b"), F.col("cr_baseline").alias("_cr_b"))
-    groups = group_baselines(gated).select(
-        "group_label", F.col("ctr_baseline").alias("_gctr_b"),
+    keys = list(by)
+    overall = _with_rates(_eligible_sums(gated, keys)).select(
+        *keys, F.col("ctr_baseline").alias("_ctr_b"), F.col("cr_baseline").alias("_cr_b"))
+    groups = _with_rates(_eligible_sums(gated, [*keys, "group_label"])).select(
+        *keys, "group_label", F.col("ctr_baseline").alias("_gctr_b"),
         F.col("cr_baseline").alias("_gcr_b"))
-    rows = gated.crossJoin(F.broadcast(overall)).join(groups, "group_label", "left")
+    # One overall row per report: a handful of rows, always broadcast.
+    rows = (gated.join(F.broadcast(overall), keys, "left") if keys
+            else gated.crossJoin(F.broadcast(overall)))
+    rows = rows.join(groups, [*keys, "group_label"], "left")
     return rows.select(
         "*",
         F.coalesce(F.col("_gate"), X.below_either("ctr", "cr", "_ctr_b", "_cr_b", f))
@@ -106,7 +114,8 @@ def assemble(classified: DataFrame, managers: DataFrame | None, cache: DataFrame
         rows = enrich_with_cards(rows, cache, params.photo_offset)
     else:
         rows = rows.withColumn("photo_count_adj", F.lit(0)).withColumn("created_on", F.lit(""))
-    rows = rows.withColumn("report_date", F.lit(params.report_date))
+    if "report_date" not in rows.columns:
+        rows = rows.withColumn("report_date", F.lit(params.report_date))
     return rows.select(*REPORT_COLUMNS)
 
 

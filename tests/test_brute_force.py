@@ -85,9 +85,12 @@ def test_backfill_equals_weekly_reports_and_resumes(spark, sf001):
     def build(week):
         return jobs.report(t, week, with_cards=False)
 
-    written = BF.backfill(spark, build, p, first, p.end, out)
+    def build_weeks(params, ends):
+        return jobs.weekly_reports(t, params, ends)
+
+    written = BF.backfill(spark, build_weeks, p, first, p.end, out)
     assert len(written) == 3
-    assert BF.backfill(spark, build, p, first, p.end, out) == []
+    assert BF.backfill(spark, build_weeks, p, first, p.end, out) == []
     got = BF.read_backfill(spark, out)
     for end in BF.week_ends(first, p.end):
         week = p.with_end(end)
@@ -95,12 +98,13 @@ def test_backfill_equals_weekly_reports_and_resumes(spark, sf001):
         have = got.where(got.report_date == week.report_date).collect()
         key = lambda r: r["item_id"]
         assert sorted(map(tuple, sorted(want, key=key))) == sorted(map(tuple, sorted(have, key=key)))
-    # A week whose marker is missing (a stop mid-week) is written again, once.
-    marker = os.path.join(out, "_done", f"week={p.report_date.isoformat()}")
+    # Weeks whose markers are missing (a stop before they were written) are
+    # written again, once.
+    marker = os.path.join(out, "_done")
     for name in os.listdir(marker):
         os.remove(os.path.join(marker, name))
     os.rmdir(marker)
-    assert BF.backfill(spark, build, p, first, p.end, out) == [p.report_date]
+    assert BF.backfill(spark, build_weeks, p, first, p.end, out) == written
     assert BF.read_backfill(spark, out).where(f"report_date = '{p.report_date}'").count() == \
         build(p).count()
 
@@ -122,3 +126,19 @@ def test_expected_ctr_beats_global_rate_on_held_out_week(spark, sf001):
             model_err += r["impressions"] * (ctr - expected[r["item_id"]]) ** 2
             base_err += r["impressions"] * (ctr - global_rate) ** 2
     assert model_err < base_err
+
+
+def test_base_weeks_with_overlapping_and_gapped_periods(spark, sf001):
+    from funnelscope.plans import base as B
+    from funnelscope.params import ReportParams
+    t = Tables(spark, sf001)
+    last = jobs.latest_funnel_day(t.funnel_daily)
+    ends = [last - dt.timedelta(days=14), last - dt.timedelta(days=7), last]
+    for period in (10, 3):
+        p = ReportParams(end_date=last, period_days=period)
+        weeks = B.base_weeks(t.assortment, t.item_barcode, t.item_dim, t.item_master,
+                             t.group_owner, t.listing, t.stock_daily, t.funnel_daily, p, ends)
+        for end in ends:
+            want = sorted(tuple(r) for r in jobs.base(t, p.with_end(end)).collect())
+            got = sorted(tuple(r)[1:] for r in weeks.where(weeks.period_end == end).collect())
+            assert got == want, (period, end)
