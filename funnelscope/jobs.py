@@ -329,12 +329,17 @@ def enrichment_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def verdict_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdict changes between the report of the latest week and the one
+    before, both classified in one plan with their own baselines."""
     t = Tables(spark, tables_dir)
     p = report_params(t)
-    before = p.with_end(p.end - _dt.timedelta(days=7))
-    previous = R.classify(base(t, before, stored=True), before)
-    current = R.classify(base(t, p, stored=True), p)
-    return R.verdict_changes(previous, current)
+    before = p.end - _dt.timedelta(days=7)
+    rows = B.base_weeks(t.assortment, t.item_barcode, t.item_dim, t.item_master,
+                        t.group_owner, t.listing, t.stock_daily, t.funnel_daily,
+                        p, [before, p.end])
+    classified = R.classify(materialize(rows, "base-two-weeks"), p, by=("period_end",))
+    return R.verdict_changes(classified.where(F.col("period_end") == F.lit(before)),
+                             classified.where(F.col("period_end") == F.lit(p.end)))
 
 
 # --- streams: run to the end of the landed data, return the stored table -----
