@@ -3,10 +3,10 @@
 Min-label propagation over the item–listing graph, one round per step:
 every listing takes the smallest label among its items, then every item
 the smallest label among its listings.  Each round is two joins and two
-aggregations on the edge list; the labels are checkpointed to the shared
-checkpoint folder every round, so the plan never grows and a lost
-executor only costs the current round.  Rounds continue until no label
-changes, which takes as many rounds as the widest component is deep.
+aggregations on the edge list.  Every round's labels are written once to
+the shared checkpoint folder and read back, so the plan never grows and a
+lost executor only costs the current round.  Rounds continue until no
+label changes, which takes as many rounds as the widest component is deep.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 
 
 def item_components(listing: DataFrame) -> DataFrame:
@@ -23,16 +23,15 @@ def item_components(listing: DataFrame) -> DataFrame:
     component is the smallest item id (byte order) reachable through
     shared listings.
     """
-    checkpoint_root(listing.sparkSession)
-    edges = (listing.where(F.col("listing_id").isNotNull())
-             .select("item_id", "listing_id").distinct().checkpoint())
-    labels = edges.select("item_id").distinct().withColumn("label", F.col("item_id")).checkpoint()
+    edges = materialize(listing.where(F.col("listing_id").isNotNull())
+                        .select("item_id", "listing_id").distinct(), "graph-edges")
+    labels = edges.select("item_id").distinct().withColumn("label", F.col("item_id"))
     while True:
         by_listing = (edges.join(labels, "item_id")
                       .groupBy("listing_id").agg(F.min("label").alias("label")))
-        updated = (edges.join(by_listing, "listing_id")
-                   .groupBy("item_id").agg(F.min("label").alias("label"))
-                   .checkpoint())
+        updated = materialize(edges.join(by_listing, "listing_id")
+                              .groupBy("item_id").agg(F.min("label").alias("label")),
+                              "graph-labels")
         changed = (updated.alias("n").join(labels.alias("o"), "item_id")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = updated

@@ -5,9 +5,9 @@ row into one task.  Here the rows are range-partitioned on the ordering
 keys and sorted inside each partition; each row's index inside its
 partition comes from ``monotonically_increasing_id``; a small table of
 per-partition counts (one row per partition and group) gives each
-partition its starting offset.  The indexed rows are checkpointed to the
-shared checkpoint folder first, so the ids are computed once and the count
-table and the rows always agree, even if an executor is lost.
+partition its starting offset.  The indexed rows are written once to the
+shared checkpoint folder and read back, so the ids are computed once and
+the count table and the rows always agree, even if an executor is lost.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import materialize
 
 
 def positions(df: DataFrame, order: Sequence[str | Column], *,
@@ -29,13 +29,11 @@ def positions(df: DataFrame, order: Sequence[str | Column], *,
     otherwise ties are numbered in an arbitrary but fixed order.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*groups, *order]
-    indexed = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_mid", F.monotonically_increasing_id())
-               .checkpoint(eager=True))
+    indexed = materialize(df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+                          .withColumn("_pid", F.spark_partition_id())
+                          .withColumn("_mid", F.monotonically_increasing_id()), "positions")
     stats = indexed.groupBy("_pid", *groups).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
     before = (Window.partitionBy(*groups) if groups else Window).orderBy("_pid") \

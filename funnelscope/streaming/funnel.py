@@ -68,8 +68,10 @@ def keep_closed_days(funnel: DataFrame, store: str, checkpoint: str,
         rows = batch.withColumn("lag_days", lag_days())
         on_time = rows.where(F.col("lag_days") <= close_after_days)
         late = rows.where(F.col("lag_days") > close_after_days)
-        write_batch(on_time.select("dt", "listing_id", "impressions", "clicks", "orders"),
-                    f"{store}/open", batch_id)
+        # Open rows are stored by day, so closing a day reads only that day.
+        (on_time.select("dt", "listing_id", "impressions", "clicks", "orders")
+         .write.mode("overwrite").partitionBy("dt")
+         .parquet(f"{store}/open/batch_id={batch_id}"))
         write_batch(late.select("dt", "listing_id", "loaded_at", "lag_days"),
                     f"{store}/dropped", batch_id)
         write_batch(batch.agg(F.max(utc_date("loaded_at")).alias("clock")),
@@ -84,7 +86,7 @@ def keep_closed_days(funnel: DataFrame, store: str, checkpoint: str,
         # so the list stays small; it is read before this batch's write.
         emitted = [r[0] for r in read_batches(spark, f"{store}/closed", CLOSED_SCHEMA)
                    .where(F.col("batch_id") != batch_id).select("dt").distinct().collect()]
-        open_rows = spark.read.parquet(f"{store}/open").where(
+        open_rows = read_batches(spark, f"{store}/open", OPEN_SCHEMA).where(
             (F.col("dt") <= F.lit(last_closed)) & ~F.col("dt").isin(emitted))
         newly = (open_rows.groupBy("dt").agg(
             F.count_distinct("listing_id").cast("bigint").alias("listings"),
@@ -96,6 +98,11 @@ def keep_closed_days(funnel: DataFrame, store: str, checkpoint: str,
     run_to_end(funnel, handler, checkpoint=checkpoint, output_mode="append")
 
 
+OPEN_SCHEMA = T.StructType([
+    T.StructField("listing_id", T.LongType()), T.StructField("impressions", T.LongType()),
+    T.StructField("clicks", T.LongType()), T.StructField("orders", T.LongType()),
+    T.StructField("batch_id", T.LongType()), T.StructField("dt", T.DateType()),
+])
 CLOSED_SCHEMA = T.StructType([
     T.StructField("dt", T.DateType()), T.StructField("listings", T.LongType()),
     T.StructField("impressions", T.LongType()), T.StructField("clicks", T.LongType()),
