@@ -47,7 +47,10 @@ def photo_audit(requests: DataFrame, card_pages: DataFrame) -> DataFrame:
 
     status is 'found' or 'missing'; photo_count is NULL for missing ids.
     """
-    first = first_cards(card_fields(landed_cards(card_pages))).select(
+    # Only cards of requested ids are aggregated (a semi join first).
+    wanted = card_fields(landed_cards(card_pages)).join(
+        requests.select(F.col("listing_id").alias("card_key")), "card_key", "left_semi")
+    first = first_cards(wanted).select(
         F.col("card_key").alias("listing_id"), F.col("photos").alias("_photos"))
     joined = requests.join(first, "listing_id", "left")
     found = F.col("_photos").isNotNull()
