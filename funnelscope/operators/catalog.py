@@ -118,7 +118,7 @@ def catalog_items(assortment: DataFrame, item_barcode: DataFrame, item_dim: Data
     owners = group_owners(group_owner) if group_owner is not None else None
     rows = with_row_attributes(assortment, owners)
     rows = facet_filter(rows, filters or {}, owner_filter_column)
-    rows = rows.join(goods_items(item_master, company, item_kind).distinct(),
+    rows = rows.join(goods_items(item_master, company, item_kind),
                      "item_id", "left_semi")
     shown_owner = F.col("owner") if owner_source == "group" else F.col("buyer")
     attrs = rows.groupBy("item_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import non_blank, zero_fill
 
 
-def _listed(cond=None) -> F.Column:
+def listed_sizes_count(cond=None) -> F.Column:
     """Distinct non-blank sizes among rows meeting ``cond``; 1 if such rows
     exist but none has a non-blank size; 0 if there is no such row."""
     size = non_blank("size_id")
@@ -40,7 +40,7 @@ def closing_snapshot(stock_daily: DataFrame, end: _dt.date, *,
     if size_rule == "raw":
         listed = F.count_distinct(F.when(F.col("qty") > 0, F.col("size_id"))).cast("bigint")
     else:
-        listed = _listed(F.col("qty") > 0 if in_stock_only else None)
+        listed = listed_sizes_count(F.col("qty") > 0 if in_stock_only else None)
     return day.groupBy("item_id").agg(
         F.sum(zero_fill("qty")).cast("bigint").alias("stock"),
         listed.alias("listed_sizes"))
@@ -59,7 +59,7 @@ def item_stock_daily(stock_daily: DataFrame) -> DataFrame:
     """Closing stock, listed sizes and in-stock sizes per (dt, item_id)."""
     return stock_daily.groupBy("dt", "item_id").agg(
         F.sum(zero_fill("qty")).cast("bigint").alias("stock"),
-        _listed().alias("listed_sizes"),
+        listed_sizes_count().alias("listed_sizes"),
         F.count_distinct(F.when(F.col("qty") > 0, non_blank("size_id")))
         .cast("bigint").alias("_n_pos"),
         F.max(F.when(F.col("qty") > 0, 1).otherwise(0)).alias("_any_pos"),

@@ -166,7 +166,7 @@ def base_weeks(assortment: DataFrame, item_barcode: DataFrame, item_dim: DataFra
              .withColumnRenamed("dt", "period_end"))
     snapshot = snaps.groupBy("period_end", "item_id").agg(
         F.sum(zero_fill("qty")).cast("bigint").alias("stock"),
-        stk._listed(F.col("qty") > 0 if params.in_stock_only else None).alias("listed_sizes"))
+        stk.listed_sizes_count(F.col("qty") > 0 if params.in_stock_only else None).alias("listed_sizes"))
     active = (totals.where((F.col("impressions") > 0) | (F.col("clicks") > 0)
                            | (F.col("orders") > 0))
               .join(rows.select("item_id", "listing_id"), "listing_id")

@@ -20,7 +20,7 @@ def facet_values(assortment: DataFrame, item_master: DataFrame, group_owner: Dat
     Catalog rows are those of the company's goods (no barcode join, no user
     filter); the owner facet is the greatest named manager of the group.
     """
-    rows = (assortment.join(goods_items(item_master, company, item_kind).distinct(),
+    rows = (assortment.join(goods_items(item_master, company, item_kind),
                             "item_id", "left_semi")
             .join(F.broadcast(group_owners(group_owner)), "group_code", "left")
             .withColumn("group", group_label("group_code", "group_name")))

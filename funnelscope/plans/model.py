@@ -101,14 +101,6 @@ def fit(train: DataFrame, attributes: DataFrame, params: ModelParams = ModelPara
     return _fit_grid(train, attributes, grid).select("item_id", "expected_ctr")
 
 
-def weighted_error(expected: DataFrame, actual: DataFrame) -> float:
-    """Impression-weighted squared error of expected against actual CTR."""
-    rows = actual.where(F.col("impressions") > 0).join(expected, "item_id")
-    ctr = F.col("clicks") / F.col("impressions")
-    value = rows.agg(F.sum(F.col("impressions") * (ctr - F.col("expected_ctr")) ** 2)).first()[0]
-    return float(value or 0.0)
-
-
 def tune(train: DataFrame, validation: DataFrame, attributes: DataFrame,
          base: ModelParams = ModelParams()) -> ModelParams:
     """The prior strengths with the least error on the validation traffic.

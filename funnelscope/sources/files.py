@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.text import strip_unicode
 
 #: Header names accepted for the sheet's key column, in priority order:
 #: "retail group" and "group" in Russian, then English "retail group".
@@ -42,9 +41,3 @@ def read_id_text(spark: SparkSession, path: str) -> DataFrame:
     """Free-form UTF-8 text files of ids as (line_no, text) in file order."""
     return spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("text"))
-
-
-def blank_to_null(c: str) -> F.Column:
-    """NULL for values that are empty once stripped of outer white space."""
-    stripped = strip_unicode(c)
-    return F.when(stripped == "", F.lit(None)).otherwise(F.col(c))
