@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
             p.add_argument("--end", help="period end date; default: latest funnel day")
             p.add_argument("--reuse-card-cache", action="store_true")
             p.add_argument("--write-base", action="store_true")
+            p.add_argument("--card-store", help="store kept by the card-page stream")
         if name == "backfill":
             p.add_argument("--first", required=True)
             p.add_argument("--last", required=True)
@@ -61,7 +62,8 @@ def main(argv: list[str] | None = None) -> int:
                else jobs.latest_funnel_day(tables.funnel_daily))
         rows = jobs.run_weekly_report(tables, replace(params, end_date=end), args.out,
                                       reuse_card_cache=args.reuse_card_cache,
-                                      write_base=args.write_base)
+                                      write_base=args.write_base,
+                                      card_store=args.card_store)
         print(f"report {params.with_end(end).report_date}: {rows.count()} rows in {args.out}")
     elif args.command == "backfill":
         first, last = _dt.date.fromisoformat(args.first), _dt.date.fromisoformat(args.last)

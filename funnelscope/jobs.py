@@ -446,18 +446,28 @@ def expected_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the full weekly run: report, totals, manifest, cache --------------------
 
 def run_weekly_report(tables: Tables, params: ReportParams, out: str, *,
-                      reuse_card_cache: bool = False, write_base: bool = False) -> DataFrame:
+                      reuse_card_cache: bool = False, write_base: bool = False,
+                      card_store: str | None = None) -> DataFrame:
     """Build and store one week's report with its totals, manifest and card
     cache under ``out``; return the stored report rows of that date.
 
-    The card cache (``out/card_cache``) is refreshed from the landed pages
-    unless ``reuse_card_cache`` is set and a readable cache exists.
+    The card cache (``out/card_cache``) is refreshed unless
+    ``reuse_card_cache`` is set and a readable cache exists.  A refresh
+    parses the landed pages, or, with ``card_store``, reads the newest
+    cards the card-page stream keeps there, which avoids parsing the whole
+    page history every week.
     """
     from .sources import sinks
     spark = tables.spark
-    rows = base(tables, params)
-    cache = sinks.cached_cards(spark, f"{out}/card_cache",
-                               lambda: card_cache(tables, rows), reuse=reuse_card_cache)
+    rows = base(tables, params, stored=True)
+
+    def refresh() -> DataFrame:
+        if card_store:
+            return C.cache_from_store(C.cache_targets(rows),
+                                      SC.read_card_cache_stream(spark, card_store))
+        return card_cache(tables, rows)
+
+    cache = sinks.cached_cards(spark, f"{out}/card_cache", refresh, reuse=reuse_card_cache)
     rep = report(tables, params, cache=cache)
     totals = R.report_totals(rep, params.report_date)
     sinks.write_report(rep, totals, MF.manifest(spark, params), out)

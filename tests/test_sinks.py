@@ -92,3 +92,15 @@ def test_manager_sheet_headers_and_id_text(spark, tmp_path):
     empty = tmp_path / "nohead.csv"
     empty.write_text("a,b\n1,2\n", encoding="utf-8")
     assert read_manager_sheet(spark, str(empty)).count() == 0
+
+
+def test_weekly_run_with_card_store_equals_page_refresh(spark, sf001, tmp_path):
+    from funnelscope.streaming import cards as SC
+    from funnelscope.streaming import common as SCM
+    t = Tables(spark, sf001)
+    p = jobs.report_params(t)
+    store = str(tmp_path / "card_store")
+    SC.keep_card_cache(SCM.stream_table(spark, sf001, "card_pages"), store, str(tmp_path / "ckpt"))
+    from_store = _rows(jobs.run_weekly_report(t, p, str(tmp_path / "a"), card_store=store))
+    from_pages = _rows(jobs.run_weekly_report(t, p, str(tmp_path / "b")))
+    assert from_store == from_pages

@@ -80,3 +80,17 @@ def test_latest_stock_ignores_older_late_snapshots(spark, sf001, tables):
     store = _run_in_two_sessions_of_landings(spark, tables.stock_daily, F.col("dt").desc(),
                                              "stock_daily", SS.keep_latest_stock)
     assert_same(SS.read_latest_stock(spark, store), duck(sf001), sql_text("stock_stream_latest"))
+
+
+def test_report_cache_from_the_card_stream_equals_a_refresh(spark, sf001, tables):
+    from funnelscope import jobs
+    from funnelscope.operators import cards as C
+    from funnelscope.streaming import cards as SC
+    base = tempfile.mkdtemp(prefix="card-store-")
+    SC.keep_card_cache(SCM.stream_table(spark, sf001, "card_pages"),
+                       os.path.join(base, "store"), os.path.join(base, "ckpt"))
+    newest = SC.read_card_cache_stream(spark, os.path.join(base, "store"))
+    targets = C.cache_targets(jobs.base(tables, jobs.report_params(tables)))
+    got = sorted(tuple(r) for r in C.cache_from_store(targets, newest).collect())
+    want = sorted(tuple(r) for r in C.refresh_cache(targets, tables.card_pages).collect())
+    assert got == want
