@@ -12,17 +12,21 @@ from ..sources.tables import SCHEMAS
 
 
 def stream_table(spark: SparkSession, root: str, name: str, *,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read table ``name`` (``<root>/<name>.parquet``) as a stream.
+                 max_files_per_trigger: int | None = None,
+                 path: str | None = None) -> DataFrame:
+    """Read table ``name`` as a stream.
 
-    New files matching the table's name that land in ``root`` are picked up
-    by later micro-batches.
+    By default the table is the files named ``<name>*.parquet`` in ``root``;
+    new ones landing there are picked up by later micro-batches.  ``path``
+    names a folder that holds only this table instead (for example one
+    partitioned by ``dt``).
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if path is None:
+        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root.rstrip("/"))
+    return reader.parquet(path or root.rstrip("/"))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
