@@ -17,6 +17,10 @@ DEFAULT_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Streams that keep one state entry per key for ever (funnel totals, seen
+    # ledger lines) keep it in RocksDB on local disk, not on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
