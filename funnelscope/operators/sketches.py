@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import zero_fill
+from ..session import materialize
 from .ledger import SALE, item_code
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -78,27 +79,33 @@ def heavy_listings(funnel_daily: DataFrame, share: float = 0.001,
 
     def summarise(batches):
         acc = pd.Series(dtype="int64")
+        total = 0
         for pdf in batches:
+            total += int(pdf["impressions"].sum())
             part = pdf.groupby("listing_id")["impressions"].sum()
             acc = _misra_gries(acc.add(part, fill_value=0), k)
-        yield pd.DataFrame({"listing_id": acc.index.astype("int64"),
-                            "impressions": acc.values.astype("int64")})
+        # The partition's total travels with its summary (listing_id NULL),
+        # so the table is read once.
+        yield pd.DataFrame({"listing_id": pd.array(list(acc.index) + [None], dtype="Int64"),
+                            "impressions": list(acc.values.astype("int64")) + [total]})
 
     rows = funnel_daily.select("listing_id", zero_fill("impressions").alias("impressions"))
     partial = rows.mapInPandas(summarise, "listing_id long, impressions long")
-    merged = partial.groupBy("listing_id").agg(F.sum("impressions").alias("impressions"))
-
+    # At most k counters per partition: stored once, read three times below.
+    merged = materialize(partial.groupBy("listing_id").agg(F.sum("impressions").alias("impressions")),
+                         "heavy-listings")
+    total = merged.where(F.col("listing_id").isNull()).select(F.col("impressions").alias("_total"))
+    counters = merged.where(F.col("listing_id").isNotNull())
     # Final Misra-Gries reduction without a single task: the (k+1)-th
     # largest merged counter comes from a bounded top-(k+1), and every
     # counter is lowered by it.
-    cut = (merged.orderBy(F.col("impressions").desc()).limit(k + 1)
+    cut = (counters.orderBy(F.col("impressions").desc()).limit(k + 1)
            .agg(F.min("impressions").alias("_cut"), F.count(F.lit(1)).alias("_n")))
     lowered = F.when(F.col("_n") > k, F.col("impressions") - F.col("_cut")) \
         .otherwise(F.col("impressions"))
-    summary = (merged.crossJoin(F.broadcast(cut))
+    summary = (counters.crossJoin(F.broadcast(cut))
                .select("listing_id", lowered.alias("impressions"))
                .where(F.col("impressions") > 0))
-    total = rows.agg(F.sum("impressions").alias("_total"))
     return (summary.crossJoin(F.broadcast(total))
             .where(F.col("impressions") >= F.col("_total") * floor_share)
             .select("listing_id", F.col("impressions").cast("double").alias("impressions")))
