@@ -75,13 +75,15 @@ def card_cache(tables: Tables, base_rows: DataFrame) -> DataFrame:
 
 
 def report(tables: Tables, params: ReportParams, *, with_manager: bool = True,
-           with_cards: bool = True, cache: DataFrame | None = None) -> DataFrame:
+           with_cards: bool = True, cache: DataFrame | None = None,
+           rows: DataFrame | None = None) -> DataFrame:
     """The full weekly report for ``params``.
 
     The base rows feed the baselines, the manager lookup and the card
-    targets, so they are computed once and read back.
+    targets, so they are computed once and read back (or passed in as
+    ``rows`` when the caller already holds them).
     """
-    rows = base(tables, params, stored=True)
+    rows = rows if rows is not None else base(tables, params, stored=True)
     classified = R.classify(rows, params)
     managers = (L.manager_for_labels(rows, manager_mapping(tables))
                 if with_manager else None)
@@ -325,7 +327,7 @@ def enrichment_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = report_params(t)
     rows = base(t, p, stored=True)
     cache = materialize(card_cache(t, rows), "card-cache")
-    return R.enrichment_coverage(report(t, p, cache=cache), cache)
+    return R.enrichment_coverage(report(t, p, cache=cache, rows=rows), cache)
 
 
 def verdict_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -468,7 +470,7 @@ def run_weekly_report(tables: Tables, params: ReportParams, out: str, *,
         return card_cache(tables, rows)
 
     cache = sinks.cached_cards(spark, f"{out}/card_cache", refresh, reuse=reuse_card_cache)
-    rep = report(tables, params, cache=cache)
+    rep = report(tables, params, cache=cache, rows=rows)
     totals = R.report_totals(rep, params.report_date)
     sinks.write_report(rep, totals, MF.manifest(spark, params), out)
     if write_base:
