@@ -74,6 +74,6 @@ def main(argv: list[str] | None = None) -> int:
         job = getattr(jobs, f"{args.name}_job", None)
         if job is None:
             parser.error(f"unknown query {args.name}")
-        job(spark, args.tables).write.mode("overwrite").parquet(args.out)
+        job(spark, args.tables).write.mode("errorifexists").parquet(args.out)
         print(f"{args.name} written to {args.out}")
     return 0

@@ -89,8 +89,9 @@ def cached_cards(spark: SparkSession, path: str, refresh, *, reuse: bool) -> Dat
 
 
 def write_photo_audit(audit: DataFrame, out: str) -> None:
-    """Found and missing ids as two outputs (``status=found``, ``status=missing``)."""
-    audit.orderBy("request_order").write.mode("overwrite").partitionBy("status").parquet(out)
+    """Found and missing ids as two outputs (``status=found``,
+    ``status=missing``) in a new folder; an existing one is left alone."""
+    audit.orderBy("request_order").write.mode("errorifexists").partitionBy("status").parquet(out)
 
 
 def write_facets(values: DataFrame, out: str, refreshed_at: _dt.datetime | None = None) -> None:
