@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import UNKNOWN_MANAGER
 from ..functions.text import normalize_key, strip_unicode
+from ..session import materialize
 
 
 def mapping_from_sheet(manager_map: DataFrame) -> DataFrame:
@@ -39,12 +40,14 @@ def empty_mapping(spark: SparkSession) -> DataFrame:
 
 def load_mapping(spark: SparkSession, reader) -> DataFrame:
     """Run ``reader()`` to get the sheet; an unreadable sheet gives an empty
-    lookup (every label then maps to 'unknown') instead of a failed run."""
+    lookup (every label then maps to 'unknown') instead of a failed run.
+
+    The sheet is hand-kept and of fixed size, so it is read and stored right
+    away: a file that turns out broken only while being read is caught here
+    too, not in the middle of the report.
+    """
     try:
-        sheet = reader()
-        mapping = mapping_from_sheet(sheet)
-        mapping.schema  # resolve the plan now, so a broken sheet is caught here
-        return mapping
+        return materialize(mapping_from_sheet(reader()), "manager-mapping")
     except Exception:
         return empty_mapping(spark)
 

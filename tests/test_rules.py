@@ -238,3 +238,12 @@ def test_period_labels():
     labels = period_labels(ReportParams(end_date=dt.date(2025, 12, 28)))
     assert labels == {"stock_label": "28.12", "report_date": "29.12.2025",
                       "period_text": "22.12.2025 — 28.12.2025"}
+
+
+def test_corrupt_sheet_file_gives_empty_lookup(spark, tmp_path):
+    # A made-up sheet file whose bytes are not Parquet.
+    bad = tmp_path / "manager_map.parquet"
+    bad.write_bytes(b"PAR1 this is not a parquet file PAR1")
+    from funnelscope.sources.tables import SCHEMAS
+    got = L.load_mapping(spark, lambda: spark.read.schema(SCHEMAS["manager_map"]).parquet(str(bad)))
+    assert got.count() == 0
