@@ -40,11 +40,21 @@ from .streaming import ledger as SL
 from .streaming import stock as SS
 
 
+#: Latest funnel day per table read; the read itself is kept with the value,
+#: so an object id can never be reused for another table.
+_LATEST_DAY: dict[int, tuple[DataFrame, _dt.date]] = {}
+
+
 def latest_funnel_day(funnel_daily: DataFrame) -> _dt.date:
-    """The last day with funnel rows: a one-column aggregate, one scalar back."""
+    """The last day with funnel rows: a one-column aggregate, one scalar back,
+    computed once per read of the table."""
+    known = _LATEST_DAY.get(id(funnel_daily))
+    if known is not None and known[0] is funnel_daily:
+        return known[1]
     value = funnel_daily.agg(F.max("dt")).first()[0]
     if value is None:
         raise ValueError("funnel_daily holds no rows, so no period end can be derived")
+    _LATEST_DAY[id(funnel_daily)] = (funnel_daily, value)
     return value
 
 

@@ -117,7 +117,8 @@ _READS: dict[tuple[int, str, bool], DataFrame] = {}
 
 
 def forget_reads() -> None:
-    """Drop the shared reads, so the next job lists the table files again."""
+    """Drop the shared reads, so the next job lists the table files again
+    (and derives defaults such as the latest funnel day anew)."""
     _READS.clear()
     _STORED_COLUMNS.clear()
 
