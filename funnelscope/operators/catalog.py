@@ -51,11 +51,12 @@ def size_counts(sizes: DataFrame, one_size_rule: bool = True) -> DataFrame:
     compared untrimmed), raised to 1 for one-size goods; without it, every
     distinct non-NULL size text counts, blanks included, and 0 stays 0.
     """
+    distinct = sizes.select("item_id", "size_id").distinct()
     if one_size_rule:
-        total = F.greatest(F.count_distinct(non_blank("size_id")), F.lit(1))
+        total = F.greatest(F.count(non_blank("size_id")), F.lit(1))
     else:
-        total = F.count_distinct("size_id")
-    return sizes.groupBy("item_id").agg(total.cast("bigint").alias("total_sizes"))
+        total = F.count("size_id")
+    return distinct.groupBy("item_id").agg(total.cast("bigint").alias("total_sizes"))
 
 
 def with_row_attributes(assortment: DataFrame, owners: DataFrame | None) -> DataFrame:

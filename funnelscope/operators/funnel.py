@@ -185,8 +185,11 @@ def group_week_funnel(assortment: DataFrame, listing: DataFrame,
               .groupBy("week", "listing_id")
               .agg(*[F.sum(zero_fill(c)).alias(c) for c in COUNTS]))
     rows = weekly.join(item_map, "listing_id", "inner")
-    out = rows.groupBy("week", "group_label").agg(
-        F.count_distinct("item_id").cast("bigint").alias("items"),
+    # Items are counted after a per-item step, not with a distinct count.
+    per_item = rows.groupBy("week", "group_label", "item_id").agg(
+        *[F.sum(c).alias(c) for c in COUNTS])
+    out = per_item.groupBy("week", "group_label").agg(
+        F.count(F.lit(1)).cast("bigint").alias("items"),
         *[F.sum(c).cast("bigint").alias(c) for c in COUNTS])
     return out.select("week", "group_label", "items", *COUNTS,
                       ratio_or_null("clicks", "impressions").alias("ctr"),

@@ -14,16 +14,28 @@ from pyspark.sql import functions as F
 from ..functions.expressions import non_blank, zero_fill
 
 
+def per_size(stock_rows: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per (keys…, size_id): summed qty and whether any row had qty > 0.
+
+    This first step collapses repeated and per-size rows with map-side
+    combining, so the per-item step counts sizes without any distinct
+    aggregation (which would make Spark copy every row once per distinct
+    count before the shuffle).
+    """
+    return stock_rows.groupBy(*keys, "size_id").agg(
+        F.sum(zero_fill("qty")).alias("q"),
+        F.max(F.when(F.col("qty") > 0, 1).otherwise(0)).alias("pos"))
+
+
 def listed_sizes_count(cond=None) -> F.Column:
-    """Distinct non-blank sizes among rows meeting ``cond``; 1 if such rows
-    exist but none has a non-blank size; 0 if there is no such row."""
-    size = non_blank("size_id")
+    """Over per-size rows: non-blank sizes (meeting ``cond``); 1 if such
+    rows exist but none has a non-blank size; 0 if there is no such row."""
+    counted = non_blank("size_id").isNotNull()
+    present = F.lit(1)
     if cond is not None:
-        size = F.when(cond, size)
-        present = F.max(F.when(cond, F.lit(1)).otherwise(F.lit(0)))
-    else:
-        present = F.lit(1)
-    n = F.count_distinct(size)
+        counted = counted & cond
+        present = F.max(F.when(cond, 1).otherwise(0))
+    n = F.count(F.when(counted, 1))
     return F.when(n > 0, n).when(present == 1, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
 
 
@@ -36,14 +48,14 @@ def closing_snapshot(stock_daily: DataFrame, end: _dt.date, *,
     counts non-blank sizes with the one-size rule; ``"raw"`` counts every
     distinct non-NULL size text of rows with qty > 0, blanks included.
     """
-    day = stock_daily.where(F.col("dt") == F.lit(end))
+    sizes = per_size(stock_daily.where(F.col("dt") == F.lit(end)), ["item_id"])
+    positive = F.col("pos") == 1
     if size_rule == "raw":
-        listed = F.count_distinct(F.when(F.col("qty") > 0, F.col("size_id"))).cast("bigint")
+        listed = F.count(F.when(positive & F.col("size_id").isNotNull(), 1)).cast("bigint")
     else:
-        listed = listed_sizes_count(F.col("qty") > 0 if in_stock_only else None)
-    return day.groupBy("item_id").agg(
-        F.sum(zero_fill("qty")).cast("bigint").alias("stock"),
-        listed.alias("listed_sizes"))
+        listed = listed_sizes_count(positive if in_stock_only else None)
+    return sizes.groupBy("item_id").agg(
+        F.sum("q").cast("bigint").alias("stock"), listed.alias("listed_sizes"))
 
 
 def items_with_stock(stock_daily: DataFrame, start: _dt.date, end: _dt.date,
@@ -57,17 +69,11 @@ def items_with_stock(stock_daily: DataFrame, start: _dt.date, end: _dt.date,
 
 def item_stock_daily(stock_daily: DataFrame) -> DataFrame:
     """Closing stock, listed sizes and in-stock sizes per (dt, item_id)."""
-    return stock_daily.groupBy("dt", "item_id").agg(
-        F.sum(zero_fill("qty")).cast("bigint").alias("stock"),
+    sizes = per_size(stock_daily, ["dt", "item_id"])
+    return sizes.groupBy("dt", "item_id").agg(
+        F.sum("q").cast("bigint").alias("stock"),
         listed_sizes_count().alias("listed_sizes"),
-        F.count_distinct(F.when(F.col("qty") > 0, non_blank("size_id")))
-        .cast("bigint").alias("_n_pos"),
-        F.max(F.when(F.col("qty") > 0, 1).otherwise(0)).alias("_any_pos"),
-    ).select(
-        "dt", "item_id", "stock", "listed_sizes",
-        F.when(F.col("_n_pos") > 0, F.col("_n_pos"))
-        .when(F.col("_any_pos") == 1, F.lit(1)).otherwise(F.lit(0))
-        .cast("bigint").alias("in_stock_sizes"))
+        listed_sizes_count(F.col("pos") == 1).alias("in_stock_sizes"))
 
 
 def stock_out_days(stock_daily: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:

@@ -164,9 +164,10 @@ def base_weeks(assortment: DataFrame, item_barcode: DataFrame, item_dim: DataFra
         *[F.sum(zero_fill(c)).cast("bigint").alias(c) for c in fun.COUNTS])
     snaps = (stock_daily.where(F.col("dt").isin(list(ends)))
              .withColumnRenamed("dt", "period_end"))
-    snapshot = snaps.groupBy("period_end", "item_id").agg(
-        F.sum(zero_fill("qty")).cast("bigint").alias("stock"),
-        stk.listed_sizes_count(F.col("qty") > 0 if params.in_stock_only else None).alias("listed_sizes"))
+    snapshot = stk.per_size(snaps, ["period_end", "item_id"]).groupBy("period_end", "item_id").agg(
+        F.sum("q").cast("bigint").alias("stock"),
+        stk.listed_sizes_count(F.col("pos") == 1 if params.in_stock_only else None)
+        .alias("listed_sizes"))
     active = (totals.where((F.col("impressions") > 0) | (F.col("clicks") > 0)
                            | (F.col("orders") > 0))
               .join(rows.select("item_id", "listing_id"), "listing_id")
