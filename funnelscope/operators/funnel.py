@@ -32,13 +32,20 @@ def period_totals(funnel_daily: DataFrame, start: _dt.date, end: _dt.date) -> Da
 
 
 def listing_funnel_totals(funnel_daily: DataFrame, start: _dt.date, end: _dt.date) -> DataFrame:
-    """Every listing with traffic rows in the period, mapped or not."""
-    return in_period(funnel_daily, start, end).groupBy("listing_id").agg(
-        F.count_distinct("dt").cast("bigint").alias("days"),
-        *[F.sum(zero_fill(c)).cast("bigint").alias(c)
-          for c in ("impressions", "clicks", "orders", "cart_adds", "buyouts")],
+    """Every listing with traffic rows in the period, mapped or not.
+
+    Rows are first summed per (listing, day), so days are counted without a
+    distinct aggregate.
+    """
+    sums = ("impressions", "clicks", "orders", "cart_adds", "buyouts")
+    daily = in_period(funnel_daily, start, end).groupBy("listing_id", "dt").agg(
+        *[F.sum(zero_fill(c)).alias(c) for c in sums],
         F.sum(F.coalesce(F.col("order_amount"), F.lit(0).cast("decimal(18,2)")))
-        .cast("decimal(38,2)").alias("order_amount"))
+        .alias("order_amount"))
+    return daily.groupBy("listing_id").agg(
+        F.count(F.lit(1)).cast("bigint").alias("days"),
+        *[F.sum(c).cast("bigint").alias(c) for c in sums],
+        F.sum("order_amount").cast("decimal(38,2)").alias("order_amount"))
 
 
 def items_with_funnel(listing: DataFrame, funnel_daily: DataFrame,

@@ -64,11 +64,17 @@ def commission(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_profile(ledger: DataFrame) -> DataFrame:
-    """Rows, distinct lines and units per exact (doc_type, reason) pair."""
-    return ledger.groupBy("doc_type", "reason").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count_distinct("line_id").cast("bigint").alias("lines"),
-        F.sum(F.coalesce(F.col("qty"), F.lit(0))).cast("bigint").alias("units"))
+    """Rows, distinct lines and units per exact (doc_type, reason) pair.
+
+    A per-line step first (which also folds repeated lines), then the pair:
+    no distinct aggregate copies the ledger rows.
+    """
+    per_line = ledger.groupBy("doc_type", "reason", "line_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(F.coalesce(F.col("qty"), F.lit(0))).alias("_units"))
+    return per_line.groupBy("doc_type", "reason").agg(
+        F.sum("_rows").cast("bigint").alias("rows"),
+        F.count("line_id").cast("bigint").alias("lines"),
+        F.sum("_units").cast("bigint").alias("units"))
 
 
 def repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -88,10 +88,11 @@ def keep_closed_days(funnel: DataFrame, store: str, checkpoint: str,
                    .where(F.col("batch_id") != batch_id).select("dt").distinct().collect()]
         open_rows = read_batches(spark, f"{store}/open", OPEN_SCHEMA).where(
             (F.col("dt") <= F.lit(last_closed)) & ~F.col("dt").isin(emitted))
-        newly = (open_rows.groupBy("dt").agg(
-            F.count_distinct("listing_id").cast("bigint").alias("listings"),
-            *[F.sum(zero_fill(c)).cast("bigint").alias(c)
-              for c in ("impressions", "clicks", "orders")]))
+        per_listing = open_rows.groupBy("dt", "listing_id").agg(
+            *[F.sum(zero_fill(c)).alias(c) for c in ("impressions", "clicks", "orders")])
+        newly = per_listing.groupBy("dt").agg(
+            F.count(F.lit(1)).cast("bigint").alias("listings"),
+            *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "orders")])
         write_batch(newly.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
                     f"{store}/closed", batch_id)
 
