@@ -497,3 +497,24 @@ def weekly_report_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return run_weekly_report(t, report_params(t), scratch_path(spark, "weekly-report"),
                              write_base=True)
+
+
+# --- added: group review summary, stock cover ---------------------------------
+
+def group_review_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group label of the weekly report: manager, rows, eligible rows,
+    rows for review and the group baselines (the group owner's work list)."""
+    t = Tables(spark, tables_dir)
+    return R.group_review_summary(report(t, report_params(t), with_cards=False))
+
+
+def stock_cover_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing stock of the period end against the period's funnel orders
+    over all of an item's listings: days of stock cover per stocked item."""
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    closing = SK.closing_snapshot(t.stock_daily, p.end).select("item_id", "stock")
+    totals = FN.period_totals(t.funnel_daily, p.start, p.end)
+    orders = (totals.join(FN.item_listing_pairs(t.listing), "listing_id")
+              .groupBy("item_id").agg(F.sum("orders").alias("orders")))
+    return SK.stock_cover(closing, orders, p.period_days)

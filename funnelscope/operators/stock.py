@@ -89,3 +89,18 @@ def stock_out_days(stock_daily: DataFrame, start: _dt.date, end: _dt.date) -> Da
         (F.lit(period_days) - F.count("dt")).cast("bigint").alias("missing_days"),
         F.max(F.when(F.col("dt") == F.lit(end), F.col("day_stock")))
         .cast("bigint").alias("closing_stock"))
+
+
+def stock_cover(closing: DataFrame, daily_orders: DataFrame, period_days: int) -> DataFrame:
+    """Days of stock cover per item: closing stock over the average daily
+    orders of the period (NULL when nothing was ordered).
+
+    ``closing`` is (item_id, stock); ``daily_orders`` is (item_id, orders)
+    summed over the period.
+    """
+    rows = closing.join(daily_orders, "item_id", "left")
+    orders = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
+    per_day = orders.cast("double") / F.lit(period_days)
+    return rows.select(
+        "item_id", "stock", orders.alias("orders"),
+        F.try_divide(F.col("stock").cast("double"), per_day).alias("cover_days"))

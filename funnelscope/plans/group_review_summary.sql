@@ -1,0 +1,10 @@
+-- Per group label of the weekly report: manager, rows, eligible rows, rows for
+-- review and the group baselines.
+WITH report AS ({{outlier_report}})
+SELECT group_label, max(manager) AS manager, count(*) AS rows,
+       CAST(sum(eligible) AS BIGINT) AS eligible_rows,
+       count(*) FILTER (WHERE verdict = 'review') AS review,
+       count(*) FILTER (WHERE group_verdict = 'review') AS group_review,
+       sum(clicks * eligible) / NULLIF(CAST(sum(impressions * eligible) AS DOUBLE), 0) AS ctr_baseline,
+       sum(orders * eligible) / NULLIF(CAST(sum(clicks * eligible) AS DOUBLE), 0) AS cr_baseline
+FROM report GROUP BY group_label

@@ -205,3 +205,21 @@ def verdict_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
         "item_id",
         F.when(F.col("_hp").isNull(), F.lit("absent")).otherwise(F.col("_p")).alias("previous_verdict"),
         F.when(F.col("_hc").isNull(), F.lit("absent")).otherwise(F.col("_c")).alias("current_verdict"))
+
+
+def group_review_summary(report: DataFrame) -> DataFrame:
+    """Per group label of a report: its manager, rows, eligible rows, rows
+    for review (overall and within the group) and the group baselines."""
+    is_review = F.col("verdict") == X.REVIEW
+    sums = report.groupBy("group_label").agg(
+        F.max("manager").alias("manager"),
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.sum("eligible").cast("bigint").alias("eligible_rows"),
+        F.count(F.when(is_review, 1)).cast("bigint").alias("review"),
+        F.count(F.when(F.col("group_verdict") == X.REVIEW, 1)).cast("bigint").alias("group_review"),
+        *[F.sum(F.when(F.col("eligible") == 1, F.col(c)).otherwise(0)).alias(f"_{c}")
+          for c in _SUMS])
+    return sums.select(
+        "group_label", "manager", "rows", "eligible_rows", "review", "group_review",
+        X.ratio_or_null("_clicks", "_impressions").alias("ctr_baseline"),
+        X.ratio_or_null("_orders", "_clicks").alias("cr_baseline"))

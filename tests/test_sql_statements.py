@@ -10,6 +10,7 @@ from funnelscope.plans import sql_text
 from tests.oracle import assert_same, duck
 
 NAMES = [
+    "group_review_summary", "stock_cover_days",
     "funnel_stream_totals", "funnel_stream_closed_days", "ledger_stream_dedup_units",
     "card_stream_upsert", "stock_stream_latest",
     "id_list_parse", "photo_audit", "facet_refresh", "enrichment_coverage",
