@@ -79,9 +79,13 @@ def classify(base: DataFrame, params: ReportParams, by: tuple[str, ...] = ()) ->
     gated = gate(base, params)
     f = params.outlier_factor
     keys = list(by)
-    overall = _with_rates(_eligible_sums(gated, keys)).select(
+    # Sums per group once; the overall sums add up the (few) group rows.
+    group_sums = _eligible_sums(gated, [*keys, "group_label"])
+    overall_sums = (group_sums.groupBy(*keys) if keys else group_sums.groupBy()).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in (*_SUMS, "eligible_rows")])
+    overall = _with_rates(overall_sums).select(
         *keys, F.col("ctr_baseline").alias("_ctr_b"), F.col("cr_baseline").alias("_cr_b"))
-    groups = _with_rates(_eligible_sums(gated, [*keys, "group_label"])).select(
+    groups = _with_rates(group_sums).select(
         *keys, "group_label", F.col("ctr_baseline").alias("_gctr_b"),
         F.col("cr_baseline").alias("_gcr_b"))
     # One overall row per report: a handful of rows, always broadcast.
