@@ -6,7 +6,8 @@ from importlib import resources as _resources
 
 
 def sql_text(name: str) -> str:
-    """The DuckDB statement ``<name>.sql`` kept beside the plan code.
+    """The DuckDB statement ``<name>.sql`` kept beside the code of its query
+    (in ``plans``, ``operators`` or ``streaming``).
 
     Each states what one query returns, over tables registered as views
     under their own names; the tests compare the Spark plan with it.
@@ -14,7 +15,7 @@ def sql_text(name: str) -> str:
     if name in _GENERATED:
         return _GENERATED[name]()
     text = None
-    for package in (__name__, "funnelscope.streaming"):
+    for package in (__name__, "funnelscope.operators", "funnelscope.streaming"):
         candidate = _resources.files(package).joinpath(f"{name}.sql")
         if candidate.is_file():
             text = candidate.read_text(encoding="utf-8")
