@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import group_label, non_blank
 
-#: Catalog attributes the report shows, one maximum per item.
-ATTRIBUTES: tuple[str, ...] = ("business_group", "department", "group_label",
-                               "season", "brand", "owner", "collection")
-
-
 def group_owners(group_owner: DataFrame) -> DataFrame:
     """(group_code, owner): the greatest non-null manager name per group."""
     return (group_owner.where(F.col("manager_name").isNotNull())
@@ -36,7 +31,7 @@ def item_sizes(item_barcode: DataFrame, item_dim: DataFrame, company: str) -> Da
     """(item_id, size_id) of the company's barcodes, NULL sizes included.
 
     ``item_dim`` holds one row per (dim, company), so the join does not fan
-    out; repeated barcodes are collapsed by the later distinct counts.
+    out; repeated barcodes are collapsed when sizes are counted.
     """
     barcodes = (item_barcode.where(F.col("company") == company)
                 .select("item_id", "dim_id"))
