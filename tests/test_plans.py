@@ -52,3 +52,12 @@ def test_base_runs_without_python(spark, sf001):
 def test_ledger_measures_combine_on_the_map_side(spark, sf001):
     plan = _plan(jobs.net_units_job(spark, sf001))
     assert plan.count("HashAggregate") >= 2
+
+
+def test_fact_jobs_do_not_copy_rows_for_distinct_counts(spark, sf001):
+    # A distinct aggregate next to other aggregates plans an Expand, which
+    # copies every input row before the shuffle.
+    for name in ("item_stock_daily", "listing_funnel_totals", "ledger_profile",
+                 "base_catalog", "group_week_funnel"):
+        plan = _plan(getattr(jobs, f"{name}_job")(spark, sf001))
+        assert "Expand" not in plan, name
