@@ -198,12 +198,13 @@ def test_card_page_triage(spark):
         (3, 200, '{"cards": [], "error": true, "errorText": "Request TIMEOUT"}'),
         (4, 200, '{"cards": [], "error": true, "errorText": ""}'),
         (5, 200, '{"cards": [{"nmID": 1'), (6, 401, '{}'), (7, 200, None),
-        (8, 200, '{"cursor": {}}'), (9, 302, '{}')],
+        (8, 200, '{"cursor": {}}'), (9, 302, '{}'),
+        (10, 200, '{"cards": [{"nmID": 1}], "cards": [], "error": false}')],
         "page_no long, http_status int, body string")
     got = {r[0]: (r[1], r[2]) for r in C.triage(pages).select("page_no", "status", "card_count").collect()}
     assert got == {1: ("retryable", None), 2: ("ok", 1), 3: ("retryable", None), 4: ("fatal", None),
                    5: ("malformed", None), 6: ("fatal", None), 7: ("malformed", None),
-                   8: ("ok", 0), 9: ("fatal", None)}
+                   8: ("ok", 0), 9: ("fatal", None), 10: ("ok", 0)}
 
 
 def test_cards_match_exact_id_text(spark):
