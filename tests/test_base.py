@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-from decimal import Decimal
-
 from funnelscope import jobs
 from funnelscope.plans import sql_text
 from tests.oracle import assert_same, duck
