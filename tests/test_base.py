@@ -1,4 +1,5 @@
-"""Base query variants against DuckDB and against hand-made edge cases."""
+"""The base query, the report, the manager lookup and the card cache against
+their DuckDB statements."""
 
 from __future__ import annotations
 
