@@ -142,3 +142,15 @@ def test_base_weeks_with_overlapping_and_gapped_periods(spark, sf001):
             want = sorted(tuple(r) for r in jobs.base(t, p.with_end(end)).collect())
             got = sorted(tuple(r)[1:] for r in weeks.where(weeks.period_end == end).collect())
             assert got == want, (period, end)
+
+
+def test_long_chain_is_one_component_in_few_rounds(spark, monkeypatch):
+    from funnelscope.operators import graph
+
+    stored = []
+    keep = graph.materialize
+    monkeypatch.setattr(graph, "materialize", lambda df, name: stored.append(1) or keep(df, name))
+    chain = spark.range(1000).selectExpr("id AS a", "id + 1 AS b")
+    rows = graph.connected_components(chain.union(spark.sql("SELECT 5000L, 5000L"))).collect()
+    assert {(r.node, r.component) for r in rows} == {(n, 0) for n in range(1001)}
+    assert len(stored) < 25
