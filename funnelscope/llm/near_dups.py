@@ -192,7 +192,8 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
              .select("component", (F.col("total") > group_shingles).alias("large")))
     members = regions.join(large, "component").select(
         F.col("node").alias("doc_id"), F.col("component").alias("region"), "large")
-    sets = materialize(docs.join(members, "doc_id").mapInArrow(
+    # Lists of ids grow with the corpus, so they are never sent to every task.
+    sets = materialize(docs.join(members.hint("merge"), "doc_id").mapInArrow(
         _sets(shingle_words), "doc_id long, region long, large boolean, shingles binary, "
         "prefixes array<array<long>>"), "shingle-sets")
 
@@ -211,4 +212,4 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     """``docs`` with one document of each near-duplicate group."""
     dropped = near_duplicates(docs, **settings).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(dropped.hint("merge"), "doc_id", "left_anti").select(*docs.columns)

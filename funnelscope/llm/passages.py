@@ -86,7 +86,8 @@ def repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFra
     repeated = heads.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     matched = (heads.join(repeated.select("head"), "head")
                .groupBy("doc_id").agg(F.collect_set("head").alias("matched")))
-    runs = materialize(docs.join(matched, "doc_id").mapInArrow(
+    # The list of matches grows with the corpus, so it is never sent to every task.
+    runs = materialize(docs.join(matched.hint("merge"), "doc_id").mapInArrow(
         _runs(min_words), "doc_id long, run long, start long, end long"), "runs")
     earliest = (runs.groupBy("run").agg(
         F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
@@ -124,7 +125,7 @@ def cut_repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS) -> Dat
     spans = (repeated_passages(docs, min_words=min_words)
              .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
              .select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans")))
-    cut = docs.join(spans, F.col("doc_id") == F.col("__id"), "left")
+    cut = docs.join(spans.hint("merge"), F.col("doc_id") == F.col("__id"), "left")
     cut = cut.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text"))
                          .otherwise(_without("text", "__spans")))
     if "n_chars" in docs.columns:

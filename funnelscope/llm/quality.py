@@ -95,4 +95,4 @@ def keep_good_documents(docs: DataFrame, **settings) -> DataFrame:
     Rows that repeat a doc_id stay or go together; rows without one stay.
     """
     rejected = quality_verdicts(docs, **settings).where("NOT kept").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(rejected.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
