@@ -1,5 +1,6 @@
 """Ready-to-run jobs: each takes a session and the folder holding the input
-tables (``<folder>/<table>.parquet``) and returns a lazy DataFrame.
+tables (``<folder>/<table>.parquet``) and returns a DataFrame.  Jobs that keep
+a store or reuse an intermediate result write it to the checkpoint folder first.
 
 Jobs without an explicit period end use the latest funnel day in the data,
 i.e. they run as if it were the morning after the last complete day.  Pass
@@ -32,7 +33,8 @@ from .plans import model as MD
 from .plans import report as R
 from .plans import trends as TR
 from .session import materialize, scratch_path
-from .sources.tables import Tables
+from .sources import sinks
+from .sources.tables import Tables, table_path
 from .streaming import cards as SC
 from .streaming import common as SCM
 from .streaming import funnel as SF
@@ -40,21 +42,11 @@ from .streaming import ledger as SL
 from .streaming import stock as SS
 
 
-#: Latest funnel day per table read; the read itself is kept with the value,
-#: so an object id can never be reused for another table.
-_LATEST_DAY: dict[int, tuple[DataFrame, _dt.date]] = {}
-
-
 def latest_funnel_day(funnel_daily: DataFrame) -> _dt.date:
-    """The last day with funnel rows: a one-column aggregate, one scalar back,
-    computed once per read of the table."""
-    known = _LATEST_DAY.get(id(funnel_daily))
-    if known is not None and known[0] is funnel_daily:
-        return known[1]
+    """The last day with funnel rows: a one-column aggregate, one scalar back."""
     value = funnel_daily.agg(F.max("dt")).first()[0]
     if value is None:
         raise ValueError("funnel_daily holds no rows, so no period end can be derived")
-    _LATEST_DAY[id(funnel_daily)] = (funnel_daily, value)
     return value
 
 
@@ -127,7 +119,7 @@ def base_stocked_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def size_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return B.size_distribution(t.assortment, t.item_barcode, t.item_dim, t.item_master,
-                               t.stock_daily, report_params(t))
+                               t.group_owner, t.stock_daily, report_params(t))
 
 
 def outlier_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,7 +168,23 @@ def card_page_triage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_cache_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return card_cache(t, base(t, report_params(t)))
+    return card_cache(t, base(t, report_params(t), stored=True))
+
+
+def card_cache_reuse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report's card columns from the stored cache as it is.  Only a missing
+    or unreadable cache is rebuilt from the landed cards, and stored."""
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    rows = base(t, p)
+    cache = sinks.cached_cards(spark, table_path(tables_dir, "card_cache"),
+                               lambda: card_cache(t, rows), reuse=True)
+    known = cache.groupBy("listing_id").agg(F.max(F.struct("created_at", "photos")).alias("c")) \
+        .select("listing_id", "c.*")
+    marked = rows.join(known.select("listing_id", F.lit(True).alias("in_cache")), "listing_id", "left")
+    return C.enrich_with_cards(marked, known, p.photo_offset).select(
+        "item_id", "listing_id", "photo_count_adj", "created_on",
+        F.coalesce("in_cache", F.lit(False)).alias("in_cache"))
 
 
 def report_card_enrichment_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,7 +477,6 @@ def run_weekly_report(tables: Tables, params: ReportParams, out: str, *,
     cards the card-page stream keeps there, which avoids parsing the whole
     page history every week.
     """
-    from .sources import sinks
     spark = tables.spark
     rows = base(tables, params, stored=True)
 

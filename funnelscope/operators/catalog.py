@@ -57,12 +57,11 @@ def size_counts(sizes: DataFrame, one_size_rule: bool = True) -> DataFrame:
 def with_row_attributes(assortment: DataFrame, owners: DataFrame | None) -> DataFrame:
     """Assortment rows with their group label and (optionally) group owner.
 
-    ``owners`` is one row per group code of the fixed-size owner sheet, so
-    it is broadcast.
+    ``owners`` is one row per group code.
     """
     rows = assortment.withColumn("group_label", group_label("group_code", "group_name"))
     if owners is not None:
-        rows = rows.join(F.broadcast(owners), "group_code", "left")
+        rows = rows.join(owners, "group_code", "left")
     else:
         rows = rows.withColumn("owner", F.lit(None).cast("string"))
     return rows

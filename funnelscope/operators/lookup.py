@@ -9,12 +9,18 @@ spelling either side uses.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.expressions import UNKNOWN_MANAGER
 from ..functions.text import normalize_key, strip_unicode
 from ..session import materialize
+from ..sources.sinks import is_unreadable
+from ..sources.tables import MissingColumnError
+
+_log = logging.getLogger(__name__)
 
 
 def mapping_from_sheet(manager_map: DataFrame) -> DataFrame:
@@ -42,14 +48,19 @@ def load_mapping(spark: SparkSession, reader) -> DataFrame:
     """Run ``reader()`` to get the sheet; an unreadable sheet gives an empty
     lookup (every label then maps to 'unknown') instead of a failed run.
 
-    The sheet is hand-kept and of fixed size, so it is read and stored right
-    away: a file that turns out broken only while being read is caught here
-    too, not in the middle of the report.
+    The sheet is hand-kept and of fixed size, so it is read right away: a file
+    that turns out broken only while being read is caught here too, not in the
+    middle of the report.  Any other error stops the run.
     """
     try:
-        return materialize(mapping_from_sheet(reader()), "manager-mapping")
-    except Exception:
+        sheet = reader()
+        sheet.agg(*[F.count(c) for c in sheet.columns]).first()
+    except Exception as exc:
+        if not isinstance(exc, (MissingColumnError, OSError)) and not is_unreadable(exc):
+            raise
+        _log.warning("the manager sheet is unreadable, all managers are unknown: %s", exc)
         return empty_mapping(spark)
+    return materialize(mapping_from_sheet(sheet), "manager-mapping")
 
 
 def manager_for_labels(labels: DataFrame, mapping: DataFrame) -> DataFrame:

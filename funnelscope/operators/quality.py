@@ -67,8 +67,8 @@ def owner_by_group_brand(assortment: DataFrame, group_owner: DataFrame) -> DataF
     by_brand = named.groupBy("group_code", "brand").agg(
         F.max("manager_name").alias("owner_by_brand"))
     # The owner sheet is fixed-size (group codes × brands), so both sides broadcast.
-    return (items.join(F.broadcast(by_group), "group_code", "left")
-            .join(F.broadcast(by_brand), ["group_code", "brand"], "left")
+    return (items.join(by_group, "group_code", "left")
+            .join(by_brand, ["group_code", "brand"], "left")
             .select("item_id", "group_code", "brand", "owner_by_group", "owner_by_brand"))
 
 

@@ -64,9 +64,10 @@ def base_frame(assortment: DataFrame, item_barcode: DataFrame, item_dim: DataFra
     start, end = params.start, params.end
     items = cat.catalog_items(
         assortment, item_barcode, item_dim, item_master,
-        group_owner if v.owner_source == "group" else None,
+        group_owner if v.owner_source == "group" else None,  # else the buyer is the owner
         company=params.company, item_kind=params.item_kind,
-        filters=params.active_filters(), owner_filter_column=params.owner_filter_column,
+        filters=params.active_filters(),
+        owner_filter_column="buyer" if v.owner_source == "buyer" else params.owner_filter_column,
         owner_source=v.owner_source, one_size_rule=v.one_size_rule)
 
     if v.population != "catalog":
@@ -105,12 +106,12 @@ def base_frame(assortment: DataFrame, item_barcode: DataFrame, item_dim: DataFra
 
 
 def size_distribution(assortment: DataFrame, item_barcode: DataFrame, item_dim: DataFrame,
-                      item_master: DataFrame, stock_daily: DataFrame,
+                      item_master: DataFrame, group_owner: DataFrame, stock_daily: DataFrame,
                       params: ReportParams) -> DataFrame:
     """Per scoped catalog item: catalog sizes, sizes on the closing snapshot
     and the distribution percentage the gate uses."""
     items = cat.catalog_items(
-        assortment, item_barcode, item_dim, item_master, None,
+        assortment, item_barcode, item_dim, item_master, group_owner,
         company=params.company, item_kind=params.item_kind,
         filters=params.active_filters(), owner_filter_column=params.owner_filter_column)
     snap = stk.closing_snapshot(stock_daily, params.end, in_stock_only=params.in_stock_only)

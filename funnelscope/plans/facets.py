@@ -22,7 +22,7 @@ def facet_values(assortment: DataFrame, item_master: DataFrame, group_owner: Dat
     """
     rows = (assortment.join(goods_items(item_master, company, item_kind),
                             "item_id", "left_semi")
-            .join(F.broadcast(group_owners(group_owner)), "group_code", "left")
+            .join(group_owners(group_owner), "group_code", "left")
             .withColumn("group", group_label("group_code", "group_name")))
     stack = ", ".join(f"'{f}', `{f}`" for f in FACETS)
     long = rows.selectExpr(f"stack({len(FACETS)}, {stack}) as (facet, raw)")

@@ -1,23 +1,24 @@
 """Writers of the report, its satellites and the caches.
 
-Dated outputs are partitioned by ``report_date`` and written with dynamic
-partition overwrite, so a rerun replaces exactly its own date and leaves
-every other date alone.  Rows are written in a fixed order, so a rerun of
+Dated outputs are partitioned by ``report_date``; a rerun overwrites exactly
+the partition of its own date, also when it has no rows.  Rows are written in a fixed order, so a rerun of
 the same date produces the same rows in the same order.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_log = logging.getLogger(__name__)
 
-def _write_dated(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("report_date").parquet(path))
+
+def _write_dated(df: DataFrame, path: str, date: _dt.date) -> None:
+    df.drop("report_date").write.mode("overwrite").parquet(f"{path}/report_date={date}")
 
 
 def write_report(report: DataFrame, totals: DataFrame, manifest: DataFrame, out: str,
@@ -29,15 +30,16 @@ def write_report(report: DataFrame, totals: DataFrame, manifest: DataFrame, out:
     parameters with the run time.  Each replaces only its report date.
     """
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    _write_dated(report.orderBy(F.col("impressions").desc(), F.col("item_id")), f"{out}/report")
-    _write_dated(totals, f"{out}/totals")
+    date = manifest.select("report_date").first()[0]
+    _write_dated(report.orderBy(F.col("impressions").desc(), F.col("item_id")), f"{out}/report", date)
+    _write_dated(totals, f"{out}/totals", date)
     _write_dated(manifest.withColumn("run_at", F.lit(run_at).cast("timestamp"))
-                 .orderBy("filter_name"), f"{out}/manifest")
+                 .orderBy("filter_name"), f"{out}/manifest", date)
 
 
 def write_base_dump(base: DataFrame, report_date: _dt.date, out: str) -> None:
     """The raw base rows of one run, stamped with its report date, by item id."""
-    _write_dated(base.withColumn("report_date", F.lit(report_date)).orderBy("item_id"), out)
+    _write_dated(base.orderBy("item_id"), out, report_date)
 
 
 CACHE_SCHEMA = T.StructType([
@@ -67,6 +69,13 @@ def read_card_cache(spark: SparkSession, path: str) -> DataFrame:
                     found.alias("found")))
 
 
+def is_unreadable(exc: Exception) -> bool:
+    """Whether an error says that stored data is missing or damaged."""
+    signs = ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA", "FAILED_READ_FILE",
+             "CANNOT_READ_FILE_FOOTER", "is not a Parquet file", "UNRESOLVED_COLUMN")
+    return any(sign in str(exc) for sign in signs)
+
+
 def cached_cards(spark: SparkSession, path: str, refresh, *, reuse: bool) -> DataFrame:
     """The card cache for a run.
 
@@ -78,12 +87,12 @@ def cached_cards(spark: SparkSession, path: str, refresh, *, reuse: bool) -> Dat
     if reuse:
         try:
             cache = read_card_cache(spark, path)
-            cache.schema
+            cache.agg(*[F.count(c) for c in cache.columns]).first()  # also finds a damaged file
             return cache
         except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc) \
-                    and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            if not is_unreadable(exc):
                 raise
+            _log.warning("card cache %s is rebuilt: %s", path, str(exc).splitlines()[0])
     write_card_cache(refresh(), path)
     return read_card_cache(spark, path)
 

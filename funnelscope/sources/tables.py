@@ -68,17 +68,9 @@ class MissingColumnError(ValueError):
     """A stored table lacks a column the job needs."""
 
 
-#: Stored column names per (session, location), read once per session.
-_STORED_COLUMNS: dict[tuple[int, str], frozenset[str]] = {}
-
-
 def stored_columns(spark: SparkSession, location: str) -> frozenset[str]:
-    """Column names in the stored table's footer (cached for the session)."""
-    key = (id(spark), location)
-    if key not in _STORED_COLUMNS:
-        _STORED_COLUMNS[key] = frozenset(
-            f.name for f in spark.read.parquet(location).schema.fields)
-    return _STORED_COLUMNS[key]
+    """Column names in the stored table's footer."""
+    return frozenset(f.name for f in spark.read.parquet(location).schema.fields)
 
 
 def table_path(root: str, name: str) -> str:
@@ -111,23 +103,12 @@ def read_table(spark: SparkSession, root: str, name: str, *,
     return spark.read.schema(schema).parquet(location)
 
 
-#: Table reads shared by the jobs of one session: the plan of a declared-
-#: schema scan, file listing included, is built once per location.
-_READS: dict[tuple[int, str, bool], DataFrame] = {}
-
-
-def forget_reads() -> None:
-    """Drop the shared reads, so the next job lists the table files again
-    (and derives defaults such as the latest funnel day anew)."""
-    _READS.clear()
-    _STORED_COLUMNS.clear()
-
-
 class Tables:
     """Lazy access to the input tables under one root folder.
 
     ``Tables(spark, root).funnel_daily`` reads ``<root>/funnel_daily.parquet``
-    once per instance with its declared schema.
+    once per instance with its declared schema; a new instance lists the
+    table's files anew.
     """
 
     def __init__(self, spark: SparkSession, root: str,
@@ -141,11 +122,8 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         if name not in self._cache:
             location = self._paths.get(name) or table_path(self.root, name)
-            key = (id(self.spark), location, self._check)
-            if key not in _READS:
-                _READS[key] = read_table(self.spark, self.root, name, path=location,
-                                         check=self._check)
-            self._cache[name] = _READS[key]
+            self._cache[name] = read_table(self.spark, self.root, name, path=location,
+                                           check=self._check)
         return self._cache[name]
 
     @classmethod

@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from typing import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..sources.tables import SCHEMAS
+from ..sources.tables import SCHEMAS, table_path
+
+
+def _is_folder(spark: SparkSession, path: str, name: str) -> bool:
+    try:
+        files = spark.read.schema(SCHEMAS[name]).parquet(path).inputFiles()
+    except AnalysisException:
+        return False
+    return any(f"/{name}.parquet/" in file for file in files)
 
 
 def stream_table(spark: SparkSession, root: str, name: str, *,
@@ -16,17 +25,20 @@ def stream_table(spark: SparkSession, root: str, name: str, *,
                  path: str | None = None) -> DataFrame:
     """Read table ``name`` as a stream.
 
-    By default the table is the files named ``<name>*.parquet`` in ``root``;
-    new ones landing there are picked up by later micro-batches.  ``path``
-    names a folder that holds only this table instead (for example one
-    partitioned by ``dt``).
+    By default the table is the folder of part files ``<name>.parquet`` in
+    ``root`` or, where that is no folder, every file named ``<name>*.parquet``
+    there; files landing later are picked up by later micro-batches.  ``path``
+    names a folder that holds only this table instead.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if path is None:
-        reader = reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path or root.rstrip("/"))
+    if path is None:
+        # A pattern would hide the days of a partitioned folder.
+        path = table_path(root, name)
+        if not _is_folder(spark, path, name):
+            path = path.removesuffix(".parquet") + "*.parquet"
+    return reader.parquet(path)
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

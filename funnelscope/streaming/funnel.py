@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,71 +52,48 @@ def read_funnel_totals(spark: SparkSession, store: str) -> DataFrame:
 
 def keep_closed_days(funnel: DataFrame, store: str, checkpoint: str,
                      close_after_days: int = 3) -> None:
-    """Daily totals that close ``close_after_days`` days after each day.
+    """Daily sums of the rows that land at most ``close_after_days`` days after
+    their day (UTC date of loaded_at); later rows go to a side table.
 
-    A row counts for its day only if it landed (UTC date of loaded_at) at
-    most ``close_after_days`` days after it; later rows go to a side table.
-    The stream's clock is the latest loaded_at seen; a day is closed and
-    emitted once the clock has passed its last on-time landing day.  Every
-    write is per batch id (replay-safe), and a closed day is written once.
+    Every micro-batch stores its on-time sums by day and listing, so an
+    on-time row still counts when its files arrive after the day has closed.
+    Writes are per batch id, so a repeated batch counts once.
     """
-    spark = funnel.sparkSession
-
     def handler(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("lag_days", lag_days())
-        on_time = rows.where(F.col("lag_days") <= close_after_days)
-        late = rows.where(F.col("lag_days") > close_after_days)
-        # Open rows are stored by day, so closing a day reads only that day.
-        (on_time.select("dt", "listing_id", "impressions", "clicks", "orders")
-         .write.mode("overwrite").partitionBy("dt")
-         .parquet(f"{store}/open/batch_id={batch_id}"))
-        write_batch(late.select("dt", "listing_id", "loaded_at", "lag_days"),
+        late = F.col("lag_days") > close_after_days
+        write_batch(rows.where(F.col("lag_days") <= close_after_days).groupBy("dt", "listing_id").agg(
+            *[F.sum(zero_fill(c)).cast("bigint").alias(c) for c in ("impressions", "clicks", "orders")]),
+            f"{store}/on_time", batch_id)
+        write_batch(rows.where(late).select("dt", "listing_id", "loaded_at", "lag_days"),
                     f"{store}/dropped", batch_id)
-        write_batch(batch.agg(F.max(utc_date("loaded_at")).alias("clock")),
-                    f"{store}/clock", batch_id)
-        clock = spark.read.parquet(f"{store}/clock").agg(F.max("clock")).first()[0]
-        if clock is None:
-            return
-        # The clock is the latest UTC landing day; a day is closed once no
-        # on-time row can land any more.
-        last_closed = clock - _dt.timedelta(days=close_after_days + 1)
-        # Days already emitted by earlier batches: one date per calendar day,
-        # so the list stays small; it is read before this batch's write.
-        emitted = [r[0] for r in read_batches(spark, f"{store}/closed", CLOSED_SCHEMA)
-                   .where(F.col("batch_id") != batch_id).select("dt").distinct().collect()]
-        open_rows = read_batches(spark, f"{store}/open", OPEN_SCHEMA).where(
-            (F.col("dt") <= F.lit(last_closed)) & ~F.col("dt").isin(emitted))
-        per_listing = open_rows.groupBy("dt", "listing_id").agg(
-            *[F.sum(zero_fill(c)).alias(c) for c in ("impressions", "clicks", "orders")])
-        newly = per_listing.groupBy("dt").agg(
-            F.count(F.lit(1)).cast("bigint").alias("listings"),
-            *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "orders")])
-        write_batch(newly.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                    f"{store}/closed", batch_id)
+        write_batch(batch.agg(F.date_sub(F.max(utc_date("loaded_at")), close_after_days + 1)
+                              .alias("last_closed")), f"{store}/clock", batch_id)
 
     run_to_end(funnel, handler, checkpoint=checkpoint, output_mode="append")
 
 
-OPEN_SCHEMA = T.StructType([
-    T.StructField("listing_id", T.LongType()), T.StructField("impressions", T.LongType()),
-    T.StructField("clicks", T.LongType()), T.StructField("orders", T.LongType()),
-    T.StructField("batch_id", T.LongType()), T.StructField("dt", T.DateType()),
-])
-CLOSED_SCHEMA = T.StructType([
-    T.StructField("dt", T.DateType()), T.StructField("listings", T.LongType()),
-    T.StructField("impressions", T.LongType()), T.StructField("clicks", T.LongType()),
-    T.StructField("orders", T.LongType()), T.StructField("batch_id", T.LongType()),
-])
-DROPPED_SCHEMA = T.StructType([
-    T.StructField("dt", T.DateType()), T.StructField("listing_id", T.LongType()),
-    T.StructField("loaded_at", T.TimestampType()), T.StructField("lag_days", T.IntegerType()),
-    T.StructField("batch_id", T.LongType()),
-])
+ON_TIME_SCHEMA = "dt date, listing_id bigint, impressions bigint, clicks bigint, orders bigint"
+CLOCK_SCHEMA = "last_closed date"
+DROPPED_SCHEMA = "dt date, listing_id bigint, loaded_at timestamp, lag_days int"
 
 
-def read_closed_days(spark: SparkSession, store: str) -> DataFrame:
-    """Closed days with the count of rows dropped for landing too late."""
-    closed = read_batches(spark, f"{store}/closed", CLOSED_SCHEMA).drop("batch_id")
+def read_closed_days(spark: SparkSession, store: str, *, complete: bool = True) -> DataFrame:
+    """Daily totals with the count of rows dropped for landing too late.
+
+    ``complete`` says that the data has ended, which closes every day.  While
+    more is to come, pass False: only days whose last on-time landing day has
+    passed, by the latest loaded_at seen, are returned.
+    """
+    on_time = read_batches(spark, f"{store}/on_time", ON_TIME_SCHEMA)
+    if not complete:
+        clock = read_batches(spark, f"{store}/clock", CLOCK_SCHEMA).agg(F.max("last_closed")).first()[0]
+        on_time = on_time.where(F.col("dt") <= F.lit(clock))
+    per_listing = on_time.groupBy("dt", "listing_id").agg(
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "orders")])
+    closed = per_listing.groupBy("dt").agg(
+        F.count("listing_id").alias("listings"),
+        *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "orders")])
     dropped = (read_batches(spark, f"{store}/dropped", DROPPED_SCHEMA)
                .groupBy("dt").agg(F.count(F.lit(1)).cast("bigint").alias("dropped_rows")))
     return closed.join(dropped, "dt", "left").select(

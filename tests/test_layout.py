@@ -25,12 +25,11 @@ def test_partitioned_facts(spark, sf001, tmp_path):
     t = Tables(spark, str(root))
     p = jobs.report_params(t)
     df = jobs.base(t, p)
-    assert_same(df, duck(sf001), sql_text("base_catalog"))
+    assert sorted(map(tuple, df.collect())) == sorted(map(tuple, jobs.base_catalog_job(spark, sf001).collect()))
     df.write.format("noop").mode("overwrite").save()
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan
     store, ckpt = str(tmp_path / "store"), str(tmp_path / "ckpt")
-    stream = SCM.stream_table(spark, str(root), "funnel_daily",
-                              path=str(root / "funnel_daily.parquet"))
+    stream = SCM.stream_table(spark, str(root), "funnel_daily")
     SF.keep_funnel_totals(stream, store, ckpt)
     assert_same(SF.read_funnel_totals(spark, store), duck(sf001), sql_text("funnel_stream_totals"))

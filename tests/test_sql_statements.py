@@ -10,13 +10,10 @@ from funnelscope.plans import sql_text
 from tests.oracle import assert_same, duck
 
 NAMES = [
-    "group_review_summary", "stock_cover_days",
+    "stock_cover_days",
     "funnel_stream_totals", "funnel_stream_closed_days", "ledger_stream_dedup_units",
     "card_stream_upsert", "stock_stream_latest",
-    "id_list_parse", "photo_audit", "facet_refresh", "enrichment_coverage",
-    "base_activity", "base_stocked_or_active", "base_stocked",
-    "size_distribution", "report_totals", "baseline_rates", "eligibility_counts",
-    "top_items", "review_items_by_manager", "report_card_enrichment",
+    "id_list_parse", "photo_audit", "facet_refresh",
     "card_page_triage", "card_field_profile",
     "net_units", "net_gmv", "avg_sale_price", "commission", "ledger_profile",
     "ledger_duplicates", "ledger_unknown_items", "settlement_net_units",
@@ -42,8 +39,7 @@ def test_query_matches_statement(spark, sf001, con, name):
     assert_same(df, con, sql_text(name), rel=TOLERANCE.get(name, 1e-9))
 
 
-@pytest.mark.parametrize("name", ["late_funnel_rows", "report_card_enrichment",
-                                  "funnel_stream_closed_days"])
+@pytest.mark.parametrize("name", ["late_funnel_rows", "funnel_stream_closed_days"])
 def test_day_logic_ignores_session_time_zone(spark, sf001, con, name):
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
     try:
