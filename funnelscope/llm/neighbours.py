@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 
 #: Neighbours of a node, nodes kept while searching, pivots at most, nodes that meet at first.
-LINKS, BREADTH, PIVOTS, CELL = 24, 240, 1024, 200
+LINKS, BREADTH, PIVOTS, CELL = 24, 320, 1024, 200
 #: NN-descent ends when fewer links than this share are new, or after so many rounds.
 STILL, ROUNDS = 0.02, 4
 
