@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.cards import card_fields, landed_cards
-from .common import latest_per_key, read_batches, run_to_end, write_batch
+from .common import compact, latest_per_key, read_batches, run_to_end, write_batch
 
 CACHE_SCHEMA = T.StructType([
     T.StructField("card_key", T.StringType()), T.StructField("photos", T.IntegerType()),
@@ -37,9 +37,13 @@ def keep_card_cache(pages: DataFrame, store: str, checkpoint: str) -> None:
 
     run_to_end(newest_cards_stream(pages), handler, checkpoint=checkpoint,
                output_mode="update")
+    compact(pages.sparkSession, store, CACHE_SCHEMA, _newest)
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes, ["card_key"], ["page_no", "pos"])
 
 
 def read_card_cache_stream(spark: SparkSession, store: str) -> DataFrame:
-    changes = read_batches(spark, store, CACHE_SCHEMA)
-    return latest_per_key(changes, ["card_key"], ["page_no", "pos"]).select(
+    return _newest(read_batches(spark, store, CACHE_SCHEMA)).select(
         "card_key", "photos", "created_at", "page_no")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from typing import Callable, Sequence
 
 from pyspark.errors import AnalysisException
@@ -11,6 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..sources.tables import SCHEMAS, table_path
 
+#: Batches that a store gathers before they are merged into a snapshot.
+COMPACT_AFTER = 20
+
 
 def _is_folder(spark: SparkSession, path: str, name: str) -> bool:
     try:
@@ -61,8 +65,7 @@ def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], *,
     return query
 
 
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All batch folders of a stored table (empty if none was written)."""
+def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
     except Exception as exc:
@@ -71,6 +74,45 @@ def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def _snapshot(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    """The last batch in the newest finished snapshot, and its folder."""
+    found = _read(spark, f"{path}/_snapshots", "batch_id bigint, folder string").agg(
+        F.max(F.struct("batch_id", "folder")).alias("s")).select("s.*").first()
+    return (-1, None) if found.folder is None else (found.batch_id, f"{path}/{found.folder}")
+
+
+def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The newest snapshot of a stored table and all batches after it (empty
+    if none was written).  ``schema`` ends with batch_id."""
+    last, folder = _snapshot(spark, path)
+    batches = _read(spark, path, schema)
+    if folder is None:
+        return batches
+    return batches.where(F.col("batch_id") > last).unionByName(_read(spark, folder, schema))
+
+
+def compact(spark: SparkSession, path: str, schema,
+            merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a stored table into a new snapshot once more than COMPACT_AFTER
+    batches have followed the last one, so that readers open few folders.
+
+    For use between runs of the stream, when no batch can be repeated.
+    ``merge`` reduces rows of several batches to the rows they stand for.  A
+    snapshot counts once its entry in ``_snapshots`` is written; a stop before
+    that leaves the table as it was.  Nothing is deleted, so open readers go on.
+    """
+    last, _ = _snapshot(spark, path)
+    count, newest = _read(spark, path, schema).where(F.col("batch_id") > last).agg(
+        F.count_distinct("batch_id"), F.max("batch_id")).first()
+    if count <= COMPACT_AFTER:
+        return
+    folder = f"_merged/{uuid.uuid4().hex}"
+    merge(read_batches(spark, path, schema)).withColumn(
+        "batch_id", F.lit(newest).cast("bigint")).write.parquet(f"{path}/{folder}")
+    spark.createDataFrame([(newest, folder)], "batch_id bigint, folder string").coalesce(1) \
+        .write.mode("append").parquet(f"{path}/_snapshots")
+
+
 def latest_per_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The newest row per key, by ``order`` (batch id first)."""
     value_cols = [c for c in changes.columns if c not in keys and c != "batch_id"]

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from ..functions.expressions import zero_fill
 from ..operators.funnel import lag_days, utc_date
-from .common import latest_per_key, read_batches, run_to_end, write_batch
+from .common import compact, latest_per_key, read_batches, run_to_end, write_batch
 
 TOTALS_SCHEMA = T.StructType([
     T.StructField("dt", T.DateType()), T.StructField("listing_id", T.LongType()),
@@ -41,12 +41,16 @@ def keep_funnel_totals(funnel: DataFrame, store: str, checkpoint: str) -> None:
                     store, batch_id)
 
     run_to_end(totals_stream(funnel), handler, checkpoint=checkpoint, output_mode="update")
+    compact(funnel.sparkSession, store, TOTALS_SCHEMA, _newest)
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes, ["dt", "listing_id"], ["batch_id"])
 
 
 def read_funnel_totals(spark: SparkSession, store: str) -> DataFrame:
     """Current totals: the newest version of each (dt, listing)."""
-    changes = read_batches(spark, store, TOTALS_SCHEMA)
-    return latest_per_key(changes, ["dt", "listing_id"], ["batch_id"]).select(
+    return _newest(read_batches(spark, store, TOTALS_SCHEMA)).select(
         "dt", "listing_id", "rows", "impressions", "clicks", "orders", "last_loaded_at")
 
 
@@ -71,11 +75,22 @@ def keep_closed_days(funnel: DataFrame, store: str, checkpoint: str,
                               .alias("last_closed")), f"{store}/clock", batch_id)
 
     run_to_end(funnel, handler, checkpoint=checkpoint, output_mode="append")
+    spark = funnel.sparkSession
+    compact(spark, f"{store}/on_time", ON_TIME_SCHEMA, _on_time_sums)
+    compact(spark, f"{store}/dropped", DROPPED_SCHEMA, lambda rows: rows)
+    compact(spark, f"{store}/clock", CLOCK_SCHEMA,
+            lambda rows: rows.agg(F.max("last_closed").alias("last_closed")))
+
 
+ON_TIME_SCHEMA = ("dt date, listing_id bigint, impressions bigint, clicks bigint, orders bigint, "
+                  "batch_id bigint")
+CLOCK_SCHEMA = "last_closed date, batch_id bigint"
+DROPPED_SCHEMA = "dt date, listing_id bigint, loaded_at timestamp, lag_days int, batch_id bigint"
 
-ON_TIME_SCHEMA = "dt date, listing_id bigint, impressions bigint, clicks bigint, orders bigint"
-CLOCK_SCHEMA = "last_closed date"
-DROPPED_SCHEMA = "dt date, listing_id bigint, loaded_at timestamp, lag_days int"
+
+def _on_time_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("dt", "listing_id").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "orders")])
 
 
 def read_closed_days(spark: SparkSession, store: str, *, complete: bool = True) -> DataFrame:
@@ -89,9 +104,7 @@ def read_closed_days(spark: SparkSession, store: str, *, complete: bool = True)
     if not complete:
         clock = read_batches(spark, f"{store}/clock", CLOCK_SCHEMA).agg(F.max("last_closed")).first()[0]
         on_time = on_time.where(F.col("dt") <= F.lit(clock))
-    per_listing = on_time.groupBy("dt", "listing_id").agg(
-        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "orders")])
-    closed = per_listing.groupBy("dt").agg(
+    closed = _on_time_sums(on_time).groupBy("dt").agg(
         F.count("listing_id").alias("listings"),
         *[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks", "orders")])
     dropped = (read_batches(spark, f"{store}/dropped", DROPPED_SCHEMA)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.ledger import RETURN, SALE, item_code
-from .common import latest_per_key, read_batches, run_to_end, write_batch
+from .common import compact, latest_per_key, read_batches, run_to_end, write_batch
 
 UNITS_SCHEMA = T.StructType([
     T.StructField("item_code", T.StringType()), T.StructField("sale_date", T.DateType()),
@@ -40,9 +40,13 @@ def keep_dedup_units(ledger: DataFrame, store: str, checkpoint: str) -> None:
 
     run_to_end(dedup_units_stream(ledger), handler, checkpoint=checkpoint,
                output_mode="update")
+    compact(ledger.sparkSession, store, UNITS_SCHEMA, _newest)
+
+
+def _newest(changes: DataFrame) -> DataFrame:
+    return latest_per_key(changes, ["item_code", "sale_date"], ["batch_id"])
 
 
 def read_dedup_units(spark: SparkSession, store: str) -> DataFrame:
-    changes = read_batches(spark, store, UNITS_SCHEMA)
-    return latest_per_key(changes, ["item_code", "sale_date"], ["batch_id"]).select(
+    return _newest(read_batches(spark, store, UNITS_SCHEMA)).select(
         "item_code", "sale_date", "lines", "net_units")

@@ -1,67 +1,36 @@
 """Stock snapshots as a stream: the latest closing stock per item.
 
-A custom stateful operator keeps, per item, the latest snapshot day seen
-and the stock summed over that day's rows.  A row for a later day resets
-it, a row for the same day adds to it, and a row for an earlier day is
-ignored, so a late snapshot never replaces a newer one.
+Every micro-batch stores, per item, the latest day in it and the stock summed
+over that day's rows.  Readers take the latest day over all batches and add up
+its parts, so a late snapshot never replaces a newer one.
 """
 
 from __future__ import annotations
 
-import sys
-from typing import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from .common import latest_per_key, read_batches, run_to_end, write_batch
-
-# The state function runs on the Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-OUTPUT_SCHEMA = "item_id string, latest_dt date, stock long"
-STATE_SCHEMA = "latest_dt date, stock long"
-STORE_SCHEMA = T.StructType([
-    T.StructField("item_id", T.StringType()), T.StructField("latest_dt", T.DateType()),
-    T.StructField("stock", T.LongType()), T.StructField("batch_id", T.LongType()),
-])
 
+from ..functions.expressions import zero_fill
+from .common import compact, read_batches, run_to_end, write_batch
 
-def _update_latest(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    latest, stock = (state.get if state.exists else (None, 0))
-    for pdf in batches:
-        qty = pdf["qty"].fillna(0).astype("int64")
-        for day, q in zip(pdf["dt"], qty):
-            if latest is None or day > latest:
-                latest, stock = day, int(q)
-            elif day == latest:
-                stock += int(q)
-    state.update((latest, stock))
-    yield pd.DataFrame({"item_id": [key[0]], "latest_dt": [latest], "stock": [stock]})
+STORE_SCHEMA = "item_id string, latest_dt date, stock bigint, batch_id bigint"
 
 
-def latest_stock_stream(stock: DataFrame) -> DataFrame:
-    rows = stock.groupBy("item_id", "dt").agg(F.sum(F.coalesce("qty", F.lit(0))).alias("qty")) \
-        if not stock.isStreaming else stock.select("item_id", "dt", "qty")
-    return rows.groupBy("item_id").applyInPandasWithState(
-        _update_latest, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+def latest_stock(rows: DataFrame) -> DataFrame:
+    """Per item the latest day in ``rows`` (item_id, latest_dt, stock) and its total stock."""
+    per_day = rows.groupBy("item_id", "latest_dt").agg(F.sum("stock").cast("bigint").alias("stock"))
+    return per_day.groupBy("item_id").agg(
+        F.max(F.struct("latest_dt", "stock")).alias("latest")).select("item_id", "latest.*")
 
 
 def keep_latest_stock(stock: DataFrame, store: str, checkpoint: str) -> None:
     def handler(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                    store, batch_id)
+        rows = batch.select("item_id", F.col("dt").alias("latest_dt"), zero_fill("qty").alias("stock"))
+        write_batch(latest_stock(rows), store, batch_id)
 
-    run_to_end(latest_stock_stream(stock), handler, checkpoint=checkpoint,
-               output_mode="update")
+    run_to_end(stock, handler, checkpoint=checkpoint, output_mode="append")
+    compact(stock.sparkSession, store, STORE_SCHEMA, latest_stock)
 
 
 def read_latest_stock(spark: SparkSession, store: str) -> DataFrame:
-    changes = read_batches(spark, store, STORE_SCHEMA)
-    return latest_per_key(changes, ["item_id"], ["batch_id"]).select(
-        "item_id", "latest_dt", "stock")
+    return latest_stock(read_batches(spark, store, STORE_SCHEMA))

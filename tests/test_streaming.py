@@ -55,6 +55,11 @@ def tables(spark, sf001):
     return Tables(spark, sf001)
 
 
+@pytest.fixture(autouse=True)
+def compact_after_every_run(monkeypatch):
+    monkeypatch.setattr(SCM, "COMPACT_AFTER", 1)
+
+
 def test_funnel_totals_across_restart(spark, sf001, tables):
     store = _run_in_two_sessions_of_landings(spark, tables.funnel_daily, "loaded_at",
                                              "funnel_daily", SF.keep_funnel_totals)
@@ -80,6 +85,21 @@ def test_latest_stock_ignores_older_late_snapshots(spark, sf001, tables):
     store = _run_in_two_sessions_of_landings(spark, tables.stock_daily, F.col("dt").desc(),
                                              "stock_daily", SS.keep_latest_stock)
     assert_same(SS.read_latest_stock(spark, store), duck(sf001), sql_text("stock_stream_latest"))
+    assert spark.read.parquet(f"{store}/_snapshots").count() == 2
+
+
+def test_a_snapshot_without_its_entry_is_not_read(spark, tmp_path):
+    store = str(tmp_path)
+    rows = spark.createDataFrame([("a", 1)], "item_id string, stock bigint").selectExpr(
+        "item_id", "date'2024-01-01' AS latest_dt", "stock")
+    for batch in range(2):
+        SCM.write_batch(rows, store, batch)
+    rows.selectExpr("*", "1L AS batch_id").write.parquet(f"{store}/_merged/cut-off")
+    assert [r.stock for r in SS.read_latest_stock(spark, store).collect()] == [2]
+    SCM.compact(spark, store, SS.STORE_SCHEMA, SS.latest_stock)
+    SCM.write_batch(rows, store, 2)
+    SCM.write_batch(rows, store, 2)
+    assert [r.stock for r in SS.read_latest_stock(spark, store).collect()] == [3]
 
 
 def test_report_cache_from_the_card_stream_equals_a_refresh(spark, sf001, tables):
