@@ -11,6 +11,7 @@ from funnelscope import jobs
 from funnelscope.operators import cards as C
 from funnelscope.operators import lookup as L
 from funnelscope.params import ReportParams
+from funnelscope.plans import backfill as BF
 from funnelscope.plans import base as B
 from funnelscope.plans import manifest as MF
 from funnelscope.sources import sinks
@@ -130,3 +131,28 @@ def test_only_an_unreadable_manager_sheet_gives_an_empty_lookup(spark, tmp_path)
     assert L.load_mapping(spark, lambda: spark.read.parquet(missing)).count() == 0
     with pytest.raises(RuntimeError, match="cluster"):
         L.load_mapping(spark, lambda: (_ for _ in ()).throw(RuntimeError("no shared folder on this cluster")))
+
+
+def test_a_backfill_that_stops_keeps_its_finished_weeks(spark, tmp_path):
+    built = []
+
+    def build(params, ends):
+        if len(built) == 2:
+            raise RuntimeError("stopped")
+        built.append(ends)
+        empty = {c: "CAST(NULL AS string)" for c in BF.BACKFILL_COLUMNS} | {"report_date": "day"}
+        return spark.createDataFrame([(params.with_end(e).report_date,) for e in ends], "day date") \
+            .selectExpr(*[f"{value} AS {name}" for name, value in empty.items()])
+
+    params, out = ReportParams(end_date=DAY), str(tmp_path / "weeks")
+    first = DAY - dt.timedelta(weeks=4)
+    with pytest.raises(RuntimeError):
+        BF.backfill(spark, build, params, first, DAY, out, group_weeks=2)
+    # A week that was written but not marked is not read.
+    build_last = built.pop()
+    (build(params, [DAY]).write.mode("append").partitionBy("report_date").parquet(out))
+    built.clear()
+    assert BF.read_backfill(spark, out).count() == 4
+    assert BF.backfill(spark, build, params, first, DAY, out, group_weeks=2) == [params.report_date]
+    assert built == [[DAY]] and DAY not in build_last
+    assert BF.read_backfill(spark, out).count() == 5
