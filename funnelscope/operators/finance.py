@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from typing import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import materialize
 from .settlement import VAT_RATES, vat_rate
 
 #: Operation types of the settlement report taken into net units.
@@ -109,6 +111,27 @@ def merge_cost_history(history: DataFrame, extract: DataFrame) -> DataFrame:
         .where(F.col("_rank") == 1).drop("_rank")
 
 
+def store_costs(extract: DataFrame, history: str) -> None:
+    """Merge a unit-cost extract into the history stored in folder ``history``.
+
+    The history has one partition per day, and only the days of the extract
+    are read and replaced.  Their merged rows are stored apart first, so a
+    partition is never overwritten while it is read.
+    """
+    spark = extract.sparkSession
+    try:
+        stored = spark.read.schema(extract.schema).parquet(history)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        merged = extract
+    else:
+        days = extract.select("dt").distinct()
+        merged = merge_cost_history(stored.join(days, "dt", "left_semi"), extract)
+    (materialize(merged, "cost-days").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(history))
+
+
 def settlement_items(ops: DataFrame, lines: DataFrame, skus: DataFrame) -> DataFrame:
     """(operation_id, operation_date, operation_type, sku, item_id): each
     operation's SKU lines mapped to items through current SKU rows."""

@@ -76,6 +76,19 @@ def test_cost_history_keeps_dropped_days(spark):
     assert got == {D1: Decimal("10"), D2: Decimal("12")}
 
 
+def test_stored_costs_replace_only_the_extracted_days(spark, tmp_path):
+    ddl = "item_id string, partner string, dt date, cost_gross decimal(18,2), extracted_at date"
+    folder = str(tmp_path / "history")
+    FI.store_costs(spark.createDataFrame(
+        [("I1", "mp", D1, Decimal(10), D1), ("I1", "mp", D2, Decimal(11), D1),
+         ("I2", "mp", D2, Decimal(7), D1)], ddl), folder)
+    before = set((tmp_path / "history" / f"dt={D1}").iterdir())
+    FI.store_costs(spark.createDataFrame([("I1", "mp", D2, Decimal(12), D2)], ddl), folder)
+    assert set((tmp_path / "history" / f"dt={D1}").iterdir()) == before
+    got = {(r.item_id, r.dt): r.cost_gross for r in spark.read.parquet(folder).collect()}
+    assert got == {("I1", D1): 10, ("I1", D2): 12, ("I2", D2): 7}
+
+
 def test_sku_mappings(spark, ops):
     lines = spark.createDataFrame([(1, 11), (1, 11), (6, 12), (9, 13)], "operation_id long, sku long")
     skus = spark.createDataFrame([(11, "I1", 100, 1), (12, "I2", 200, 1), (12, "I9", 200, 0)],
