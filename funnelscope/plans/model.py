@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import zero_fill
 from ..operators.funnel import item_listing_pairs
+from ..session import materialize
 
 #: Catalog levels from the broadest to the finest.
 LEVELS: tuple[tuple[str, ...], ...] = (
@@ -48,16 +49,21 @@ PRIOR_GRID = (2000.0, 20000.0, 200000.0)
 ITEM_PRIOR_GRID = (100.0, 500.0, 2000.0, 10000.0)
 
 
-def item_traffic(funnel_daily: DataFrame, listing: DataFrame,
-                 start: _dt.date, end: _dt.date) -> DataFrame:
-    """(item_id, impressions, clicks) over all of an item's listings in [start, end]."""
-    per_listing = (funnel_daily.where(F.col("dt").between(F.lit(start), F.lit(end)))
-                   .groupBy("listing_id")
-                   .agg(F.sum(zero_fill("impressions")).alias("impressions"),
-                        F.sum(zero_fill("clicks")).alias("clicks")))
-    return (per_listing.join(item_listing_pairs(listing), "listing_id")
-            .groupBy("item_id").agg(F.sum("impressions").cast("bigint").alias("impressions"),
-                                    F.sum("clicks").cast("bigint").alias("clicks")))
+#: Parts of the history: training weeks, the validation week, the scored period.
+PARTS = ("older", "recent", "scored")
+
+
+def traffic_by_part(funnel_daily: DataFrame, listing: DataFrame,
+                    start: _dt.date, end: _dt.date) -> DataFrame:
+    """(item_id, part, impressions, clicks) over all of an item's listings, in
+    one pass over the funnel up to ``end``; the scored part begins at ``start``."""
+    day = F.col("dt")
+    part = (F.when(day < start - _dt.timedelta(days=7), PARTS[0])
+            .when(day < start, PARTS[1]).otherwise(PARTS[2]))
+    per_listing = (funnel_daily.where(day <= end).groupBy("listing_id", part.alias("part"))
+                   .agg(*[F.sum(zero_fill(c)).alias(c) for c in ("impressions", "clicks")]))
+    return (per_listing.join(item_listing_pairs(listing), "listing_id").groupBy("item_id", "part")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ("impressions", "clicks")]))
 
 
 def item_attributes(assortment: DataFrame) -> DataFrame:
@@ -146,12 +152,10 @@ def expected_ctr_report(assortment: DataFrame, listing: DataFrame, funnel_daily:
     the weeks before it as training data, then the model is refitted on
     the whole history.
     """
-    origin = _dt.date(1900, 1, 1)
-    attributes = item_attributes(assortment).cache()
-    history = item_traffic(funnel_daily, listing, origin, start - _dt.timedelta(days=1))
-    cut = start - _dt.timedelta(days=7)
-    params = tune(item_traffic(funnel_daily, listing, origin, cut - _dt.timedelta(days=1)),
-                  item_traffic(funnel_daily, listing, cut, start - _dt.timedelta(days=1)),
-                  attributes, params)
-    expected = fit(history, attributes, params)
-    return score(item_traffic(funnel_daily, listing, start, end), expected, params)
+    attributes = materialize(item_attributes(assortment), "item-attributes")
+    traffic = materialize(traffic_by_part(funnel_daily, listing, start, end), "item-traffic")
+    older, recent, scored = (traffic.where(F.col("part") == part).drop("part") for part in PARTS)
+    params = tune(older, recent, attributes, params)
+    history = older.union(recent).groupBy("item_id").agg(
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks")])
+    return score(scored, fit(history, attributes, params), params)

@@ -7,6 +7,8 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from funnelscope import jobs
 from funnelscope.operators.graph import item_components
 from funnelscope.plans import backfill as BF
@@ -112,11 +114,12 @@ def test_backfill_equals_weekly_reports_and_resumes(spark, sf001):
 def test_expected_ctr_beats_global_rate_on_held_out_week(spark, sf001):
     t = Tables(spark, sf001)
     p = jobs.report_params(t)
-    history = MD.item_traffic(t.funnel_daily, t.listing, dt.date(1900, 1, 1),
-                              p.start - dt.timedelta(days=1))
+    traffic = MD.traffic_by_part(t.funnel_daily, t.listing, p.start, p.end)
+    history = (traffic.where("part != 'scored'").groupBy("item_id")
+               .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")))
     expected = {r["item_id"]: r["expected_ctr"]
                 for r in MD.fit(history, MD.item_attributes(t.assortment)).collect()}
-    held_out = MD.item_traffic(t.funnel_daily, t.listing, p.start, p.end).collect()
+    held_out = traffic.where("part = 'scored'").collect()
     hist = history.agg({"clicks": "sum", "impressions": "sum"}).first()
     global_rate = hist["sum(clicks)"] / hist["sum(impressions)"]
     model_err = base_err = 0.0
