@@ -28,8 +28,8 @@ from ..session import materialize
 EXAMPLES, TERMS, NEIGHBOURS = 20_000, 1_000, 15
 #: Lengths of word beginnings that are terms beside the words themselves.
 LETTERS = (4, 5, 6, 7, 8, 9)
-#: Examples in a block of the index.
-BLOCK = 64
+#: Examples in a block of the index, and blocks opened one by one before all that are left.
+BLOCK, SINGLY = 64, 8
 
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
@@ -116,9 +116,13 @@ class Examples:
         weights = self.weights(terms, counts)
         bounds = weights @ self.highest[terms]
         best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
+        order = np.argsort(-bounds, kind="stable")
+        for opened, block in enumerate(order):
             if bounds[block] <= 0 or len(best) == k and bounds[block] <= best[-1][0]:
                 break
+            if opened == SINGLY:
+                best += self._among(terms, weights, order[opened:], k, but)
+                return sorted(best, key=lambda s: (-s[0], s[1]))[:k]
             scores = np.zeros(BLOCK)
             for term, weight in zip(terms, weights):
                 a, b = self.starts[term * self.blocks + block:][:2]
@@ -128,6 +132,25 @@ class Examples:
             best = sorted(best + found, key=lambda s: (-s[0], s[1]))[:k]
         return best
 
+    def _among(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray, k: int,
+               but: int | None) -> list[tuple[float, int]]:
+        """The k nearest examples in many blocks, whose postings are read in one go."""
+        scores = np.zeros((self.blocks, BLOCK))
+        for term, weight in zip(terms, weights):
+            a, b = self.starts[term * self.blocks], self.starts[(term + 1) * self.blocks]
+            scores.ravel()[self.owner[a:b]] += weight * self.weight[a:b]
+        inside = np.zeros(self.blocks, bool)
+        inside[blocks] = True
+        scores[~inside] = 0
+        scores = scores.ravel()[:len(self.ids)]
+        if but is not None:
+            scores[self.ids == but] = 0
+        found = np.flatnonzero(scores)
+        if len(found) > k:
+            found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
+        found = found[np.argsort(-scores[found], kind="stable")[:k]]
+        return [(float(scores[i]), int(i)) for i in found]
+
     def vote(self, near: list[tuple[float, int]]) -> float:
         """The log odds of the distance-weighted votes, the prior counting as one far vote."""
         if not near:
@@ -138,7 +161,13 @@ class Examples:
 
     def calibrate(self, vectors: list[tuple], k: int) -> None:
         """Fit a logistic curve to the votes for examples left out."""
-        votes = np.array([self.vote(self.nearest(v[2], v[3], k, v[0]) if len(v[2]) else []) for v in vectors])
+        met: dict[tuple[bytes, bytes], list] = {}  # equal vectors have the same neighbours
+        votes = np.zeros(len(vectors))
+        for i, (own, _, terms, counts) in enumerate(vectors):
+            key = terms.tobytes(), counts.tobytes()
+            if key not in met:
+                met[key] = self.nearest(terms, counts, k + 1) if len(terms) else []
+            votes[i] = self.vote([(s, n) for s, n in met[key] if self.ids[n] != own][:k])
         labels = np.array([v[1] for v in vectors], float)
         toxic = labels.sum()
         aims = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
