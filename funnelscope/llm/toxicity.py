@@ -216,8 +216,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMP
     vectors = materialize(docs.mapInArrow(count, "doc_id long, terms array<int>, counts array<int>"), "toxic-vectors")
     total = vectors.count()
     frequency = np.zeros(len(number))
-    for r in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        frequency[r.term] = r["count"]
+
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = Counter(t for batch in batches for t in batch.column("terms").flatten().to_pylist())
+        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())],
+                                         ["term", "n"])
+
+    for r in (vectors.select("terms").mapInArrow(occurrences, "term int, n long")
+              .groupBy("term").agg(F.sum("n").alias("n")).collect()):
+        frequency[r.term] = r.n
     known = [(r.doc_id, r.toxic, np.array(r.terms, np.int64), np.array(r.counts, np.int64)) for r in
              vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()]
     index = Examples(known, np.log(1 + (total + 1) / (frequency + 1)))
