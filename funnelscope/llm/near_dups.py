@@ -6,12 +6,15 @@
    Classes that share the first hashes of an order are neighbours there.
    Components of neighbours are regions; only their texts are read again.
 3. Links are confirmed on the full sets.  A region that fits a task is
-   compared as a whole.  A larger one is taken apart along the orders: each
-   class stays in the longest-prefix groups that fit, one for each order.
+   compared as a whole.  A larger one is first taken apart along the orders:
+   each class stays in the longest-prefix groups that fit, one for each order.
+   That joins most of it.  Sets that are still apart and share one of their
+   rarest shingles then meet in pairs of blocks, so that no link is lost.
 4. Components of the confirmed links are the near-duplicate groups.
 
 Two sets at similarity s share the first four hashes in one of twenty orders
-with a chance of 1 - (1 - s^4)^20: 99.997 % at 0.8 and more above it.
+with a chance of 1 - (1 - s^4)^20: 99.997 % at 0.8 and more above it.  Within
+a region of any size, all sets linked at the threshold end in one group.
 """
 
 from __future__ import annotations
@@ -32,6 +35,8 @@ ORDERS = 20
 DEPTHS = (4, 8, 12, 16)
 #: Shingles of all sets that one task compares at once (8 bytes each).
 GROUP_SHINGLES = 4_000_000
+#: Bits of a shingle that choose the counter of its frequency.
+COUNTER_BITS = 18
 
 _HASHES = ORDERS * DEPTHS[0]
 _SEEDS = mix(np.arange(1, 2 * _HASHES + 1, dtype=np.uint64))
@@ -89,11 +94,19 @@ def _sets(words: int):
     return run
 
 
-def links_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _lead(size: int, percent: int) -> int:
+    """How many of its first shingles, in any order common to all sets, a set
+    needs to share one with every set that is linked to it."""
+    return size - -(-percent * size // 100) + 1
+
+
+def links_within(ids: list[int], sets: list[np.ndarray], percent: int,
+                 joined: list[int] | None = None) -> list[tuple[int, int]]:
     """Links that join all sets connected at ``percent`` similarity or more.
 
     Sets are compared if they share one of their rarest shingles, which any
-    linked pair does, and only while they are not yet connected.
+    linked pair does, and only while they are not yet connected.  Sets with the
+    same value in ``joined`` are connected from the start.
     """
     sizes = np.array([len(s) for s in sets])
     order = np.argsort(sizes, kind="stable")
@@ -102,14 +115,18 @@ def links_within(ids: list[int], sets: list[np.ndarray], percent: int) -> list[t
     ends = np.cumsum(sizes)
     ranked = [np.sort(rare[e - n:e]) for e, n in zip(ends, sizes)]
     holders: dict[int, list[int]] = {}
-    member, component = np.zeros(len(tokens), bool), np.arange(len(sets))
-    members = {i: [i] for i in range(len(sets))}
+    member = np.zeros(len(tokens), bool)
+    component = np.unique(ids if joined is None else joined, return_inverse=True)[1]
+    members: dict[int, list[int]] = {}
+    for i, c in enumerate(component.tolist()):
+        members.setdefault(c, []).append(i)
     found = []
     for x in order:
         own = ranked[x]
-        lead = own[:len(own) - -(-percent * len(own) // 100) + 1].tolist()
+        lead = own[:_lead(len(own), percent)].tolist()
         near = [holders[t] for t in lead if t in holders]
-        rest = np.unique(np.concatenate(near)) if near else np.array([], int)
+        rest = np.concatenate(near) if near else np.array([], int)
+        rest = np.unique(rest[component[rest] != component[x]])
         rest = rest[100 * sizes[rest] >= percent * sizes[x]]
         member[own] = True
         while len(rest := rest[component[rest] != component[x]]):
@@ -131,7 +148,7 @@ def _confirmed(percent: int):
     def run(group: pa.Table) -> pa.Table:
         ids = group.column("doc_id").to_pylist()
         sets = [np.frombuffer(s, np.uint64) for s in group.column("shingles").to_pylist()]
-        pairs = links_within(ids, sets, percent)
+        pairs = links_within(ids, sets, percent, group.column("joined").to_pylist())
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()),
                          "b": pa.array([p[1] for p in pairs], pa.int64())})
     return run
@@ -158,6 +175,91 @@ def _split_regions(sets: DataFrame, group_shingles: int) -> DataFrame:
             .union(placed.select(F.col("first"), "part")).distinct())
 
 
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task fall on each counter."""
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    for batch in batches:
+        shingles = np.frombuffer(b"".join(batch.column("shingles").to_pylist()), np.uint64)
+        counts += np.bincount(_counter(shingles), minlength=len(counts))
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def _still_apart(sets: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, region) for the sets that may be linked to one they are not joined with.
+
+    Linked sets share one of their first shingles in any common order.  Here the
+    rare ones come first, as far as counters shared by many shingles can tell.
+    """
+    often = np.zeros(1 << COUNTER_BITS, np.int64)
+    for r in (sets.select("shingles").mapInArrow(_frequencies, "counter long, n long")
+              .groupBy("counter").agg(F.sum("n").alias("n")).collect()):
+        often[r.counter] = r.n
+    shared = sets.sparkSession.sparkContext.broadcast(often)
+
+    def leads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for held in batch.column("shingles").to_pylist():
+                shingles = np.frombuffer(held, np.uint64)
+                order = np.lexsort((shingles, shared.value[_counter(shingles)]))
+                found.append(shingles[order[:_lead(len(order), percent)]].view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("joined"), pa.array(found, pa.list_(pa.int64()))],
+                ["doc_id", "joined", "lead"])
+
+    held = materialize(sets.select("doc_id", "joined", "shingles").mapInArrow(
+        leads, "doc_id long, joined long, lead array<long>"), "leads").select(
+        "doc_id", "joined", F.explode("lead").alias("shingle"))
+    meet = (held.groupBy("shingle").agg(F.min("doc_id").alias("low"), F.min("joined").alias("a"),
+                                        F.max("joined").alias("b")).where("a < b").select("shingle", "low"))
+    return connected_components(held.join(meet, "shingle").select("doc_id", "low")).toDF("doc_id", "region")
+
+
+def _block_pairs(members: DataFrame, group_shingles: int) -> DataFrame:
+    """(doc_id, part): every two members of a region that are not joined share a part.
+
+    Members (doc_id, region, joined, size) are dealt into blocks of a quarter of
+    what a task compares.  Large joined groups have blocks of their own, which
+    need not meet each other.
+    """
+    sizes = members.groupBy("region", "joined").agg(F.sum("size").alias("total"))
+    alone = F.col("total") > group_shingles / 4
+    homes = (members.join(sizes, ["region", "joined"]).withColumn("alone", alone)
+             .withColumn("home", F.when(alone, F.col("joined")).otherwise(F.col("region"))))
+    counts = homes.groupBy("region", "alone", "home").agg(
+        F.ceil(4 * F.sum("size") / group_shingles).alias("blocks"))
+    blocks = counts.select("region", "alone", "home", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    one, two = (blocks.select("region", F.struct("alone", "home", "block").alias(side)) for side in "ab")
+    pairs = (one.join(two, "region").where("a <= b AND NOT (a.alone AND b.alone AND a.home = b.home)")
+             .withColumn("part", F.xxhash64("region", "a", "b"))
+             .select("region", "part", F.explode(F.array_distinct(F.array("a", "b"))).alias("at"))
+             .select("region", "part", "at.*"))
+    return (homes.join(counts, ["region", "alone", "home"])
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
+            .join(pairs, ["region", "alone", "home", "block"]).select("doc_id", "part"))
+
+
+def _links_in_large(sets: DataFrame, percent: int, group_shingles: int) -> DataFrame:
+    """Links that join all connected sets of regions too large for one task."""
+    def confirmed(parts: DataFrame, sets: DataFrame) -> DataFrame:
+        return (parts.join(sets, "doc_id").select("doc_id", "joined", "shingles", "part")
+                .groupBy("part").applyInArrow(_confirmed(percent), "a long, b long"))
+
+    first = connected_components(confirmed(
+        _split_regions(sets, group_shingles), sets.withColumn("joined", F.col("doc_id"))))
+    sets = materialize(sets.select("doc_id", "shingles").dropDuplicates(["doc_id"])
+                       .join(first.toDF("doc_id", "joined"), "doc_id", "left")
+                       .withColumn("joined", F.coalesce("joined", "doc_id")), "joined-sets")
+    members = materialize(_still_apart(sets, percent).join(
+        sets.select("doc_id", "joined", (F.length("shingles") / 8).alias("size")), "doc_id"), "still-apart")
+    return first.union(confirmed(_block_pairs(members, group_shingles), sets))
+
+
 def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80,
                     group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept), one row per row of ``docs``.
@@ -197,11 +299,11 @@ def near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 8
         _sets(shingle_words), "doc_id long, region long, large boolean, shingles binary, "
         "prefixes array<array<long>>"), "shingle-sets")
 
-    groups = sets.where("NOT large").select("doc_id", "shingles", F.col("region").alias("part"))
-    if not sets.where("large").isEmpty():
-        groups = groups.union(_split_regions(sets, group_shingles).join(sets, "doc_id")
-                              .select("doc_id", "shingles", "part"))
+    groups = sets.where("NOT large").select(
+        "doc_id", F.col("doc_id").alias("joined"), "shingles", F.col("region").alias("part"))
     links = groups.groupBy("part").applyInArrow(_confirmed(percent), "a long, b long")
+    if not sets.where("large").isEmpty():
+        links = links.union(_links_in_large(sets.where("large"), percent, group_shingles))
     found = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     component = F.coalesce("component", "doc_id")
     return (signed.join(found, "doc_id", "left")

@@ -48,6 +48,21 @@ def test_groups_equal_those_of_all_pairs(spark, words, percent, group):
     assert len(rows) == len(docs)
 
 
+def test_no_link_is_lost_in_a_family_larger_than_a_task(spark):
+    """Made-up chains: all texts share most words, and only the next in a chain is similar enough."""
+    pick = random.Random(8)
+    core, docs = [f"c{i}" for i in range(255)], []
+    for chain in range(3):
+        tail = [f"t{chain}-{i}" for i in range(70 * 28 + 45)]
+        docs += [" ".join(core + tail[at * 28:at * 28 + 45]) for at in range(70)]
+    pick.shuffle(docs)
+    docs = [(i, t, None, None) for i, t in enumerate(docs)]
+    expected = _brute_force(docs, 5, 80)
+    assert len({component for _, component, _ in expected.values()}) == 3
+    rows = near_dups.near_duplicates(spark.createDataFrame(docs, SCHEMA), group_shingles=12_000).collect()
+    assert {r.doc_id: tuple(r)[1:] for r in rows} == expected
+
+
 def test_odd_rows(spark):
     docs = [(1, "a b c d", None, None), (1, "a b c d", None, None), (None, "a b c d", None, None), (2, "A b  c d", None, None)]
     frame = spark.createDataFrame(docs, SCHEMA)
