@@ -9,6 +9,9 @@
 4. A query starts from its own node and follows the graph greedily: the nearest
    nodes found are expanded until no nearer one turns up.
 
+All rankings compare the full numbers in double precision, so vectors that
+hardly differ are told apart as well as others.
+
 Every list has a fixed length and is cut by a ranking that Spark also applies
 before the shuffle, so neither a hub nor a vector with very many copies gathers
 in one task.
@@ -43,7 +46,8 @@ def _nearest(rows: DataFrame, count: int) -> DataFrame:
 
 def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
     """(node, ids, vector, unit): each distinct usable vector, its ``copies``
-    smallest ids, the smallest of which names it, and its direction in one byte a number."""
+    smallest ids, the smallest of which names it, and its numbers as narrow as they came."""
+    unit = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
     usable = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"),
                             F.col("embedding").cast("array<double>").alias("vector")).where("""
         vec_id IS NOT NULL AND size(vector) > 0 AND exists(vector, x -> x != 0)
@@ -51,54 +55,48 @@ def distinct_vectors(vectors: DataFrame, copies: int) -> DataFrame:
     lengths = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     usable = usable.where(F.size("vector") == (lengths.n if lengths else 0)).distinct()
 
-    def directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            matrix = np.array(batch.column("vector").to_pylist())
-            matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-            units = [row.tobytes() for row in np.rint(127 * matrix).astype(np.int8)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(units, pa.binary())],
-                                             [*batch.schema.names, "unit"])
-
     return (_top(usable, "vector", copies, F.col("vec_id")).groupBy("vector")
             .agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
-            .select(F.col("ids")[0].alias("node"), "ids", "vector")
-            .mapInArrow(directions, "node long, ids array<long>, vector array<double>, unit binary"))
+            .select(F.col("ids")[0].alias("node"), "ids", "vector", F.col("vector").cast(unit).alias("unit")))
 
 
-def _matrix(units: list[bytes]) -> np.ndarray:
+def _matrix(units: pa.ListArray) -> np.ndarray:
     """Directions as rows of length one."""
-    matrix = np.frombuffer(b"".join(units), np.int8).reshape(len(units), len(units[0]) if units else 0)
-    matrix = matrix.astype(np.float32)
+    values = units.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    matrix = values.reshape(len(units), len(values) // max(1, len(units)))
+    matrix /= np.abs(matrix).max(axis=1, keepdims=True, initial=0)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
 def _links(nodes: np.ndarray, others: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(others, pa.int64()),
-                                       pa.array(near, pa.float32())], ["node", "other", "near"])
+                                       pa.array(near, pa.float64())], ["node", "other", "near"])
 
 
-LINK = "node long, other long, near float"
+LINK = "node long, other long, near double"
 
 
 def _first_links(nodes: DataFrame, links: int) -> DataFrame:
     """Each node's nearest among those that share one of its two nearest pivots."""
     wanted = min(PIVOTS, nodes.count() * 2 // CELL + 1)
-    pivots = _matrix([r.unit for r in nodes.orderBy(F.xxhash64("node"), "node").limit(wanted).select("unit").collect()])
+    chosen = nodes.orderBy(F.xxhash64("node"), "node").limit(wanted).select("unit").collect()
+    pivots = _matrix(pa.array([r.unit for r in chosen], pa.list_(pa.float64())))
+    unit = dict(nodes.dtypes)["unit"]
 
     def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            near = _matrix(batch.column("unit").to_pylist()) @ pivots.T
+            near = _matrix(batch.column("unit")) @ pivots.T
             nearest = np.argsort(-near, axis=1, kind="stable")[:, :2]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(nearest.tolist(), pa.list_(pa.int32()))],
                                              ["node", "unit", "cells"])
 
-    placed = materialize(nodes.select("node", "unit").mapInArrow(cells, "node long, unit binary, cells array<int>")
+    placed = materialize(nodes.select("node", "unit").mapInArrow(cells, f"node long, unit {unit}, cells array<int>")
                          .select("node", "unit", F.explode("cells").alias("cell")), "cells")
     sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL).alias("parts"))
 
     def meet(group: pa.Table) -> pa.Table:
         ids = group.column("node").to_numpy()
-        matrix = _matrix(group.column("unit").to_pylist())
+        matrix = _matrix(group.column("unit").combine_chunks())
         near = matrix @ matrix.T
         np.fill_diagonal(near, -2)
         best = np.argsort(-near, axis=1, kind="stable")[:, :min(links, len(ids) - 1)]
@@ -119,7 +117,7 @@ def neighbour_graph(nodes: DataFrame, links: int = LINKS) -> DataFrame:
             found = []
             for met in batch.column("met"):
                 ids, least = (met.values.field(f).to_numpy() for f in ("other", "least"))
-                matrix = _matrix(met.values.field("unit").to_pylist())
+                matrix = _matrix(met.values.field("unit"))
                 near = matrix @ matrix.T
                 np.fill_diagonal(near, -2)
                 a, b = np.nonzero(near > least[:, None])
@@ -171,18 +169,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, *, brea
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            a, b = (_matrix(batch.column(c).to_pylist()) for c in ("own", "unit"))
+            a, b = (_matrix(batch.column(c)) for c in ("own", "unit"))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("query_id"), batch.column("node"), pa.array(np.einsum("ij,ij->i", a, b))],
                 ["query_id", "node", "near"])
 
-    pool = queries.select("query_id", F.col("start").alias("node"), F.lit(2.0).cast("float").alias("near"),
+    pool = queries.select("query_id", F.col("start").alias("node"), F.lit(2.0).alias("near"),
                           F.lit(False).alias("expanded"))
     while True:
         ahead = (pool.where("NOT expanded").join(paths, "node").select("query_id", F.col("other").alias("node"))
                  .distinct().join(pool.select("query_id", "node"), ["query_id", "node"], "left_anti"))
         scored = (ahead.join(nodes.select("node", "unit"), "node").join(queries.select("query_id", "own"), "query_id")
-                  .mapInArrow(compare, "query_id long, node long, near float").withColumn("expanded", F.lit(False)))
+                  .mapInArrow(compare, "query_id long, node long, near double").withColumn("expanded", F.lit(False)))
         pool = materialize(_top(pool.withColumn("expanded", F.lit(True)).union(scored), "query_id", breadth,
                                 F.desc("near"), F.col("node")), "pool")
         if pool.where("NOT expanded").isEmpty():

@@ -30,6 +30,18 @@ def test_recall(spark, data_root):
     assert hits >= 0.95 * 5 * len(expected)
 
 
+def test_recall_among_slight_variations(spark):
+    """A third of these made-up vectors differ from one by less than a thousandth."""
+    made = np.random.default_rng(3)
+    matrix = made.normal(size=(4500, 24))
+    matrix[::3] = matrix[0] + 2e-4 * matrix[::3]
+    vectors = spark.createDataFrame([(i, v) for i, v in enumerate(matrix.tolist())], "vec_id long, embedding array<float>")
+    expected = _brute_force(vectors.collect(), lambda v: v % 30 == 0, 5)
+    rows = neighbours.nearest_neighbours(vectors, F.col("vec_id") % 30 == 0).collect()
+    hits = sum(r.vec_id in {v for v, _ in expected[r.query_id]} for r in rows)
+    assert len(rows) == 5 * len(expected) and hits >= 0.95 * len(rows)
+
+
 def test_copies_and_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(i, [1.0, 2.0, 3.0]) for i in range(10, 40)] + [(1, [1.0, 2.0, 3.1]), (2, [-1.0, 0.0, 0.0]), (2, [-1.0, 0.0, 0.0])]
