@@ -1,10 +1,11 @@
-"""Passages that repeat across or within documents, by a sparse suffix array.
+"""Passages that repeat across or within documents, by matching sparse suffixes.
 
 1. Of all suffixes (a text from one of its words on), only those at
    content-selected positions are kept: where the hash of the next HEAD words
    is the smallest among neighbouring positions.  Every passage of
    ``min_words`` words holds such a position in each of its copies.
-2. Suffixes are ordered by that head; those without an equal neighbour drop out.
+2. Suffixes are grouped by the hash of that head; those alone in a group drop out.
+   Nothing is sorted, as only equal heads matter.
 3. The matches left are extended to both sides: each run of ``min_words``
    words around a matched suffix is compared with the earliest equal run.
    Runs that have an earlier copy are joined into maximal passages.
