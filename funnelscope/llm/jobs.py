@@ -40,9 +40,12 @@ def secrets_job(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in every document: counts of the basic kinds, and all spans."""
     basic = ["assign", "access", "hex"]
     found = _table(spark, folder, "documents").select("doc_id", secrets.secret_spans("text").alias("found"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[F.size(F.filter("found", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-                    for kind in basic],
+        "doc_id", *map(count, basic),
         F.sha2(_joined(F.filter("found", lambda s: s["kind"].isin(basic))), 256).alias("base_sha256"),
         _joined(F.col("found")).alias("spans"))
 
