@@ -64,11 +64,15 @@ class Vocabulary:
         return [known.get(i, b"") for i in range(max(known) + 1)]
 
 
-class _WordTable(dict):
-    """Ids by word; a word that is missing is encoded and kept."""
+class WordTable(dict):
+    """Ids by word; a word that is missing is encoded and kept.
+
+    Words are encoded as they are: splitting them once more would fail on a
+    word of very many characters, such as a long run of spaces.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._encode = vocabulary.encoding().encode_ordinary
+        self._encode = vocabulary.encoding()._encode_single_piece
         self._special = vocabulary.special
         self._words = regex.compile(WORD).findall
         self._cut = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")").split \
@@ -96,7 +100,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary or default_vocabulary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _WordTable(shared.value)
+        table = WordTable(shared.value)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)

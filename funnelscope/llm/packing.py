@@ -2,14 +2,14 @@
 
 Each document's ids end with a separator.  Whole sequences are cut from its
 front; what remains is shorter than a sequence and shares one with others.
-Remainders are dealt at random to groups of a bounded size, and each group is
+Remainders are dealt by a hash to groups of a bounded size, and each group is
 packed by differencing into near-equal windows (see ``differencing``).  One
 remainder in sixteen is cut into small pieces, which even the windows out.
 """
 
 from __future__ import annotations
 
-import random
+import hashlib
 import zlib
 from collections.abc import Iterator
 
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .bpe import Vocabulary, default_vocabulary
+from .bpe import Vocabulary, WordTable, default_vocabulary
 from .differencing import pack
 
 #: Remainders that one group holds on average.
@@ -52,12 +52,13 @@ def pack_documents(docs: DataFrame, *, capacity: int = 1024, separator: int = 0,
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary or default_vocabulary()))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = shared.value.encoding().encode
+        table = WordTable(shared.value)
         for batch in filter(len, batches):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or "", allowed_special="all"), separator], np.uint32)
-                place = random.getrandbits(62)
+                ids = np.append(table.ids(text or ""), separator).astype(np.uint32)
+                digest = hashlib.blake2b(f"{doc_id}:".encode() + ids.tobytes(), digest_size=8).digest()
+                place = int.from_bytes(digest) >> 2
                 rows += [(doc_id, *piece, len(ids), place) for piece in
                          _pieces(ids, capacity, place % CUT_EVERY == 0)]
             yield pa.RecordBatch.from_arrays(

@@ -13,7 +13,8 @@ from funnelscope.llm import bpe, differencing, packing
 SCHEMA = "doc_id long, text string, ids string, decoded int"
 #: Made-up texts with white space, contractions, marks, emoji and a special token's string.
 TEXTS = [None, "", " ", "a  b\n\n c\t", "it's we'll 'tis they've\"'s", "naïve Ünïcode 漢字 ١٢ ½ ² 👩‍👩‍👧 é",
-         "x<|endoftext|> y<|endoftext|><|endof", "tail   ", "\r\n  z\x00\x7f", "word " * 4000, "the same", "the same"]
+         "x<|endoftext|> y<|endoftext|><|endof", "tail   ", "\r\n  z\x00\x7f", "word " * 4000, "the same", "the same",
+         "a" + " " * 1_000_000 + "b", "\n" * 300_000]
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,11 @@ def test_sequences_hold_every_id_once(docs, tokenizer):
     assert sum(r.length for r in rows) > 0.97 * 1024 * len(sequences)
 
 
+def test_packing_twice_gives_the_same_sequences(docs):
+    first, second = (sorted(map(tuple, packing.pack_documents(docs).collect())) for _ in range(2))
+    assert first == second
+
+
 def test_rows_without_or_with_repeated_ids(spark):
     frame = spark.createDataFrame([(None, "a", None, None), (3, "b", None, None), (3, "b", None, None)], SCHEMA)
     assert packing.pack_documents(frame).count() == 3 == bpe.encode(frame).count()
