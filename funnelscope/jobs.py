@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import cards as C
+from .operators import costs as CO
 from .operators import funnel as FN
 from .operators import graph as GR
 from .operators import ledger as LG
 from .operators import lookup as L
+from .operators import margin as MG
 from .operators import quality as QA
 from .operators import requests as RQ
 from .operators import settlement as ST
+from .operators import settlement_ops as SO
 from .operators import sketches as SKT
 from .operators import stock as SK
 from .params import ReportParams
@@ -31,12 +34,14 @@ from .plans import facets as FC
 from .plans import manifest as MF
 from .plans import model as MD
 from .plans import report as R
+from .plans import reviews as RV
 from .plans import trends as TR
 from .session import materialize, scratch_path
 from .sources import sinks
 from .sources.tables import Tables, table_path
 from .streaming import cards as SC
 from .streaming import common as SCM
+from .streaming import fees as SFE
 from .streaming import funnel as SF
 from .streaming import ledger as SL
 from .streaming import stock as SS
@@ -91,7 +96,7 @@ def report(tables: Tables, params: ReportParams, *, with_manager: bool = True,
                 if with_manager else None)
     if with_cards and cache is None:
         cache = card_cache(tables, rows)
-    return R.assemble(classified, managers, cache if with_cards else None, params)
+    return R.assemble(classified, managers, cache if with_cards else None, params).drop("card_found")
 
 
 # --- registered jobs: (spark, tables_dir) -> DataFrame -----------------------
@@ -180,7 +185,8 @@ def card_cache_reuse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     cache = sinks.cached_cards(spark, table_path(tables_dir, "card_cache"),
                                lambda: card_cache(t, rows), reuse=True)
     known = cache.groupBy("listing_id").agg(F.max(F.struct("created_at", "photos")).alias("c")) \
-        .select("listing_id", "c.*")
+        .select("listing_id", "c.*") \
+        .withColumn("created_at", F.regexp_replace("created_at", r"^\s+|\s+$", ""))
     marked = rows.join(known.select("listing_id", F.lit(True).alias("in_cache")), "listing_id", "left")
     return C.enrich_with_cards(marked, known, p.photo_offset).select(
         "item_id", "listing_id", "photo_count_adj", "created_on",
@@ -243,6 +249,60 @@ def delivered_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ST.delivered_sales(Tables(spark, tables_dir).sales_ledger)
 
 
+# --- margins, unit costs and the second marketplace's settlements --------------
+
+#: Whose unit costs the first marketplace's jobs take.
+COST_PARTNER = "Market A"
+
+
+def unit_cost_ex_vat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return CO.unit_cost_ex_vat(CO.newest_costs(Tables(spark, tables_dir).cost_extracts), COST_PARTNER)
+
+
+def unit_cost_rollup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    held = CO.last_extract(Tables(spark, tables_dir).cost_extracts)
+    return CO.unit_cost_rollup(CO.unit_cost_ex_vat(CO.newest_costs(held), COST_PARTNER))
+
+
+def cost_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history after a first load of all extracts but the newest, and a
+    nightly merge of that one."""
+    extracts = Tables(spark, tables_dir).cost_extracts
+    history = scratch_path(spark, "cost-history")
+    newest = CO.last_extract(extracts)
+    CO.merge_costs(extracts.join(newest.select("extract_date").distinct(), "extract_date", "left_anti"), history)
+    CO.merge_costs(newest, history)
+    return CO.read_cost_history(spark, history)
+
+
+def item_margin_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly margin per item; costs that the sales detail lacks come from the
+    cost extracts."""
+    t = Tables(spark, tables_dir)
+    return MG.item_margin(t.sales_detail, CO.unit_cost_ex_vat(CO.newest_costs(t.cost_extracts), COST_PARTNER))
+
+
+def sales_by_warehouse_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return MG.sales_by_warehouse(Tables(spark, tables_dir).sales_detail)
+
+
+def channel_margin_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return MG.channel_margins(t.sales_detail, SO.daily_result(t.settlement_ops))
+
+
+def settlement_daily_result_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SO.daily_result(Tables(spark, tables_dir).settlement_ops)
+
+
+def acquiring_fees_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SO.acquiring_fees(Tables(spark, tables_dir).settlement_ops)
+
+
+def promo_ex_vat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SO.promo_ex_vat(Tables(spark, tables_dir).settlement_ops)
+
+
 # --- funnel, stock and catalog analytics -------------------------------------
 
 def listing_funnel_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,6 +366,12 @@ def join_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return QA.join_coverage(t.funnel_daily, t.listing, t.assortment, t.sales_ledger)
 
 
+def join_coverage_by_age_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return QA.join_coverage_by_age(t.funnel_daily, t.listing, t.assortment, t.sales_ledger,
+                                   t.settlement_ops)
+
+
 def catalog_attribute_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return QA.catalog_attribute_conflicts(Tables(spark, tables_dir).assortment)
 
@@ -341,11 +407,12 @@ def report_manifest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrichment_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The coverage that a weekly run counts while it writes its report."""
     t = Tables(spark, tables_dir)
-    p = report_params(t)
-    rows = base(t, p, stored=True)
-    cache = materialize(card_cache(t, rows), "card-cache")
-    return R.enrichment_coverage(report(t, p, cache=cache, rows=rows), cache)
+    out = scratch_path(spark, "weekly-report")
+    run_weekly_report(t, report_params(t), out)
+    return spark.read.parquet(f"{out}/coverage").select(
+        "report_date", "rows", "with_manager", "with_card", "with_created_on", "targets", "targets_found")
 
 
 def verdict_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,6 +466,13 @@ def stock_stream_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SS.read_latest_stock(spark, store)
 
 
+def acquiring_fee_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acquiring fees by day, each counted once its posting's delivery lands."""
+    store, ckpt = _stream_paths(spark, "acquiring-fees")
+    SFE.keep_acquiring_fees(SCM.stream_table(spark, tables_dir, "settlement_ops"), store, ckpt)
+    return SFE.read_acquiring_fees(spark, store)
+
+
 # --- approximate dashboards --------------------------------------------------
 
 def approx_listing_reach_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -454,7 +528,34 @@ def weekly_reports(tables: Tables, params: ReportParams, ends: list) -> DataFram
                        .drop("period_end"), "base-weeks")
     classified = R.classify(rows, params, by=("report_date",))
     managers = L.manager_for_labels(rows, manager_mapping(tables))
-    return R.assemble(classified, managers, None, params)
+    return R.assemble(classified, managers, None, params).drop("card_found")
+
+
+def weekly_verdicts(tables: Tables, params: ReportParams) -> tuple[DataFrame, _dt.date, _dt.date]:
+    """(item_id, report_date, verdict) of the report for ``params`` and of every
+    week before it that the funnel history covers, with the first and the last
+    report date."""
+    first = first_full_week_end(tables.funnel_daily, params.end, params.period_days)
+    ends = BF.week_ends(first, params.end)
+    rows = B.base_weeks(
+        tables.assortment, tables.item_barcode, tables.item_dim, tables.item_master,
+        tables.group_owner, tables.listing, tables.stock_daily, tables.funnel_daily, params, ends)
+    rows = materialize(rows.withColumn("report_date", F.date_add("period_end", 1)), "base-weeks")
+    verdicts = R.classify(rows, params, by=("report_date",)).select("item_id", "report_date", "verdict")
+    return verdicts, params.with_end(first).report_date, params.report_date
+
+
+def review_streaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that the latest report sends for review, with how long it has been so."""
+    t = Tables(spark, tables_dir)
+    verdicts, _, last = weekly_verdicts(t, report_params(t))
+    return RV.review_streaks(verdicts, last)
+
+
+def review_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of the items that each weekly report newly sent for review."""
+    t = Tables(spark, tables_dir)
+    return RV.review_recovery(*weekly_verdicts(t, report_params(t)))
 
 
 def expected_ctr_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -487,9 +588,17 @@ def run_weekly_report(tables: Tables, params: ReportParams, out: str, *,
         return card_cache(tables, rows)
 
     cache = sinks.cached_cards(spark, f"{out}/card_cache", refresh, reuse=reuse_card_cache)
-    rep = report(tables, params, cache=cache, rows=rows)
-    totals = R.report_totals(rep, params.report_date)
-    sinks.write_report(rep, totals, MF.manifest(spark, params), out)
+    rep = R.assemble(R.classify(rows, params), L.manager_for_labels(rows, manager_mapping(tables)),
+                     cache, params)
+    # Totals cover every report row whatever its gate, so the base rows will do.
+    totals = R.report_totals(rows, params.report_date)
+    counts = sinks.write_report(rep, totals, MF.manifest(spark, params), out,
+                                counts=R.coverage_counts())
+    found = F.count_if("found").alias("targets_found")
+    coverage = cache.agg(F.count(F.lit(1)).alias("targets"), found).select(
+        F.lit(params.report_date).alias("report_date"),
+        *[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()], "targets", "targets_found")
+    sinks.write_coverage(coverage, out)
     if write_base:
         sinks.write_base_dump(rows, params.report_date, f"{out}/base")
     return (spark.read.parquet(f"{out}/report")

@@ -1,8 +1,7 @@
-"""Settlement, cost, price and logistics measures over their own tables.
+"""Price, SKU and logistics measures over their own tables.
 
-The tables (settlement operations and lines, SKUs, posting orders, price
-snapshots, promotion spend, niches, enriched sales detail, inbound
-snapshots, wide warehouse stock and unit-cost extracts) are passed in as
+The tables (settlement operations and their lines, SKUs, price snapshots,
+niches, inbound snapshots and wide warehouse stock) are passed in as
 DataFrames with the columns named in each function.  Every function is a
 decomposable aggregate or a key join on tables reduced to one row per key
 first, so none of them fans out or gathers a key into one task.
@@ -12,63 +11,9 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize
-from .settlement import VAT_RATES, vat_rate
-
-#: Operation types of the settlement report taken into net units.
-DELIVERY, RETURN, REVERSAL, ACQUIRING = "delivery", "return", "reversal", "acquiring"
-#: The reduced VAT rate code.
-REDUCED_VAT_CODE, REDUCED_VAT = 10, 0.10
-#: VAT the cost and promotion sources include.
-COST_VAT = 0.22
-
-
-def ops_net_units(ops: DataFrame) -> DataFrame:
-    """(operation_date, net_units): +1 per delivery, −1 per return or reversal."""
-    kept = ops.where(F.col("operation_type").isin(DELIVERY, RETURN, REVERSAL))
-    sign = F.when(F.col("operation_type") == DELIVERY, 1).otherwise(-1)
-    return kept.groupBy("operation_date").agg(F.sum(sign).cast("bigint").alias("net_units"))
-
-
-def posting_vat(posting_orders: DataFrame) -> DataFrame:
-    """(posting, vat_code_int): one row per posting, so joins cannot fan out."""
-    return posting_orders.groupBy("posting").agg(
-        F.max(F.col("vat_code").try_cast("int")).alias("vat_code_int"))
-
-
-def ops_revenue_ex_vat(ops: DataFrame, posting_orders: DataFrame,
-                       rates=VAT_RATES) -> DataFrame:
-    """(operation_date, accrual_gross, revenue_ex_vat): accruals without VAT,
-    10 % where the posting's VAT code reads 10, else the standard rate."""
-    vat = posting_vat(posting_orders)
-    rows = ops.join(vat, "posting", "left")
-    rate = F.when(F.col("vat_code_int") == REDUCED_VAT_CODE, F.lit(REDUCED_VAT)) \
-        .otherwise(vat_rate(F.col("operation_date"), rates))
-    return rows.groupBy("operation_date").agg(
-        F.sum("accrual").cast("decimal(38,2)").alias("accrual_gross"),
-        F.sum(F.col("accrual").cast("double") / (F.lit(1.0) + rate)).alias("revenue_ex_vat"))
-
-
-def acquiring_fees(ops: DataFrame) -> DataFrame:
-    """(operation_date, fees, postings): acquiring charges on postings that
-    also have a delivery (a semi join to the delivered postings)."""
-    delivered = ops.where(F.col("operation_type") == DELIVERY).select("posting").distinct()
-    fees = ops.where(F.col("operation_type") == ACQUIRING).join(delivered, "posting", "left_semi")
-    return fees.groupBy("operation_date").agg(
-        F.sum("amount").cast("decimal(38,2)").alias("fees"),
-        F.count_distinct("posting").cast("bigint").alias("postings"))
-
-
-def promo_ex_vat(promo: DataFrame, vat: float = COST_VAT) -> DataFrame:
-    """(dt, spend_gross, spend_ex_vat) per day."""
-    return promo.groupBy("dt").agg(
-        F.sum("spend_gross").cast("decimal(38,2)").alias("spend_gross"),
-        (F.sum("spend_gross").cast("double") / (1 + vat)).alias("spend_ex_vat"))
-
 
 def warehouse_stock_total(wide: DataFrame, warehouses: Sequence[str]) -> DataFrame:
     """(item_id, units): the sum of the text warehouse cells; NULL or
@@ -80,58 +25,6 @@ def warehouse_stock_total(wide: DataFrame, warehouses: Sequence[str]) -> DataFra
     return wide.groupBy("item_id").agg(F.sum(total).cast("decimal(38,6)").alias("units"))
 
 
-def unit_cost_ex_vat(unit_cost: DataFrame, partner: str, vat: float = COST_VAT) -> DataFrame:
-    """(item_id, dt, cost_ex_vat) for one partner: the net cost when above 0,
-    else the gross cost without VAT."""
-    rows = unit_cost.where(F.col("partner") == partner)
-    cost = F.when(F.col("cost_net") > 0, F.col("cost_net").cast("double")) \
-        .otherwise(F.col("cost_gross").cast("double") / (1 + vat))
-    return rows.select("item_id", "dt", cost.alias("cost_ex_vat")).where(
-        F.col("cost_ex_vat").isNotNull())
-
-
-def unit_cost_rollup(costs: DataFrame) -> DataFrame:
-    """(item_id, days, avg_cost, max_cost) over the days the source holds."""
-    return costs.groupBy("item_id").agg(
-        F.count_distinct("dt").cast("bigint").alias("days"),
-        F.avg("cost_ex_vat").alias("avg_cost"), F.max("cost_ex_vat").alias("max_cost"))
-
-
-def merge_cost_history(history: DataFrame, extract: DataFrame) -> DataFrame:
-    """Merge a new unit-cost extract into the stored history.
-
-    Rows the extract no longer holds are kept; for a key (item, partner,
-    day) present in both, the row of the newer extract (``extracted_at``)
-    wins.  The window is partitioned by the full key, so each window holds
-    at most one row per extract.
-    """
-    both = history.unionByName(extract, allowMissingColumns=True)
-    newest = Window.partitionBy("item_id", "partner", "dt").orderBy(F.col("extracted_at").desc())
-    return both.withColumn("_rank", F.row_number().over(newest)) \
-        .where(F.col("_rank") == 1).drop("_rank")
-
-
-def store_costs(extract: DataFrame, history: str) -> None:
-    """Merge a unit-cost extract into the history stored in folder ``history``.
-
-    The history has one partition per day, and only the days of the extract
-    are read and replaced.  Their merged rows are stored apart first, so a
-    partition is never overwritten while it is read.
-    """
-    spark = extract.sparkSession
-    try:
-        stored = spark.read.schema(extract.schema).parquet(history)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        merged = extract
-    else:
-        days = extract.select("dt").distinct()
-        merged = merge_cost_history(stored.join(days, "dt", "left_semi"), extract)
-    (materialize(merged, "cost-days").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(history))
-
-
 def settlement_items(ops: DataFrame, lines: DataFrame, skus: DataFrame) -> DataFrame:
     """(operation_id, operation_date, operation_type, sku, item_id): each
     operation's SKU lines mapped to items through current SKU rows."""
@@ -160,14 +53,6 @@ def storefront_price(prices: DataFrame) -> DataFrame:
         .alias("seller_price"))
 
 
-def sales_by_warehouse(detail: DataFrame) -> DataFrame:
-    """(warehouse, qty, payout, logistics) summed per shipping warehouse."""
-    return detail.groupBy("warehouse").agg(
-        F.sum("qty").cast("bigint").alias("qty"),
-        F.sum("payout").cast("decimal(38,2)").alias("payout"),
-        F.sum("logistics").cast("decimal(38,2)").alias("logistics"))
-
-
 def inbound_share(inbound: DataFrame) -> DataFrame:
     """(snapshot_at, region, qty, share): each region's share of the units in
     transit within its snapshot (a groupBy joined to snapshot totals)."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .ledger import item_code
+from .settlement_ops import ACQUIRING, DELIVERY
 
 #: Catalog attributes compared by the conflict check.
 CATALOG_ATTRIBUTES = ("business_group", "department", "group_code", "group_name",
@@ -82,3 +83,50 @@ def item_category(listing: DataFrame, assortment: DataFrame) -> DataFrame:
     rows = listed.join(attrs, "item_id", "inner").where(F.col("subject_name").isNotNull())
     return rows.select(item_code("item_id").alias("item_code"), "subject_name",
                        "parent_name").distinct()
+
+
+#: Keys at most this many days older than the newest row are fresh.
+FRESH_DAYS = 7
+
+
+def _coverage_by_age(name: str, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two rows, fresh and older, from dated keys ``left`` (k, day) and keys ``right``."""
+    keys = left.where("k IS NOT NULL").groupBy("k").agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    found = right.where("k IS NOT NULL").distinct().withColumn("hit", F.lit(1))
+    # Keys are counted per first day, so what is gathered below is one entry a day.
+    days = keys.join(found, "k", "left").groupBy("first").agg(
+        F.count(F.lit(1)).alias("keys"), F.count("hit").alias("matched"), F.max("last").alias("last"))
+    one = days.groupBy().agg(F.max("last").alias("newest"),
+                             F.collect_list(F.struct("first", "keys", "matched")).alias("days"))
+    ages = one.select("newest", "days", F.explode(F.array(F.lit("fresh"), F.lit("older"))).alias("age"))
+    own = F.filter("days", lambda d: (F.datediff(F.col("newest"), d["first"]) <= FRESH_DAYS)
+                   == (F.col("age") == "fresh"))
+
+    def total(field: str):
+        return F.aggregate(own, F.lit(0).cast("bigint"), lambda sum_, d: sum_ + d[field]).alias(field)
+
+    return ages.select(F.lit(name).alias("check_name"), "age", total("keys"), total("matched")) \
+        .withColumn("share", F.try_divide(F.col("matched").cast("double"), F.col("keys").cast("double")))
+
+
+def join_coverage_by_age(funnel_daily: DataFrame, listing: DataFrame, assortment: DataFrame,
+                         ledger: DataFrame, settlement_ops: DataFrame) -> DataFrame:
+    """Share of keys finding a partner, for fresh and for older keys.
+
+    A key is as old as its first row.  Listings of the funnel are looked up in
+    the catalog's listings, ledger items in the catalog, and postings with an
+    acquiring fee among the delivered ones.
+    """
+    kind, posting = F.col("operation_type"), F.col("posting_number").alias("k")
+    checks = [
+        _coverage_by_age("funnel_listing",
+                         funnel_daily.select(F.col("listing_id").alias("k"), F.col("dt").alias("day")),
+                         listing.select(F.col("listing_id").alias("k"))),
+        _coverage_by_age("ledger_item",
+                         ledger.select(item_code("item_id").alias("k"), F.col("sale_date").alias("day")),
+                         assortment.select(item_code("item_id").alias("k"))),
+        _coverage_by_age("posting_delivery",
+                         settlement_ops.where(kind == ACQUIRING).select(posting, F.col("operation_date").alias("day")),
+                         settlement_ops.where(kind == DELIVERY).select(posting)),
+    ]
+    return reduce(DataFrame.unionByName, checks)

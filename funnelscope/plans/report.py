@@ -10,7 +10,7 @@ a window, so one dominant group cannot end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -106,7 +106,8 @@ def classify(base: DataFrame, params: ReportParams, by: tuple[str, ...] = ()) ->
 
 def assemble(classified: DataFrame, managers: DataFrame | None, cache: DataFrame | None,
              params: ReportParams) -> DataFrame:
-    """Attach manager and card columns and put the columns in report order."""
+    """Attach manager and card columns and put the columns in report order,
+    followed by card_found, which :func:`coverage_counts` reads."""
     from ..operators.cards import enrich_with_cards
     rows = classified
     if managers is not None:
@@ -117,10 +118,11 @@ def assemble(classified: DataFrame, managers: DataFrame | None, cache: DataFrame
     if cache is not None:
         rows = enrich_with_cards(rows, cache, params.photo_offset)
     else:
-        rows = rows.withColumn("photo_count_adj", F.lit(0)).withColumn("created_on", F.lit(""))
+        rows = (rows.withColumn("photo_count_adj", F.lit(0)).withColumn("created_on", F.lit(""))
+                .withColumn("card_found", F.lit(False)))
     if "report_date" not in rows.columns:
         rows = rows.withColumn("report_date", F.lit(params.report_date))
-    return rows.select(*REPORT_COLUMNS)
+    return rows.select(*REPORT_COLUMNS, "card_found")
 
 
 def report_totals(report: DataFrame, report_date) -> DataFrame:
@@ -178,21 +180,13 @@ def review_items_by_manager(report: DataFrame) -> DataFrame:
         .cast("bigint").alias("review_impressions"))
 
 
-def enrichment_coverage(report: DataFrame, cache: DataFrame) -> DataFrame:
-    """Rows with a known manager, a found card and a creation date, plus the
-    cache's target and found counts, per report date."""
-    found = cache.where(F.col("found")).select("listing_id").distinct() \
-        .withColumn("_card", F.lit(1))
-    rows = report.join(found, "listing_id", "left")
-    per_date = rows.groupBy("report_date").agg(
-        F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.count(F.when(F.col("manager") != X.UNKNOWN_MANAGER, 1)).cast("bigint").alias("with_manager"),
-        F.count("_card").cast("bigint").alias("with_card"),
-        F.count(F.when(F.col("created_on") != "", 1)).cast("bigint").alias("with_created_on"))
-    targets = cache.groupBy().agg(
-        F.count(F.lit(1)).cast("bigint").alias("targets"),
-        F.count(F.when(F.col("found"), 1)).cast("bigint").alias("targets_found"))
-    return per_date.crossJoin(F.broadcast(targets))
+def coverage_counts() -> list[Column]:
+    """What the weekly run counts while it writes the report: its rows, and those
+    with a known manager, a found card and a creation date."""
+    return [F.count(F.lit(1)).alias("rows"),
+            F.count_if(F.col("manager") != X.UNKNOWN_MANAGER).alias("with_manager"),
+            F.count_if("card_found").alias("with_card"),
+            F.count_if(F.col("created_on") != "").alias("with_created_on")]
 
 
 def verdict_changes(previous: DataFrame, current: DataFrame) -> DataFrame:

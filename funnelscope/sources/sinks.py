@@ -10,10 +10,12 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.expressions import normalize_id
+
 _log = logging.getLogger(__name__)
 
 
@@ -22,19 +24,31 @@ def _write_dated(df: DataFrame, path: str, date: _dt.date) -> None:
 
 
 def write_report(report: DataFrame, totals: DataFrame, manifest: DataFrame, out: str,
-                 run_at: _dt.datetime | None = None) -> None:
+                 run_at: _dt.datetime | None = None, counts: list[Column] = ()) -> dict[str, int]:
     """Write the report, its header totals and its manifest under ``out``.
 
     ``out/report`` holds the rows by descending impressions (ties by item
     id); ``out/totals`` the header line; ``out/manifest`` the applied
     parameters with the run time.  Each replaces only its report date.
+    ``counts`` are aggregates of the report's rows, taken while they are
+    written, and are returned by name.
     """
     run_at = run_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     date = manifest.select("report_date").first()[0]
-    _write_dated(report.orderBy(F.col("impressions").desc(), F.col("item_id")), f"{out}/report", date)
+    ordered = report.orderBy(F.col("impressions").desc(), F.col("item_id"))
+    counted = Observation()
+    if counts:  # above the sort, which reads its input twice
+        ordered = ordered.observe(counted, *counts)
+    _write_dated(ordered.drop("card_found"), f"{out}/report", date)
     _write_dated(totals, f"{out}/totals", date)
     _write_dated(manifest.withColumn("run_at", F.lit(run_at).cast("timestamp"))
                  .orderBy("filter_name"), f"{out}/manifest", date)
+    return counted.get if counts else {}
+
+
+def write_coverage(coverage: DataFrame, out: str) -> None:
+    """Replace the coverage row of the report date that it is for."""
+    _write_dated(coverage, f"{out}/coverage", coverage.first()["report_date"])
 
 
 def write_base_dump(base: DataFrame, report_date: _dt.date, out: str) -> None:
@@ -56,14 +70,15 @@ def write_card_cache(cache: DataFrame, path: str) -> None:
 
 def read_card_cache(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored cache.  The older two-column layout (listing_id,
-    photos) gives created_at '' and found NULL; NULL ids are skipped and a
-    NULL photo count reads as 0."""
+    photos) gives created_at '' and found NULL; ids kept as text ('123.0') are
+    read as numbers, rows without an id are skipped and a NULL photo count reads
+    as 0."""
     stored = spark.read.parquet(path)
     cols = set(stored.columns)
     created = F.col("created_at") if "created_at" in cols else F.lit("")
     found = F.col("found") if "found" in cols else F.lit(None).cast("boolean")
-    return (stored.where(F.col("listing_id").isNotNull())
-            .select(F.col("listing_id").cast("bigint").alias("listing_id"),
+    return (stored.withColumn("listing_id", normalize_id("listing_id")).where("listing_id IS NOT NULL")
+            .select("listing_id",
                     F.coalesce(F.col("photos").cast("int"), F.lit(0)).alias("photos"),
                     F.coalesce(created.cast("string"), F.lit("")).alias("created_at"),
                     found.alias("found")))

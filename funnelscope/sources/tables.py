@@ -1,9 +1,8 @@
 """Declared schemas of the input tables and a checked reader.
 
-Every input is read with its declared schema, so a job never depends on
-schema inference.  Because a declared schema silently fills a missing column
-with NULL, ``read_table`` first compares the stored column names with the
-required ones and refuses to run when one is absent.
+Every input is returned with its declared columns and types.  ``read_table``
+compares the stored columns with the required ones and refuses to run when one
+is absent.
 """
 
 from __future__ import annotations
@@ -44,6 +43,17 @@ SCHEMAS: dict[str, T.StructType] = {
         ("line_id", _L), ("item_id", _S), ("doc_type", _S), ("reason", _S),
         ("sale_date", _D), ("qty", _L), ("retail_price", _MONEY),
         ("discounted_price", _MONEY), ("commission_pct", T.DecimalType(5, 2))),
+    "settlement_ops": _schema(
+        ("operation_id", _L), ("posting_number", _S), ("operation_type", _S),
+        ("operation_date", _D), ("accruals", _MONEY), ("sale_commission", _MONEY),
+        ("amount", _MONEY)),
+    "sales_detail": _schema(
+        ("detail_id", _L), ("sale_date", _D), ("doc_type", _S), ("item_id", _S),
+        ("office_name", _S), ("quantity", _L), ("retail_price", _MONEY), ("payout", _MONEY),
+        ("delivery_cost", _MONEY), ("unit_cost", _MONEY), ("vat_rate", T.DecimalType(4, 2))),
+    "cost_extracts": _schema(
+        ("extract_date", _D), ("item_id", _S), ("partner", _S), ("cost_date", _D),
+        ("cost_gross", _MONEY), ("cost_net", _MONEY)),
 }
 
 #: Columns a job cannot do without; the optional ones may be absent.
@@ -61,6 +71,11 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "card_pages": ("page_no", "http_status", "body"),
     "id_requests": ("line_no", "text"),
     "sales_ledger": ("line_id", "item_id", "doc_type", "sale_date", "qty"),
+    "settlement_ops": ("posting_number", "operation_type", "operation_date", "accruals",
+                       "sale_commission", "amount"),
+    "sales_detail": ("sale_date", "doc_type", "item_id", "quantity", "payout", "delivery_cost",
+                     "unit_cost", "vat_rate"),
+    "cost_extracts": ("extract_date", "item_id", "partner", "cost_date", "cost_gross", "cost_net"),
 }
 
 
@@ -68,11 +83,6 @@ class MissingColumnError(ValueError):
     """A stored table lacks a column the job needs."""
 
 
-def stored_columns(spark: SparkSession, location: str) -> frozenset[str]:
-    """Column names in the stored table's footer."""
-    return frozenset(f.name for f in spark.read.parquet(location).schema.fields)
-
-
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``: ``<root>/<name>.parquet``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -82,25 +92,24 @@ def read_table(spark: SparkSession, root: str, name: str, *,
                path: str | None = None, check: bool = True) -> DataFrame:
     """Read one input table with its declared schema.
 
-    ``check`` reads the stored schema (file footers only) and raises
-    :class:`MissingColumnError` if a required column is missing.
+    With ``check``, the scan is built on the stored schema, which is read once:
+    a missing required column raises :class:`MissingColumnError`, a missing
+    optional one is NULL, and a column of another type is cast.
     """
     location = path or table_path(root, name)
     schema = SCHEMAS[name]
-    if check:
-        stored = stored_columns(spark, location)
-        missing = [c for c in REQUIRED[name] if c not in stored]
-        if missing:
-            raise MissingColumnError(
-                f"table {name} at {location} lacks column(s): {', '.join(missing)}")
-        present = [f for f in schema.fields if f.name in stored]
-        schema = T.StructType(present)
-        df = spark.read.schema(schema).parquet(location)
-        for f in SCHEMAS[name].fields:
-            if f.name not in stored:
-                df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
-        return df.select(*[f.name for f in SCHEMAS[name].fields])
-    return spark.read.schema(schema).parquet(location)
+    if not check:
+        return spark.read.schema(schema).parquet(location)
+    rows = spark.read.parquet(location)
+    stored = {f.name: f.dataType for f in rows.schema.fields}
+    missing = [c for c in REQUIRED[name] if c not in stored]
+    if missing:
+        raise MissingColumnError(
+            f"table {name} at {location} lacks column(s): {', '.join(missing)}")
+    return rows.select(*[
+        F.lit(None).cast(f.dataType).alias(f.name) if f.name not in stored
+        else F.col(f.name) if stored[f.name] == f.dataType
+        else F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Tables:

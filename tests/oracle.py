@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("assortment", "item_barcode", "item_dim", "item_master", "group_owner",
           "listing", "stock_daily", "funnel_daily", "manager_map", "card_pages",
-          "id_requests", "sales_ledger")
+          "id_requests", "sales_ledger", "settlement_ops", "sales_detail", "cost_extracts")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

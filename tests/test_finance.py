@@ -25,70 +25,12 @@ def ops(spark):
                                  "operation_date date, accrual decimal(18,2), amount decimal(18,2)")
 
 
-def test_net_units_count_operations(ops):
-    got = {r[0]: r[1] for r in FI.ops_net_units(ops).collect()}
-    assert got == {D1: 1, D2: -1}
-
-
-def test_revenue_uses_reduced_and_dated_rates(spark, ops):
-    orders = spark.createDataFrame(
-        [("P1", "10"), ("P1", "10"), ("P3", "20"), ("P5", "junk")], "posting string, vat_code string")
-    got = {r[0]: (r[1], r[2]) for r in FI.ops_revenue_ex_vat(ops, orders).collect()}
-    assert got[D1][0] == Decimal("120.00")
-    assert got[D1][1] == pytest.approx(120 / 1.10)
-    assert got[D2][1] == pytest.approx(-110 / 1.22 + 122 / 1.22)
-
-
-def test_acquiring_only_on_delivered_postings(ops):
-    got = [tuple(r) for r in FI.acquiring_fees(ops).collect()]
-    assert got == [(D1, Decimal("-2.50"), 1)]
-
-
-def test_promo_and_warehouse_stock(spark):
-    promo = spark.createDataFrame([(D1, Decimal("122.00")), (D1, Decimal("244.00"))],
-                                  "dt date, spend_gross decimal(18,2)")
-    assert FI.promo_ex_vat(promo).first()["spend_ex_vat"] == pytest.approx(300.0)
+def test_warehouse_stock(spark):
     wide = spark.createDataFrame([("I1", "3", None, "x", "2.5"), ("I1", "1", "1", "", None)],
                                  "item_id string, w1 string, w2 string, w3 string, w4 string")
     assert FI.warehouse_stock_total(wide, ["w1", "w2", "w3", "w4"]).first()["units"] == Decimal("7.5")
 
 
-def test_unit_cost_falls_back_to_gross(spark):
-    cost = spark.createDataFrame(
-        [("I1", "mp", D1, Decimal("122"), Decimal("0")), ("I1", "mp", D2, Decimal("122"), None),
-         ("I1", "mp", D2 + dt.timedelta(days=1), Decimal("500"), Decimal("80")),
-         ("I2", "other", D1, Decimal("1"), Decimal("1"))],
-        "item_id string, partner string, dt date, cost_gross decimal(18,2), cost_net decimal(18,2)")
-    rows = FI.unit_cost_ex_vat(cost, "mp")
-    assert sorted(r[2] for r in rows.collect()) == pytest.approx([80.0, 100.0, 100.0])
-    roll = FI.unit_cost_rollup(rows).first()
-    assert (roll["days"], roll["max_cost"]) == (3, 100.0)
-    assert roll["avg_cost"] == pytest.approx(280 / 3)
-
-
-def test_cost_history_keeps_dropped_days(spark):
-    ddl = "item_id string, partner string, dt date, cost_gross decimal(18,2), " \
-          "cost_net decimal(18,2), extracted_at date"
-    old = spark.createDataFrame([("I1", "mp", D1, Decimal("10"), None, D1),
-                                 ("I1", "mp", D2, Decimal("11"), None, D1)], ddl)
-    new = spark.createDataFrame([("I1", "mp", D2, Decimal("12"), None, D2)], ddl)
-    got = {r["dt"]: r["cost_gross"] for r in FI.merge_cost_history(old, new).collect()}
-    assert got == {D1: Decimal("10"), D2: Decimal("12")}
-
-
-def test_stored_costs_replace_only_the_extracted_days(spark, tmp_path):
-    ddl = "item_id string, partner string, dt date, cost_gross decimal(18,2), extracted_at date"
-    folder = str(tmp_path / "history")
-    FI.store_costs(spark.createDataFrame(
-        [("I1", "mp", D1, Decimal(10), D1), ("I1", "mp", D2, Decimal(11), D1),
-         ("I2", "mp", D2, Decimal(7), D1)], ddl), folder)
-    before = set((tmp_path / "history" / f"dt={D1}").iterdir())
-    FI.store_costs(spark.createDataFrame([("I1", "mp", D2, Decimal(12), D2)], ddl), folder)
-    assert set((tmp_path / "history" / f"dt={D1}").iterdir()) == before
-    got = {(r.item_id, r.dt): r.cost_gross for r in spark.read.parquet(folder).collect()}
-    assert got == {("I1", D1): 10, ("I1", D2): 12, ("I2", D2): 7}
-
-
 def test_sku_mappings(spark, ops):
     lines = spark.createDataFrame([(1, 11), (1, 11), (6, 12), (9, 13)], "operation_id long, sku long")
     skus = spark.createDataFrame([(11, "I1", 100, 1), (12, "I2", 200, 1), (12, "I9", 200, 0)],
@@ -109,13 +51,7 @@ def test_storefront_price_takes_latest(spark):
     assert (r["updated_at"], r["buyer_price"], r["seller_price"]) == (t2, Decimal("12"), Decimal("8"))
 
 
-def test_warehouse_sales_and_inbound_share(spark):
-    detail = spark.createDataFrame([("W1", 2, Decimal("10"), Decimal("1")),
-                                    ("W1", 1, Decimal("5"), Decimal("1")),
-                                    ("W2", 4, Decimal("20"), Decimal("2"))],
-                                   "warehouse string, qty long, payout decimal(18,2), logistics decimal(18,2)")
-    got = {r[0]: (r[1], r[2]) for r in FI.sales_by_warehouse(detail).collect()}
-    assert got == {"W1": (3, Decimal("15.00")), "W2": (4, Decimal("20.00"))}
+def test_inbound_share(spark):
     t = dt.datetime(2025, 1, 1)
     inbound = spark.createDataFrame([(t, "North", 3), (t, "South", 1), (t, "North", None)],
                                     "snapshot_at timestamp, region string, qty long")

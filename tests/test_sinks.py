@@ -94,6 +94,21 @@ def test_manager_sheet_headers_and_id_text(spark, tmp_path):
     assert read_manager_sheet(spark, str(empty)).count() == 0
 
 
+def test_lines_of_several_files_keep_their_order(spark, tmp_path):
+    # Large files are read first and in blocks, so read order is not line order.
+    lines = []
+    for name, count in [("a", 3), ("b", 4000), ("c", 900), ("d", 1)]:
+        own = [f"{name}{i}" for i in range(count)]
+        (tmp_path / f"{name}.txt").write_text("\n".join(own), encoding="utf-8")
+        lines += own
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        rows = read_id_text(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line_no, r.text) for r in rows) == list(enumerate(lines, 1))
+
+
 def test_weekly_run_with_card_store_equals_page_refresh(spark, sf001, tmp_path):
     from funnelscope.streaming import cards as SC
     from funnelscope.streaming import common as SCM

@@ -22,6 +22,8 @@ NAMES = [
     "daily_orders_price", "price_elasticity", "late_funnel_rows", "funnel_duplicates",
     "funnel_ledger_reconciliation", "item_stock_daily", "stock_out_days", "join_coverage",
     "catalog_attribute_conflicts", "owner_by_group_brand", "item_category",
+    "item_margin_report", "settlement_daily_result", "acquiring_fees", "join_coverage_by_age",
+    "sales_by_warehouse", "channel_margin_report",
 ]
 
 #: Statistics computed by different algorithms agree to this relative error.
@@ -47,3 +49,13 @@ def test_day_logic_ignores_session_time_zone(spark, sf001, con, name):
         assert_same(df, con, sql_text(name))
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+#: Queries over tables that have repeated rows, NULLs and repeated keys.
+ODD = ["item_margin_report", "settlement_daily_result", "acquiring_fees", "join_coverage_by_age",
+       "sales_by_warehouse", "channel_margin_report"]
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_query_matches_statement_over_odd_rows(spark, odd, name):
+    assert_same(getattr(jobs, f"{name}_job")(spark, odd), duck(odd), sql_text(name))
