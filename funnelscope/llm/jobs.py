@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import bpe, licences, near_dups, neighbours, packing, passages, quality, secrets, toxicity, warc
+from . import bpe, licences, near_dups, neighbours, packing, passages, quality, secrets, sharding, toxicity, warc
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -99,3 +99,15 @@ def warc_job(spark: SparkSession, folder: str) -> DataFrame:
     return records.join(held, "refers_to", "left").select(
         "page_id", F.coalesce("payload_bytes", "held_bytes").alias("payload_bytes"),
         F.coalesce("payload_digest", "stated").alias("payload_digest"), "record_type", "refers_to")
+
+
+def shards_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of the documents, cut along a Hilbert curve through source,
+    language and length; only sizes and checksums of the texts are moved."""
+    text = F.coalesce("text", F.lit(""))
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "source", "lang", "n_chars", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    return sharding.shard_rows(docs, ["source", "lang", "n_chars"], shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
