@@ -1,17 +1,18 @@
-"""Passages that repeat across or within documents, by matching sparse suffixes.
+"""Passages that repeat across or within documents, by a sparse suffix array.
 
 1. Of all suffixes (a text from one of its words on), only those at
-   content-selected positions are kept: where the hash of the next HEAD words
-   is the smallest among neighbouring positions.  Every passage of
-   ``min_words`` words holds such a position in each of its copies.
-2. Suffixes are grouped by the hash of that head; those alone in a group drop out.
-   Nothing is sorted, as only equal heads matter.
-3. The matches left are extended to both sides: each run of ``min_words``
-   words around a matched suffix is compared with the earliest equal run.
-   Runs that have an earlier copy are joined into maximal passages.
-
-Earliest copies come from aggregations with map-side combining, so a passage
-that very many documents share is never gathered into one task.
+   content-selected positions are kept: every run of ``min_words`` words picks
+   the one in it whose first words have the smallest hash.  Equal runs pick the
+   same suffix, wherever they stand.
+2. The suffixes are sorted by their first words, then by the whole stretch of the
+   runs that picked them, then by place, and each is compared with its neighbour.
+   Where the stretches agree, the later one is a copy from end to end.
+3. Of each different stretch, only the first is left.  Where its first words have
+   other neighbours, the match is extended to the left and right: its runs are
+   compared one by one, which finds how far it agrees with any of them.
+
+Sorting deals the suffixes to tasks by range and place, so a passage that very
+many documents share is split over tasks, and most copies end at step 2.
 """
 
 from __future__ import annotations
@@ -30,40 +31,71 @@ from .words import Words, run_hashes, words_of
 MIN_WORDS = 50
 
 
-def _heads(text: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Selected positions and the hashes of the words that follow each."""
+def _suffixes(text: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each selected suffix's first words, and the first and the end
+    word of the stretch of all runs that picked it."""
     length = max(1, min_words * 3 // 5)
     if len(text.hashes) < min_words:
-        return np.array([], np.int64), np.array([], np.int64)
+        return np.array([], np.uint64), np.array([], np.int64), np.array([], np.int64)
     heads = text.sequences(length)
     around = np.lib.stride_tricks.sliding_window_view(heads, min_words - length + 1)
-    chosen = np.unique(np.arange(len(around)) + around.argmin(axis=1))
-    return chosen, heads[chosen].view(np.int64)
+    picked = np.arange(len(around)) + around.argmin(axis=1)
+    first = np.flatnonzero(np.diff(picked, prepend=-1))
+    return heads[picked[first]], first, np.append(first[1:], len(picked)) - 1 + min_words
 
 
-def _suffixes(min_words: int):
+def _selected(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            heads = [_heads(text, min_words)[1] for text in words_of(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(heads, pa.list_(pa.int64()))], ["doc_id", "heads"])
+            texts = words_of(batch.column("text").to_pylist())
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts):
+                heads, first, end = _suffixes(text, min_words)
+                stretch = run_hashes(text.hashes, first, end)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(first), doc_id)), pa.array(heads.view(np.int64)), pa.array(stretch.view(np.int64)),
+                     pa.array(text.starts[first]), pa.array(text.ends[end - 1])],
+                    ["doc_id", "head", "stretch", "start", "end"])
     return run
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Copies with the stretch before them, which is equal; and, without one, the
+    first of every stretch whose head may stand in another stretch too.
+
+    What lies beyond the rows at hand is unknown, so those at either end stay.
+    """
+    names = ["doc_id", "start", "end", "first_doc_id", "first_start"]
+    for batch in filter(len, batches):
+        doc_id, head, stretch, start, end = (c.to_numpy() for c in batch.columns)
+        same = np.append(False, stretch[1:] == stretch[:-1])
+        again = np.append(False, (doc_id[1:] == doc_id[:-1]) & (start[1:] == start[:-1])) & same  # a repeated row
+        lead = np.flatnonzero(~same)
+        other = np.append(True, head[lead][1:] == head[lead][:-1])
+        kept = lead[other | np.append(other[1:], True)]
+        copies = np.flatnonzero(same & ~again)
+        origin = lead[np.searchsorted(lead, copies, side="right") - 1]
+        moved = (doc_id[origin] != doc_id[copies]) | (start[origin] != start[copies])
+        copies, origin = copies[moved], origin[moved]
+        at, missing = np.append(kept, copies), np.append(np.ones(len(kept), bool), np.zeros(len(copies), bool))
+        origin = np.append(kept, origin)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(doc_id[at]), pa.array(start[at]), pa.array(end[at]), pa.array(doc_id[origin], mask=missing),
+             pa.array(start[origin], mask=missing)], names)
+
+
 def _runs(min_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = words_of(batch.column("text").to_pylist())
-            for doc_id, matched, text in zip(batch.column("doc_id"), batch.column("matched"), texts):
-                at, heads = _heads(text, min_words)
-                at = at[np.isin(heads, matched.values.to_numpy())]
-                reach = min_words - max(1, min_words * 3 // 5)
-                first = np.unique(at[:, None] - np.arange(reach + 1))
-                first = first[(first >= 0) & (first + min_words <= len(text.hashes))]
-                hashes = run_hashes(text.hashes, first, first + min_words)
+            for doc_id, wanted, text in zip(batch.column("doc_id").to_pylist(), batch.column("starts"), texts):
+                _, first, end = _suffixes(text, min_words)
+                own = np.isin(text.starts[first], wanted.values.to_numpy())
+                counts = end[own] - min_words + 1 - first[own]
+                runs = np.repeat(first[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                hashes = run_hashes(text.hashes, runs, runs + min_words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(first), doc_id.as_py())), pa.array(hashes.view(np.int64)),
-                     pa.array(text.starts[first]), pa.array(text.ends[first + min_words - 1])],
+                    [pa.array(np.full(len(runs), doc_id)), pa.array(hashes.view(np.int64)),
+                     pa.array(text.starts[runs]), pa.array(text.ends[runs + min_words - 1])],
                     ["doc_id", "run", "start", "end"])
     return run
 
@@ -75,36 +107,37 @@ def repeated_passages(docs: DataFrame, *, min_words: int = MIN_WORDS) -> DataFra
     words also stand earlier: in a document with a smaller doc_id, or further
     up in the same one.  Letter case (A-Z) and white space do not matter.
     start and end are code points, end exclusive.  first_doc_id and first_start
-    say where the earliest copy of its first ``min_words`` words begins.  Empty,
+    say where an earlier copy of its first ``min_words`` words begins.  Empty,
     NULL and shorter texts have no passages, and rows without doc_id are left
     out.  Rows that repeat a doc_id should hold the same text; they count once.
     """
     docs = (docs.where("doc_id IS NOT NULL AND text IS NOT NULL")
             .select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"))
     suffixes = materialize(docs.mapInArrow(
-        _suffixes(min_words), "doc_id long, heads array<long>").where("size(heads) > 0"), "suffixes")
-    heads = suffixes.select("doc_id", F.explode("heads").alias("head"))
-    repeated = heads.groupBy("head").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    matched = (heads.join(repeated.select("head"), "head")
-               .groupBy("doc_id").agg(F.collect_set("head").alias("matched")))
-    # The list of matches grows with the corpus, so it is never sent to every task.
-    runs = materialize(docs.join(matched.hint("merge"), "doc_id").mapInArrow(
+        _selected(min_words), "doc_id long, head long, stretch long, start long, end long"), "suffixes")
+    order = ["head", "stretch", "doc_id", "start"]
+    compared = materialize(
+        suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
+            _compare, "doc_id long, start long, end long, first_doc_id long, first_start long"), "neighbours")
+    copies = compared.where("first_doc_id IS NOT NULL")
+    open_ = compared.where("first_doc_id IS NULL").groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    # The list of open stretches grows with the corpus, so it is never sent to every task.
+    runs = materialize(docs.join(open_.hint("merge"), "doc_id").mapInArrow(
         _runs(min_words), "doc_id long, run long, start long, end long"), "runs")
-    earliest = (runs.groupBy("run").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.max(F.struct("doc_id", "start")).alias("last"))
-        .where("first != last").select("run", "first"))
-    later = (runs.join(earliest, "run")
-             .where(F.struct("doc_id", "start") > F.col("first")).drop("run").distinct())
+    place = F.struct("doc_id", "start")
+    earliest = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
+        .where("first != last").select("run", "first")
+    later = runs.join(earliest, "run").where(place > F.col("first")).select(
+        "doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
     in_order = Window.partitionBy("doc_id").orderBy("start")
     before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(F.col("start") <= before, 0).otherwise(1)
-    return (later.withColumn("opens", opens)
+    return (copies.unionByName(later).withColumn("opens", opens)
             .withColumn("passage", F.sum("opens").over(in_order))
             .groupBy("doc_id", "passage").agg(
                 F.min("start").alias("start"), F.max("end").alias("end"),
-                F.min_by("first", "start").alias("first"))
-            .select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"),
-                    F.col("first.start").alias("first_start")))
+                F.min_by(F.struct("first_doc_id", "first_start"), "start").alias("first"))
+            .select("doc_id", "start", "end", "first.first_doc_id", "first.first_start"))
 
 
 @F.udf(returnType=StringType())

@@ -55,3 +55,17 @@ def test_cutting_leaves_the_first_copy(spark):
     assert {(r.doc_id, r.text, r.n_chars) for r in cut.collect()} == {
         (1, docs[0][1], len(docs[0][1])), (2, "b c\n\nd é", 8), (3, "", 0), (4, None, None), (None, passage, len(passage))}
     assert passages.repeated_passages(frame.where("doc_id = 9")).collect() == []
+
+
+def test_a_passage_in_very_many_places_is_found_everywhere(spark):
+    """More copies than a batch of rows holds, some whole and some in new surroundings,
+    with repeated rows in between."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        passage = " ".join(f"w{i}" for i in range(90))
+        docs = [(i, passage if i % 3 else f"a{i} b{i} {passage} c{i}", "x", 1) for i in range(400)]
+        frame = spark.createDataFrame(docs + docs[5:9], SCHEMA)
+        got = {r.doc_id: (r.start, r.end) for r in passages.repeated_passages(frame).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == {i: (t.index("w0 "), t.index("w89") + 3) for i, t, *_ in docs[1:]}
