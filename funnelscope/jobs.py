@@ -21,6 +21,7 @@ from .operators import graph as GR
 from .operators import ledger as LG
 from .operators import lookup as L
 from .operators import margin as MG
+from .operators import planning as PL
 from .operators import quality as QA
 from .operators import requests as RQ
 from .operators import settlement as ST
@@ -37,6 +38,7 @@ from .plans import report as R
 from .plans import reviews as RV
 from .plans import trends as TR
 from .session import materialize, scratch_path
+from .sources import ledger_store as LST
 from .sources import sinks
 from .sources.tables import Tables, table_path
 from .streaming import cards as SC
@@ -303,6 +305,26 @@ def promo_ex_vat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SO.promo_ex_vat(Tables(spark, tables_dir).settlement_ops)
 
 
+def replenishment_plan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units to send to each warehouse so that stock covers two weeks of orders."""
+    t = Tables(spark, tables_dir)
+    p = report_params(t)
+    return PL.replenishment_plan(t.listing, t.funnel_daily, t.stock_daily, t.sales_detail, p.start, p.end)
+
+
+def demand_panel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return PL.demand_panel(t.funnel_daily, t.listing, t.stock_daily, latest_funnel_day(t.funnel_daily))
+
+
+def ledger_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All lines of the sales report as a load stores them."""
+    t = Tables(spark, tables_dir)
+    store = scratch_path(spark, "ledger")
+    LST.store_ledger(LG.clean_lines(t.sales_ledger, t.assortment), store)
+    return LST.read_ledger(spark, store)
+
+
 # --- funnel, stock and catalog analytics -------------------------------------
 
 def listing_funnel_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -342,6 +364,10 @@ def late_funnel_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FN.late_funnel_rows(Tables(spark, tables_dir).funnel_daily)
 
 
+def ctr_drop_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return FN.ctr_drop_alerts(Tables(spark, tables_dir).funnel_daily)
+
+
 def funnel_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FN.funnel_duplicates(Tables(spark, tables_dir).funnel_daily)
 

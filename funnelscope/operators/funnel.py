@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import ratio_or_null, zero_fill
@@ -223,3 +223,25 @@ def price_elasticity(points: DataFrame) -> DataFrame:
     r2 = F.when(slope.isNull() | F.col("_flat_y"), F.lit(None)).otherwise(F.col("_r2"))
     return agg.select("item_id", "days", slope.cast("double").alias("elasticity"),
                       r2.cast("double").alias("r2"))
+
+
+def ctr_drop_alerts(funnel_daily: DataFrame, *, window: int = 28, min_shows: int = 1200,
+                    factor: float = 0.5) -> DataFrame:
+    """(dt, listing_id, impressions, clicks, ctr, base_ctr, lost_clicks): days on
+    which a listing's CTR is below ``factor`` times its own level.
+
+    The level is pooled over the ``window`` calendar days before, whether or not
+    all of them have rows; day and level both need ``min_shows`` impressions.
+    lost_clicks is what the day would have had at that level, less what it has.
+    """
+    days = funnel_daily.groupBy("dt", "listing_id").agg(
+        *[F.sum(zero_fill(c)).cast("bigint").alias(c) for c in ("impressions", "clicks")])
+    before = Window.partitionBy("listing_id").orderBy(F.unix_date("dt")).rangeBetween(-window, -1)
+    rates = days.select(
+        "*", *[F.sum(c).over(before).alias(f"base_{c}") for c in ("impressions", "clicks")]).where(
+        (F.col("impressions") >= min_shows) & (F.col("base_impressions") >= min_shows))
+    rates = rates.withColumn("ctr", F.col("clicks") / F.col("impressions")) \
+        .withColumn("base_ctr", F.col("base_clicks") / F.col("base_impressions"))
+    return rates.where(F.col("ctr") < factor * F.col("base_ctr")).select(
+        "dt", "listing_id", "impressions", "clicks", "ctr", "base_ctr",
+        (F.col("base_ctr") * F.col("impressions") - F.col("clicks")).alias("lost_clicks"))

@@ -118,3 +118,24 @@ def unknown_items(ledger: DataFrame, assortment: DataFrame) -> DataFrame:
                     F.max("sale_date").alias("last_date")))
     catalog = assortment.select(item_code("item_id").alias("item_code")).distinct()
     return per_code.join(catalog, "item_code", "left_anti")
+
+
+def clean_lines(ledger: DataFrame, assortment: DataFrame) -> DataFrame:
+    """(line_id, sale_date, item_code, units, gmv, status): every line once.
+
+    Sales count up and returns down; other documents count 0 and have status
+    'other'.  A sale or return is 'loaded' unless its item is missing
+    ('no_item') or not in the catalog ('unknown_item'), or its quantity is
+    missing or below 1 ('no_quantity').  Rows that share a line_id are copies.
+    """
+    catalog = assortment.select(item_code().alias("item_code")).where("item_code IS NOT NULL").distinct()
+    lines = ledger.dropDuplicates(["line_id"]).withColumn("item_code", item_code())
+    lines = lines.join(catalog.withColumn("known", F.lit(True)), "item_code", "left")
+    doc = F.col("doc_type")
+    signed = lambda c: F.when(doc == SALE, F.col(c)).when(doc == RETURN, -F.col(c)).otherwise(0)
+    status = (F.when(~F.coalesce(doc.isin(SALE, RETURN), F.lit(False)), "other")
+              .when(F.coalesce("item_code", F.lit("")) == "", "no_item")
+              .when(F.col("known").isNull(), "unknown_item")
+              .when(F.coalesce("qty", F.lit(0)) < 1, "no_quantity").otherwise("loaded"))
+    return lines.select("line_id", "sale_date", "item_code", signed("qty").cast("bigint").alias("units"),
+                        signed("retail_price").cast("decimal(18,2)").alias("gmv"), status.alias("status"))

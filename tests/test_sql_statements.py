@@ -23,7 +23,7 @@ NAMES = [
     "funnel_ledger_reconciliation", "item_stock_daily", "stock_out_days", "join_coverage",
     "catalog_attribute_conflicts", "owner_by_group_brand", "item_category",
     "item_margin_report", "settlement_daily_result", "acquiring_fees", "join_coverage_by_age",
-    "sales_by_warehouse", "channel_margin_report",
+    "sales_by_warehouse", "channel_margin_report", "ctr_drop_alerts", "ledger_load", "demand_panel",
 ]
 
 #: Statistics computed by different algorithms agree to this relative error.
@@ -53,7 +53,7 @@ def test_day_logic_ignores_session_time_zone(spark, sf001, con, name):
 
 #: Queries over tables that have repeated rows, NULLs and repeated keys.
 ODD = ["item_margin_report", "settlement_daily_result", "acquiring_fees", "join_coverage_by_age",
-       "sales_by_warehouse", "channel_margin_report"]
+       "sales_by_warehouse", "channel_margin_report", "ctr_drop_alerts", "ledger_load", "demand_panel"]
 
 
 @pytest.mark.parametrize("name", ODD)
