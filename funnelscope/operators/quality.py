@@ -67,7 +67,7 @@ def owner_by_group_brand(assortment: DataFrame, group_owner: DataFrame) -> DataF
     by_group = named.groupBy("group_code").agg(F.max("manager_name").alias("owner_by_group"))
     by_brand = named.groupBy("group_code", "brand").agg(
         F.max("manager_name").alias("owner_by_brand"))
-    # The owner sheet is fixed-size (group codes × brands), so both sides broadcast.
+    # The owner sheet is small, and Spark broadcasts it after checking its size.
     return (items.join(by_group, "group_code", "left")
             .join(by_brand, ["group_code", "brand"], "left")
             .select("item_id", "group_code", "brand", "owner_by_group", "owner_by_brand"))
