@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples.
 
-1. From a bounded sample of labelled texts, the word beginnings that tell toxic
-   from other texts best become the terms.
-2. Every text becomes a vector of term counts; document frequencies are taken
-   over all texts.
-3. The examples form an inverted index in blocks.  For each term, a block keeps
-   the largest weight in it, so most blocks are ruled out by an upper bound,
-   and the nearest examples by TF-IDF cosine are still exact.
+1. The words of a bounded sample of labelled texts are the terms, all of them.
+2. A term's weight in a text is its TF-IDF, with document frequencies over all
+   texts, times the chi-square of the term and the labels: an insult counts far
+   more than a word that both kinds of texts use.
+3. The examples form an inverted index.  The postings of a term lie in blocks of
+   falling weight, each with its highest, so most of them are ruled out by an
+   upper bound, and the nearest examples by cosine are still exact.
 4. Their distance-weighted votes, calibrated on examples left out one at a
    time, are the score; the examples themselves are the evidence.
 """
@@ -16,43 +16,29 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
 
-#: Labelled texts that a model is fitted on, terms that it uses, and neighbours that vote.
-EXAMPLES, TERMS, NEIGHBOURS = 20_000, 1_000, 15
-#: Lengths of word beginnings that are terms beside the words themselves.
-LETTERS = (4, 5, 6, 7, 8, 9)
-#: Examples in a block of the index, and blocks opened one by one before all that are left.
-BLOCK, SINGLY = 64, 8
+#: Labelled texts that a model is fitted on, their characters together, and neighbours that vote.
+EXAMPLES, CHARACTERS, NEIGHBOURS = 20_000, 200_000_000, 15
+#: Postings in a block of the index, and examples few enough to compare in full.
+BLOCK, FEW = 32, 200
 
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 
 def terms_of(text: str | None) -> Counter:
-    """Counts of the words and of their first LETTERS letters, marked by a dash.
-
-    A term that stands more than once per 150 words, and at least twice, also
-    counts as a further term marked by a plus: one insult may be chance.
-    """
-    words = _WORD.findall((text or "").lower())
-    found = Counter(words)
-    for word, n in list(found.items()):
-        for letters in LETTERS:
-            if len(word) <= letters:
-                break
-            found[word[:letters] + "-"] += n
-    often = max(2, len(words) / 150)
-    found.update({term + "+": n for term, n in found.items() if n >= often})
-    return found
+    """How often each word of three letters or more occurs."""
+    return Counter(_WORD.findall((text or "").lower()))
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _label_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and other texts of a task each term occurs."""
     counts: tuple[Counter, Counter] = (Counter(), Counter())
     for batch in batches:
@@ -64,92 +50,86 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         ["term", "other", "toxic"])
 
 
-def _telling_terms(labelled: DataFrame, most: int) -> list[str]:
-    """Terms at least eight times as frequent in one class as in the other, and surely so."""
-    size = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    if len(size) < 2:
-        return []
-    counts = (labelled.select("text", "toxic").mapInArrow(_document_counts, "term string, other long, toxic long")
-              .groupBy("term").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")))
-    a, b = (F.col("toxic") + 0.5) / (size[1] + 1), (F.col("other") + 0.5) / (size[0] + 1)
-    both = (F.col("toxic") + F.col("other") + 1) / (size[0] + size[1] + 2)
-    apart = F.abs(a - b) / F.sqrt(both * (1 - both) * (1 / size[0] + 1 / size[1]))
-    return [r.term for r in counts.where((F.greatest(a / b, b / a) >= 8) & (apart >= 7))
-            .orderBy(apart.desc(), "term").limit(most).select("term").collect()]
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers from each start up to its end, one range after the other."""
+    sizes = ends - starts
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
 class Examples:
     """Labelled vectors in a block-max inverted index.
 
-    ``vectors`` are (id, label, terms, counts); ``idf`` is the weight of each term.
+    ``vectors`` are (id, label, terms, counts); ``weight`` is that of each term.
     """
 
-    def __init__(self, vectors: list[tuple], idf: np.ndarray):
-        self.idf = idf
-        empty = [v for v in vectors if not len(v[2])]
-        vectors = [v for v in vectors if len(v[2])]
+    def __init__(self, vectors: list[tuple], weight: np.ndarray):
+        self.weight = weight
+        weights = [self.weights(v[2], v[3]) for v in vectors]
+        used = [w.any() for w in weights]
+        empty = [v[1] for v, u in zip(vectors, used) if not u]
+        vectors, weights = ([x for x, u in zip(xs, used) if u] for xs in (vectors, weights))
         self.ids = np.array([v[0] for v in vectors], np.int64)
         self.labels = np.array([v[1] for v in vectors], np.int64)
-        self.blocks = -(-len(vectors) // BLOCK)
         #: Share of toxic texts among all examples, and among those without a term.
-        self.prior = (self.labels.sum() + sum(v[1] for v in empty) + 0.5) / (len(vectors) + len(empty) + 1)
-        self.without_terms = (sum(v[1] for v in empty) + self.prior) / (len(empty) + 1)
-        weights = [self.weights(v[2], v[3]) for v in vectors]
-        term = np.concatenate([v[2] for v in vectors] or [np.array([], np.int64)]).astype(np.int64)
-        owner = np.repeat(np.arange(len(vectors)), [len(w) for w in weights])
-        order = np.lexsort((owner, term))
-        self.owner, self.weight = owner[order], np.concatenate(weights or [np.array([])])[order]
-        cell = term[order] * self.blocks + self.owner // BLOCK
-        self.starts = np.searchsorted(cell, np.arange(len(idf) * self.blocks + 1))
-        self.highest = np.zeros(len(idf) * self.blocks)
-        np.maximum.at(self.highest, cell, self.weight)
-        self.highest = self.highest.reshape(len(idf), self.blocks)
-        self.slope, self.shift = 1.0, 0.0
+        self.prior = (self.labels.sum() + sum(empty) + 0.5) / (len(vectors) + len(empty) + 1)
+        self.without_terms = (sum(empty) + self.prior) / (len(empty) + 1)
+        self.starts = np.cumsum([0, *map(len, weights)])
+        self.terms = np.concatenate([np.array([], np.int32), *(v[2] for v in vectors)]).astype(np.int32)
+        self.values = np.concatenate([np.array([], np.float32), *weights]).astype(np.float32)
 
     def weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """TF-IDF weights of length one."""
-        values = (1 + np.log(counts)) * self.idf[terms]
-        return values / np.linalg.norm(values)
+        """Term weights of length one, or all zero."""
+        values = (1 + np.log(counts)) * self.weight[terms]
+        return values / (np.linalg.norm(values) or 1)
+
+    @cached_property
+    def _blocks(self) -> tuple[np.ndarray, ...]:
+        """Owners and weights of all postings; where each block begins and ends, and each term's first block."""
+        order = np.lexsort((-self.values, self.terms))
+        owners = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.starts))[order]
+        edges = np.searchsorted(self.terms[order], np.arange(len(self.weight) + 1))
+        count = -(-np.diff(edges) // BLOCK)
+        begins = np.repeat(edges[:-1], count) + BLOCK * _ranges(np.zeros_like(count), count)
+        ends = np.minimum(begins + BLOCK, np.repeat(edges[1:], count))
+        return owners, self.values[order], begins, ends, np.concatenate([[0], np.cumsum(count)])
+
+    @cached_property
+    def _query(self) -> np.ndarray:
+        """Room for the weights of one text, all zero between two searches."""
+        return np.zeros(len(self.weight))
 
     def nearest(self, terms: np.ndarray, counts: np.ndarray, k: int, but: int | None = None) -> list[tuple[float, int]]:
         """(cosine, example) of the k nearest examples that share a term."""
+        owners, values, begins, ends, first = self._blocks
         weights = self.weights(terms, counts)
-        bounds = weights @ self.highest[terms]
-        best: list[tuple[float, int]] = []
-        order = np.argsort(-bounds, kind="stable")
-        for opened, block in enumerate(order):
-            if bounds[block] <= 0 or len(best) == k and bounds[block] <= best[-1][0]:
+        known = (weights > 0) & (first[terms] < first[terms + 1])
+        terms, weights = terms[known], weights[known]
+        if not len(terms):
+            return []
+        blocks = _ranges(first[terms], first[terms + 1])
+        sizes = first[terms + 1] - first[terms]
+        factor = np.repeat(weights, sizes)
+        bounds = factor * values[begins[blocks]]
+        scores, wanted = np.zeros(len(self.ids)), min(len(self.ids), k + (but is not None))
+        above, level = np.inf, bounds.max() / 4
+        while True:  # the heaviest blocks first
+            now = (bounds >= level) & (bounds < above)
+            at = _ranges(begins[blocks[now]], ends[blocks[now]])
+            added = np.repeat(factor[now], (ends - begins)[blocks[now]]) * values[at]
+            scores += np.bincount(owners[at], added, len(scores))
+            # What the blocks not yet read can add to one example.
+            rest = np.maximum.reduceat(np.where(bounds < level, bounds, 0), np.cumsum(sizes) - sizes).sum()
+            hopeful = np.flatnonzero(scores >= np.partition(scores, -wanted)[-wanted] - rest - 1e-6)
+            if level == 0 or len(hopeful) <= max(FEW, 2 * wanted):
                 break
-            if opened == SINGLY:
-                best += self._among(terms, weights, order[opened:], k, but)
-                return sorted(best, key=lambda s: (-s[0], s[1]))[:k]
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                a, b = self.starts[term * self.blocks + block:][:2]
-                scores[self.owner[a:b] - block * BLOCK] += weight * self.weight[a:b]
-            found = [(float(scores[i]), int(block * BLOCK + i)) for i in np.flatnonzero(scores)
-                     if self.ids[block * BLOCK + i] != but]
-            best = sorted(best + found, key=lambda s: (-s[0], s[1]))[:k]
-        return best
-
-    def _among(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray, k: int,
-               but: int | None) -> list[tuple[float, int]]:
-        """The k nearest examples in many blocks, whose postings are read in one go."""
-        scores = np.zeros((self.blocks, BLOCK))
-        for term, weight in zip(terms, weights):
-            a, b = self.starts[term * self.blocks], self.starts[(term + 1) * self.blocks]
-            scores.ravel()[self.owner[a:b]] += weight * self.weight[a:b]
-        inside = np.zeros(self.blocks, bool)
-        inside[blocks] = True
-        scores[~inside] = 0
-        scores = scores.ravel()[:len(self.ids)]
-        if but is not None:
-            scores[self.ids == but] = 0
-        found = np.flatnonzero(scores)
-        if len(found) > k:
-            found = found[scores[found] >= np.partition(scores[found], -k)[-k]]
-        found = found[np.argsort(-scores[found], kind="stable")[:k]]
-        return [(float(scores[i]), int(i)) for i in found]
+            above, level = level, level / 2 if level > bounds.max() / 500 else 0
+        self._query[terms] = weights
+        at = _ranges(self.starts[hopeful], self.starts[hopeful + 1])
+        ends = np.cumsum(self.starts[hopeful + 1] - self.starts[hopeful])
+        exact = np.add.reduceat(self._query[self.terms[at]] * self.values[at], np.concatenate([[0], ends[:-1]]))
+        self._query[terms] = 0
+        found = [(float(exact[i]), int(hopeful[i])) for i in np.argsort(-exact, kind="stable")[:wanted] if exact[i] > 0]
+        return [(score, i) for score, i in found if self.ids[i] != but][:k]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """The log odds of the distance-weighted votes, the prior counting as one far vote."""
@@ -159,92 +139,110 @@ class Examples:
         share = (weight @ self.labels[[i for _, i in near]] + self.prior) / (weight.sum() + 1)
         return float(np.log(share / (1 - share)))
 
-    def calibrate(self, vectors: list[tuple], k: int) -> None:
-        """Fit a logistic curve to the votes for examples left out."""
-        met: dict[tuple[bytes, bytes], list] = {}  # equal vectors have the same neighbours
-        votes = np.zeros(len(vectors))
-        for i, (own, _, terms, counts) in enumerate(vectors):
-            key = terms.tobytes(), counts.tobytes()
-            if key not in met:
-                met[key] = self.nearest(terms, counts, k + 1) if len(terms) else []
-            votes[i] = self.vote([(s, n) for s, n in met[key] if self.ids[n] != own][:k])
-        labels = np.array([v[1] for v in vectors], float)
-        toxic = labels.sum()
-        aims = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
-        inputs, curve = np.stack([votes, np.ones_like(votes)], 1), np.array([1.0, 0.0])
-        for _ in range(30):
-            odds = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
-            slope = inputs.T @ (aims - odds) - 0.01 * (curve - [1, 0])
-            curve = curve + np.linalg.solve((inputs.T * (odds * (1 - odds))) @ inputs + 0.01 * np.eye(2), slope).clip(-1, 1)
-        if curve[0] > 0:
-            self.slope, self.shift = curve
-
-    def score(self, near: list[tuple[float, int]]) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.vote(near) + self.shift, -30, 30))))
-
-
-def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMPLES, terms: int = TERMS,
+
+def calibrated(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+    """Slope and shift of a logistic curve from votes to the chance of label 1."""
+    toxic = labels.sum()
+    aims = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
+    inputs, curve = np.stack([votes, np.ones_like(votes)], 1), np.array([1.0, 0.0])
+    for _ in range(30):
+        odds = 1 / (1 + np.exp(-np.clip(inputs @ curve, -30, 30)))
+        slope = inputs.T @ (aims - odds) - 0.01 * (curve - [1, 0])
+        curve = curve + np.linalg.solve((inputs.T * (odds * (1 - odds))) @ inputs + 0.01 * np.eye(2), slope).clip(-1, 1)
+    return (float(curve[0]), float(curve[1])) if curve[0] > 0 else (1.0, 0.0)
+
+
+def _examples(docs: DataFrame, labels: DataFrame, most: int, characters: int) -> DataFrame:
+    """(doc_id, text, toxic) of the first labelled texts by a hash of doc_id, within both limits."""
+    chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+              .groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    texts = materialize(docs.join(F.broadcast(materialize(chosen, "toxic-labels")), "doc_id")
+                        .dropDuplicates(["doc_id"]), "toxic-texts")
+    before = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = (texts.select("doc_id", F.length("text").alias("n"))  # at most ``most`` short rows
+              .withColumn("before", F.coalesce(F.sum("n").over(before), F.lit(0))).where(F.col("before") < characters))
+    return texts.join(F.broadcast(within.select("doc_id")), "doc_id")
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMPLES, characters: int = CHARACTERS,
                     neighbours: int = NEIGHBOURS) -> DataFrame:
     """(doc_id, score, evidence) for every row of ``docs``.
 
     ``labels`` (doc_id, toxic 0 or 1) marks the texts to learn from; at most
-    ``examples`` of them are used, chosen by a hash of doc_id.  score is the
-    chance that a text is toxic.  evidence lists the nearest examples that voted
-    (doc_id, similarity, toxic); a document is never evidence for itself.  Empty
-    and NULL texts, and texts without a known term, get the share of toxic texts
-    among examples without one.  Labels that are NULL count for nothing, and a
-    document labelled twice is toxic if either label says so.  Without both kinds
-    of labels every score is that share alone, 0.5 with no label at all.
+    ``examples`` of them are used, chosen by a hash of doc_id, and no more once
+    they hold ``characters`` together.  score is the chance that a text is toxic.
+    evidence lists the nearest examples that voted (doc_id, similarity, toxic); a
+    document is never evidence for itself.  Empty and NULL texts, and texts
+    without a known term, get the share of toxic texts among examples without
+    one.  Labels that are NULL count for nothing, and a document labelled twice
+    is toxic if either label says so.  Without both kinds of labels every score
+    is that share alone, 0.5 with no label at all.
     """
+    context = docs.sparkSession.sparkContext
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    chosen = (labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-              .groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples))
-    chosen = materialize(chosen, "toxic-labels")
-    labelled = docs.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-    labelled = materialize(labelled, "toxic-examples")
-    number = {term: i for i, term in enumerate(_telling_terms(labelled, terms))}
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [sorted((number[t], n) for t, n in terms_of(text).items() if t in number)
-                     for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), *(pa.array([[f[i] for f in each] for each in found], pa.list_(pa.int32()))
-                                           for i in (0, 1))], ["doc_id", "terms", "counts"])
+    labelled = materialize(_examples(docs, labels, examples, characters), "toxic-examples")
+    counts = (labelled.select("text", "toxic").mapInArrow(_label_counts, "term string, other long, toxic long")
+              .groupBy("term").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow())
+    vocabulary = context.broadcast({term: i for i, term in enumerate(counts.column("term").to_pylist())})
 
-    vectors = materialize(docs.mapInArrow(count, "doc_id long, terms array<int>, counts array<int>"), "toxic-vectors")
-    total = vectors.count()
-    frequency = np.zeros(len(number))
+    def vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        number = vocabulary.value
+        for text in texts.to_pylist():
+            found = [(number[t], n) for t, n in terms_of(text).items() if t in number]
+            yield tuple(np.array(found, np.int64).reshape(-1, 2).T)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter(t for batch in batches for t in batch.column("terms").flatten().to_pylist())
-        yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())],
+        seen, texts = np.zeros(len(vocabulary.value), np.int64), 0
+        for batch in batches:
+            texts += len(batch)
+            for terms, _ in vectors(batch.column("text")):
+                seen[terms] += 1
+        used = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *used], pa.int32()), pa.array([texts, *seen[used]], pa.int64())],
                                          ["term", "n"])
 
-    for r in (vectors.select("terms").mapInArrow(occurrences, "term int, n long")
-              .groupBy("term").agg(F.sum("n").alias("n")).collect()):
-        frequency[r.term] = r.n
-    known = [(r.doc_id, r.toxic, np.array(r.terms, np.int64), np.array(r.counts, np.int64)) for r in
-             vectors.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"]).orderBy("doc_id").collect()]
-    index = Examples(known, np.log(1 + (total + 1) / (frequency + 1)))
-    if number:
-        index.calibrate(known, neighbours)
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    frequency = np.zeros(len(counts) + 1)  # the last is the number of texts
+    seen = docs.select("text").mapInArrow(occurrences, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency[seen.column("term").to_numpy()] = seen.column("n").to_numpy()
+
+    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = list(vectors(batch.column("text")))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), batch.column("toxic"),
+                 *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))],
+                ["doc_id", "toxic", "terms", "counts"])
+
+    known = labelled.select("doc_id", "toxic", "text").mapInArrow(
+        weighted, "doc_id long, toxic int, terms array<int>, counts array<int>").toArrow().sort_by("doc_id")
+    toxic, other = (counts.column(c).to_numpy().astype(float) for c in ("toxic", "other"))
+    share = np.mean(known.column("toxic").to_numpy()) if len(known) else 0.0
+    both = toxic + other
+    chi_square = (toxic - both * share) ** 2 / (both * share * (1 - share) + 1)
+    index = Examples(
+        [(i, label, terms.values.to_numpy(), n.values.to_numpy()) for i, label, terms, n in zip(
+            known.column("doc_id").to_pylist(), known.column("toxic").to_pylist(), known.column("terms"), known.column("counts"))],
+        np.log(1 + (frequency[-1] + 1) / (frequency[:-1] + 1)) * chi_square)
+    shared = context.broadcast(index)
+
+    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
+        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            scores, evidence = [], []
-            for doc_id, terms, counts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "terms", "counts"))):
-                near = index.nearest(np.array(terms), np.array(counts), neighbours, doc_id) if terms else []
-                scores.append(index.score(near))
-                evidence.append([{"doc_id": int(index.ids[i]), "similarity": s, "toxic": int(index.labels[i])}
-                                 for s, i in near])
-            kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
+            near = [index.nearest(*vector, neighbours, doc_id) for doc_id, vector in zip(
+                batch.column("doc_id").to_pylist(), vectors(batch.column("text")))]
+            evidence = [[{"doc_id": int(index.ids[i]), "similarity": s, "toxic": int(index.labels[i])} for s, i in found]
+                        for found in near]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(scores, pa.float64()), pa.array(evidence, kind)],
-                ["doc_id", "score", "evidence"])
-
-    return vectors.mapInArrow(score, "doc_id long, score double, "
-                                     "evidence array<struct<doc_id: long, similarity: double, toxic: int>>")
+                [batch.column("doc_id"), pa.array([index.vote(n) for n in near], pa.float64()), pa.array(evidence, kind)],
+                ["doc_id", "vote", "evidence"])
+
+    schema = "doc_id long, vote double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
+    slope, shift = 1.0, 0.0
+    if len(index.ids):
+        left_out = (labelled.select("doc_id", "text").mapInArrow(votes, schema).select("doc_id", "vote")
+                    .toArrow().sort_by("doc_id"))
+        slope, shift = calibrated(left_out.column("vote").to_numpy(), known.column("toxic").to_numpy())
+    score = 1 / (1 + F.exp(-(F.col("vote") * slope + shift)))
+    return docs.mapInArrow(votes, schema).select("doc_id", score.alias("score"), "evidence")
