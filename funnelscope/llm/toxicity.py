@@ -28,7 +28,7 @@ from ..session import materialize
 #: Labelled texts that a model is fitted on, their characters together, and neighbours that vote.
 EXAMPLES, CHARACTERS, NEIGHBOURS = 20_000, 200_000_000, 15
 #: Postings in a block of the index, and examples few enough to compare in full.
-BLOCK, FEW = 32, 200
+BLOCK, FEW = 64, 200
 
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
@@ -86,7 +86,7 @@ class Examples:
     def _blocks(self) -> tuple[np.ndarray, ...]:
         """Owners and weights of all postings; where each block begins and ends, and each term's first block."""
         order = np.lexsort((-self.values, self.terms))
-        owners = np.repeat(np.arange(len(self.ids), dtype=np.int32), np.diff(self.starts))[order]
+        owners = np.repeat(np.arange(len(self.ids)), np.diff(self.starts))[order]
         edges = np.searchsorted(self.terms[order], np.arange(len(self.weight) + 1))
         count = -(-np.diff(edges) // BLOCK)
         begins = np.repeat(edges[:-1], count) + BLOCK * _ranges(np.zeros_like(count), count)
@@ -111,18 +111,21 @@ class Examples:
         factor = np.repeat(weights, sizes)
         bounds = factor * values[begins[blocks]]
         scores, wanted = np.zeros(len(self.ids)), min(len(self.ids), k + (but is not None))
-        above, level = np.inf, bounds.max() / 4
+        above, level, least = np.inf, bounds.max() / 30, 0.0
         while True:  # the heaviest blocks first
             now = (bounds >= level) & (bounds < above)
-            at = _ranges(begins[blocks[now]], ends[blocks[now]])
-            added = np.repeat(factor[now], (ends - begins)[blocks[now]]) * values[at]
-            scores += np.bincount(owners[at], added, len(scores))
+            since, until = begins[blocks[now]], ends[blocks[now]]
+            at = _ranges(since, until)
+            scores += np.bincount(owners[at], np.repeat(factor[now], until - since) * values[at], len(scores))
             # What the blocks not yet read can add to one example.
             rest = np.maximum.reduceat(np.where(bounds < level, bounds, 0), np.cumsum(sizes) - sizes).sum()
-            hopeful = np.flatnonzero(scores >= np.partition(scores, -wanted)[-wanted] - rest - 1e-6)
+            best = scores[scores > least]  # what was enough before is a floor
+            if len(best) > wanted:
+                least = np.partition(best, -wanted)[-wanted]
+            hopeful = np.flatnonzero(scores >= least - rest - 1e-6)
             if level == 0 or len(hopeful) <= max(FEW, 2 * wanted):
                 break
-            above, level = level, level / 2 if level > bounds.max() / 500 else 0
+            above, level = level, level / 3 if level > bounds.max() / 1000 else 0
         self._query[terms] = weights
         at = _ranges(self.starts[hopeful], self.starts[hopeful + 1])
         ends = np.cumsum(self.starts[hopeful + 1] - self.starts[hopeful])
@@ -183,7 +186,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMP
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     labelled = materialize(_examples(docs, labels, examples, characters), "toxic-examples")
     counts = (labelled.select("text", "toxic").mapInArrow(_label_counts, "term string, other long, toxic long")
-              .groupBy("term").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).toArrow())
+              .groupBy("term").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
+              .orderBy(F.desc(F.col("other") + F.col("toxic")), "term").toArrow())  # frequent terms lie together
     vocabulary = context.broadcast({term: i for i, term in enumerate(counts.column("term").to_pylist())})
 
     def vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
