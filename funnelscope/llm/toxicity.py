@@ -2,8 +2,8 @@
 
 1. The words of a bounded sample of labelled texts are the terms, all of them.
 2. A term's weight in a text is its TF-IDF, with document frequencies over all
-   texts, times the chi-square of the term and the labels: an insult counts far
-   more than a word that both kinds of texts use.
+   texts, times the squared chi-square of the term and the labels: one insult
+   counts for more than many words that lean to either side by chance.
 3. The examples form an inverted index.  The postings of a term lie in blocks of
    falling weight, each with its highest, so most of them are ruled out by an
    upper bound, and the nearest examples by cosine are still exact.
@@ -17,6 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -190,36 +191,36 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMP
               .orderBy(F.desc(F.col("other") + F.col("toxic")), "term").toArrow())  # frequent terms lie together
     vocabulary = context.broadcast({term: i for i, term in enumerate(counts.column("term").to_pylist())})
 
-    def vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        number = vocabulary.value
-        for text in texts.to_pylist():
-            found = [(number[t], n) for t, n in terms_of(text).items() if t in number]
-            yield tuple(np.array(found, np.int64).reshape(-1, 2).T)
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, kind = vocabulary.value, pa.list_(pa.int32())
+        for batch in batches:
+            terms, counts = [], []
+            for text in batch.column("text").to_pylist():
+                found = terms_of(text)
+                ids = np.fromiter(map(number.get, found, repeat(-1)), np.int32, len(found))
+                terms.append(ids[ids >= 0])
+                counts.append(np.fromiter(found.values(), np.int32, len(found))[ids >= 0])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(terms, kind), pa.array(counts, kind)], ["doc_id", "terms", "counts"])
+
+    def vectors(texts: DataFrame, name: str) -> DataFrame:
+        return materialize(texts.select("doc_id", "text").mapInArrow(
+            numbered, "doc_id long, terms array<int>, counts array<int>"), name)
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, texts = np.zeros(len(vocabulary.value), np.int64), 0
         for batch in batches:
             texts += len(batch)
-            for terms, _ in vectors(batch.column("text")):
-                seen[terms] += 1
+            seen += np.bincount(batch.column("terms").flatten().to_numpy(), minlength=len(seen))
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array([-1, *used], pa.int32()), pa.array([texts, *seen[used]], pa.int64())],
                                          ["term", "n"])
 
+    texts, own = vectors(docs, "toxic-vectors"), vectors(labelled, "toxic-example-vectors")
     frequency = np.zeros(len(counts) + 1)  # the last is the number of texts
-    seen = docs.select("text").mapInArrow(occurrences, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    seen = texts.select("terms").mapInArrow(occurrences, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequency[seen.column("term").to_numpy()] = seen.column("n").to_numpy()
-
-    def weighted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = list(vectors(batch.column("text")))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("toxic"),
-                 *(pa.array([f[i] for f in found], pa.list_(pa.int32())) for i in (0, 1))],
-                ["doc_id", "toxic", "terms", "counts"])
-
-    known = labelled.select("doc_id", "toxic", "text").mapInArrow(
-        weighted, "doc_id long, toxic int, terms array<int>, counts array<int>").toArrow().sort_by("doc_id")
+    known = own.join(F.broadcast(labelled.select("doc_id", "toxic")), "doc_id").toArrow().sort_by("doc_id")
     toxic, other = (counts.column(c).to_numpy().astype(float) for c in ("toxic", "other"))
     share = np.mean(known.column("toxic").to_numpy()) if len(known) else 0.0
     both = toxic + other
@@ -227,7 +228,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMP
     index = Examples(
         [(i, label, terms.values.to_numpy(), n.values.to_numpy()) for i, label, terms, n in zip(
             known.column("doc_id").to_pylist(), known.column("toxic").to_pylist(), known.column("terms"), known.column("counts"))],
-        np.log(1 + (frequency[-1] + 1) / (frequency[:-1] + 1)) * chi_square)
+        np.log(1 + (frequency[-1] + 1) / (frequency[:-1] + 1)) * chi_square ** 2)
     shared = context.broadcast(index)
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +236,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMP
         kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
             near = [index.nearest(*vector, neighbours, doc_id) for doc_id, vector in zip(
-                batch.column("doc_id").to_pylist(), vectors(batch.column("text")))]
+                batch.column("doc_id").to_pylist(), zip(*([v.values.to_numpy() for v in batch.column(c)]
+                                                          for c in ("terms", "counts"))))]
             evidence = [[{"doc_id": int(index.ids[i]), "similarity": s, "toxic": int(index.labels[i])} for s, i in found]
                         for found in near]
             yield pa.RecordBatch.from_arrays(
@@ -245,8 +247,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMP
     schema = "doc_id long, vote double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
     slope, shift = 1.0, 0.0
     if len(index.ids):
-        left_out = (labelled.select("doc_id", "text").mapInArrow(votes, schema).select("doc_id", "vote")
+        left_out = (own.mapInArrow(votes, schema).select("doc_id", "vote")
                     .toArrow().sort_by("doc_id"))
         slope, shift = calibrated(left_out.column("vote").to_numpy(), known.column("toxic").to_numpy())
     score = 1 / (1 + F.exp(-(F.col("vote") * slope + shift)))
-    return docs.mapInArrow(votes, schema).select("doc_id", score.alias("score"), "evidence")
+    return texts.mapInArrow(votes, schema).select("doc_id", score.alias("score"), "evidence")

@@ -44,3 +44,16 @@ def test_odd_rows(spark):
     rows = toxicity.toxicity_scores(docs, labels.limit(0)).collect()
     assert [r.score for r in rows] == [0.5] * 4
     assert toxicity.toxicity_scores(docs.limit(0), labels).collect() == []
+
+
+def test_a_rare_insult_counts(spark):
+    """Made-up texts: each of ten insults stands in only three of the labelled ones."""
+    pick = np.random.default_rng(2)
+    plain = lambda: [f"word{chr(97 + a)}{chr(97 + b)}" for a, b in pick.integers(0, 26, (60, 2))]
+    rude = lambda i: [*plain(), f"insult{chr(97 + i % 10)}"]
+    docs = [(i, " ".join(rude(i) if i < 40 else plain()), int(i < 40)) for i in range(400)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, toxic int")
+    learnt = frame.where("doc_id >= 10 AND doc_id < 350").select("doc_id", "toxic")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(frame, learnt).collect()}
+    unseen = [i for i in range(400) if i < 10 or i >= 350]
+    assert min(scores[i] for i in unseen if i < 10) > max(scores[i] for i in unseen if i >= 350)
