@@ -233,16 +233,23 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, *, examples: int = EXAMP
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        kind = pa.list_(pa.struct([("doc_id", pa.int64()), ("similarity", pa.float64()), ("toxic", pa.int32())]))
         for batch in batches:
-            near = [index.nearest(*vector, neighbours, doc_id) for doc_id, vector in zip(
-                batch.column("doc_id").to_pylist(), zip(*([v.values.to_numpy() for v in batch.column(c)]
-                                                          for c in ("terms", "counts"))))]
-            evidence = [[{"doc_id": int(index.ids[i]), "similarity": s, "toxic": int(index.labels[i])} for s, i in found]
-                        for found in near]
+            met: dict[tuple[bytes, bytes], list] = {}  # copies of a text have the same neighbours
+            near = []
+            for doc_id, terms, counts in zip(batch.column("doc_id").to_pylist(), batch.column("terms"), batch.column("counts")):
+                terms, counts = terms.values.to_numpy(), counts.values.to_numpy()
+                key = terms.tobytes(), counts.tobytes()
+                if key not in met:
+                    met[key] = index.nearest(terms, counts, neighbours + 1)
+                near.append([(s, i) for s, i in met[key] if index.ids[i] != doc_id][:neighbours])
+            at = np.array([i for found in near for _, i in found], np.int64)
+            voters = pa.StructArray.from_arrays(
+                [pa.array(index.ids[at]), pa.array([s for found in near for s, _ in found], pa.float64()),
+                 pa.array(index.labels[at].astype(np.int32))], ["doc_id", "similarity", "toxic"])
+            ends = pa.array(np.cumsum([0, *map(len, near)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([index.vote(n) for n in near], pa.float64()), pa.array(evidence, kind)],
-                ["doc_id", "vote", "evidence"])
+                [batch.column("doc_id"), pa.array([index.vote(n) for n in near], pa.float64()),
+                 pa.ListArray.from_arrays(ends, voters)], ["doc_id", "vote", "evidence"])
 
     schema = "doc_id long, vote double, evidence array<struct<doc_id: long, similarity: double, toxic: int>>"
     slope, shift = 1.0, 0.0
