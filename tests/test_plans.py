@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from funnelscope import jobs
+from funnelscope.operators import stock
 from funnelscope.sources.tables import Tables
 
 
@@ -61,3 +64,14 @@ def test_fact_jobs_do_not_copy_rows_for_distinct_counts(spark, sf001):
                  "base_catalog", "group_week_funnel"):
         plan = _plan(getattr(jobs, f"{name}_job")(spark, sf001))
         assert "Expand" not in plan, name
+
+
+def test_stock_series_tasks_hold_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(stock, "ROWS_PER_TASK", 100)
+    rows = spark.range(6000).selectExpr(
+        "date_add(date'2025-12-01', cast(id div 3000 as int)) dt",
+        "cast(id div 2 as string) item_id", "cast(id % 2 as string) size_id", "1 qty")
+    series = stock.item_stock_daily(rows).withColumn("task", F.spark_partition_id())
+    items = [r["count"] for r in series.groupBy("task").count().collect()]
+    assert sum(items) == 3000 and max(items) <= 100
+    assert _plan(series).count("Exchange") == 1  # rows are dealt out once
