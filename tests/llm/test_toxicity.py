@@ -57,3 +57,27 @@ def test_a_rare_insult_counts(spark):
     scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(frame, learnt).collect()}
     unseen = [i for i in range(400) if i < 10 or i >= 350]
     assert min(scores[i] for i in unseen if i < 10) > max(scores[i] for i in unseen if i >= 350)
+
+
+def test_exact_when_few_words_hold_the_weight(monkeypatch):
+    """Most words are looked up only in the examples that can still be among the nearest."""
+    monkeypatch.setattr(toxicity, "FEW", 12)
+    pick = np.random.default_rng(6)
+    often = 1 / np.arange(1, 1001)
+    vectors = [(i, i % 2, np.unique(pick.choice(1000, pick.integers(1, 200), p=often / often.sum()))) for i in range(2000)]
+    vectors = [(i, y, terms, pick.integers(1, 5, len(terms))) for i, y, terms in vectors]
+    index = toxicity.Examples(vectors, pick.lognormal(0, 3, 1000))
+    dense = np.zeros((2000, 1000))
+    for i, _, terms, counts in vectors:
+        dense[i, terms] = index.weights(terms, counts)
+    for i, _, terms, counts in vectors[:200]:
+        near = index.nearest(terms, counts, 10)
+        assert np.allclose([score for score, _ in near], np.sort(dense @ dense[i])[::-1][:10], atol=1e-6)
+
+
+def test_words_of_plain_and_accented_texts():
+    plain = "".join(map(chr, range(128))) + " The cat's CAT_cat 3dogs dogs ox"
+    words = {"abcdefghijklmnopqrstuvwxyz": 2, "the": 1, "cat": 3, "dogs": 2}
+    assert toxicity.terms_of(plain) == words
+    assert toxicity.terms_of(plain + " \u00c9t\u00e9") == words | {"\u00e9t\u00e9": 1}
+    assert toxicity.terms_of(None) == {}
